@@ -12,12 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from fieldstone.functions.keys import int_to_bytes
 from fieldstone.functions.text import parse_int32
-from fieldstone.operators.joins import maybe_broadcast
-from fieldstone.session import checkpoint_root
+from fieldstone.operators.ordering import positions_within
 
 SALT_BUCKETS = 10
 CELL_FAMILY = "cf"
@@ -178,28 +176,12 @@ def write_bulk_load(loaded: DataFrame, path: str) -> None:
 def sort_within_ranges(cells: DataFrame, n: int) -> DataFrame:
     """Every cell with its range (0..n-1) and 1-based rank inside the range.
 
-    The cells are range-partitioned on the full sort key into many fine
-    partitions and sorted inside each. A row's position inside its partition
-    comes from ``monotonically_increasing_id`` (partition index in the high
-    bits, position in the low bits); per (partition, range) row counts form a
-    small table whose running sums give each segment's offset in its range.
-    No window ever spans a whole range, so a range may be larger than a task.
+    Ranges come from distributed quantiles of the keys; ranks come from
+    :func:`fieldstone.operators.ordering.positions_within`, so no window ever
+    spans a whole range and a range may be larger than a task.
     """
     ordered = ["row_key", "family", "qualifier"]
-    spark = cells.sparkSession
-    checkpoint_root(spark)
     splits = choose_split_keys(cells.select("row_key"), n)
-    fine = max(n, spark.sparkContext.defaultParallelism * 2)
-    tagged = (cells.select(*ordered)
-              .repartitionByRange(fine, *ordered).sortWithinPartitions(*ordered)
-              .withColumn("_id", F.monotonically_increasing_id())
-              .withColumn("_part", F.shiftright("_id", 33))
-              .withColumn("range_id", range_id_of(F.col("row_key"), splits))
-              .checkpoint(eager=True))
-    segments = (tagged.groupBy("range_id", "_part")
-                .agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_rows")))
-    before = Window.partitionBy("range_id").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = segments.select("range_id", "_part", "_first",
-                              F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    return (tagged.join(maybe_broadcast(offsets), ["range_id", "_part"])
-            .select("range_id", (F.col("_offset") + F.col("_id") - F.col("_first") + 1).alias("rank"), *ordered))
+    ranged = cells.select(*ordered).withColumn("range_id", range_id_of(F.col("row_key"), splits))
+    ranked = positions_within(ranged, ["range_id"], ordered, name="rank", start=1)
+    return ranked.select("range_id", "rank", *ordered)

@@ -229,7 +229,7 @@ def _matched(selected_code: Column, selected_name: Column) -> Column:
 
 
 def code_rule_matches(diagnoses: DataFrame, procedures: DataFrame, rules: DataFrame,
-                      code_rules: DataFrame) -> DataFrame:
+                      code_rules: DataFrame, small: bool | None = None) -> DataFrame:
     """Every (stay, cohort, rule set, include flag) where a fact row matches a code rule.
 
     The qualifier test ``coalesce(rule, '') = trim(coalesce(fact, ''))`` is an
@@ -239,7 +239,8 @@ def code_rule_matches(diagnoses: DataFrame, procedures: DataFrame, rules: DataFr
     """
     settings = rules.select("disease_id", "diag_selector", "proc_selector")
     keyed_rules = code_rules.join(settings, "disease_id")
-    small = fits_broadcast(keyed_rules)
+    if small is None:
+        small = fits_broadcast(keyed_rules)
 
     def rules_of(rule_set: str) -> DataFrame:
         r = (keyed_rules.where(F.col("rule_set") == rule_set)
@@ -276,9 +277,10 @@ def _rule_flags(code_rules: DataFrame, rule_set: str, include: int) -> DataFrame
 
 
 def missing_required(pairs: DataFrame, matches: DataFrame, code_rules: DataFrame,
-                     rule_set: str, gate: str) -> DataFrame:
+                     rule_set: str, gate: str, small: bool | None = None) -> DataFrame:
     """Gated pairs of cohorts with include rules of ``rule_set`` and no include match."""
-    requiring = maybe_broadcast(_rule_flags(code_rules, rule_set, 1))
+    flags = _rule_flags(code_rules, rule_set, 1)
+    requiring = maybe_broadcast(flags) if small is None else (F.broadcast(flags) if small else flags)
     hits = matches.where((F.col("rule_set") == rule_set) & (F.col("exclude_0_include_1") == 1)).select(*PAIR)
     return (pairs.where(F.col(gate) == 1)
             .join(requiring, "disease_id", "left_semi")
@@ -323,6 +325,8 @@ class CohortPlan:
         self.candidates = candidates
         self.pairs = candidate_pairs(self.candidates)
         self.custom = collect_custom_rules(tables.rules, tables.custom_rules)
+        # One size check of the configuration tables; every branch reuses it.
+        self.small_rules = fits_broadcast(tables.code_rules) and fits_broadcast(tables.rules)
         if validate:
             validate_custom_rules(self.candidates, tables.sources(), self.custom)
         self._matches = None
@@ -331,7 +335,7 @@ class CohortPlan:
     def matches(self) -> DataFrame:
         if self._matches is None:
             t = self.tables
-            self._matches = code_rule_matches(t.diagnoses, t.procedures, t.rules, t.code_rules)
+            self._matches = code_rule_matches(t.diagnoses, t.procedures, t.rules, t.code_rules, self.small_rules)
         return self._matches
 
     def code_matches(self) -> DataFrame:
@@ -342,10 +346,12 @@ class CohortPlan:
         return {
             "custom_rule": custom_rule_rejections(self.candidates, t.sources(), self.custom),
             "missing_required_diagnosis":
-                missing_required(self.pairs, self.matches, t.code_rules, "icd10", "is_need_icd10_rules"),
+                missing_required(self.pairs, self.matches, t.code_rules, "icd10", "is_need_icd10_rules",
+                                 self.small_rules),
             "excluded_diagnosis": has_excluded(self.pairs, self.matches, "icd10", "is_need_icd10_rules"),
             "missing_required_procedure":
-                missing_required(self.pairs, self.matches, t.code_rules, "cm3", "is_need_cm3_rules"),
+                missing_required(self.pairs, self.matches, t.code_rules, "cm3", "is_need_cm3_rules",
+                                 self.small_rules),
             "excluded_procedure": has_excluded(self.pairs, self.matches, "cm3", "is_need_cm3_rules"),
         }
 
@@ -390,7 +396,8 @@ class CohortPlan:
 
     def sizes(self) -> DataFrame:
         """Distinct stays and rows per cohort and discharge month (yyyyMM)."""
-        names = maybe_broadcast(self.tables.rules.select("disease_id", "disease_name"))
+        names = self.tables.rules.select("disease_id", "disease_name")
+        names = F.broadcast(names) if self.small_rules else names
         return (self.classification()
                 .withColumn("discharge_month", F.expr("discharge_date div 100").cast("int"))
                 .groupBy("disease_id", "discharge_month")

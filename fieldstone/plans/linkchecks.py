@@ -131,6 +131,11 @@ def link_check_cell_listing(spark: SparkSession, base: str, ts: int = DEFAULT_LO
     return L.cell_listing(cells(spark, base, ts))
 
 
+def link_check_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Non-empty lines that cannot be stored, with the reason."""
+    return L.quarantined_lines(read_lines(spark, base))
+
+
 def link_check_counts_by_site_day(spark: SparkSession, base: str) -> DataFrame:
     return L.counts_by_site_day(read_lines(spark, base))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters U+0000..U+0020 (controls and space), the set a classic trim strips.
@@ -45,3 +45,14 @@ def parse_int32(col: Column) -> Column:
     Spark's own cast would also accept surrounding spaces; these do not count.
     """
     return F.when(col.rlike("^[+-]?[0-9]+$"), col.try_cast("int"))
+
+
+def with_parsed(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add column ``name`` = ``expr``, evaluated once per row.
+
+    Filters on fields of a parsed value would otherwise be pushed below the
+    projection with the parse inlined into every field reference (one JSON
+    parse per reference). Producing the value from a one-element ``inline``
+    makes it a generator output, which predicates cannot be pushed through.
+    """
+    return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldstone.functions.text import literal_regex
+from fieldstone.functions.text import literal_regex, with_parsed
 from fieldstone.operators.ordering import positions_within
 
 SEPARATOR = "|@#&|"
@@ -48,7 +48,7 @@ def log_messages(messages: DataFrame, topic: str = LOG_TOPIC) -> DataFrame:
 def split_records(texts: DataFrame, col: str = "text") -> DataFrame:
     """Add the seven fields and ``reason`` (NULL for a good record)."""
     parts = F.split(F.col(col), literal_regex(SEPARATOR), len(FIELDS))
-    out = texts.withColumn("_parts", parts)
+    out = with_parsed(texts, "_parts", parts)
     for i, name in enumerate(FIELDS):
         out = out.withColumn(name, F.col("_parts")[i] if name not in ("line_no", "epoch_s") else
                              F.when(F.col("_parts")[i].rlike("^[+-]?[0-9]+$"), F.col("_parts")[i].try_cast("bigint")))

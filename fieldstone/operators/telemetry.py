@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from fieldstone.functions.text import with_parsed
+
 GPS_TOPIC = "veh.gps"
 ALARM_TOPIC = "veh.alarm"
 LOCAL_ZONE = "Asia/Shanghai"
@@ -66,7 +68,7 @@ def quarantine(messages: DataFrame) -> DataFrame:
 
 def _decoded(messages: DataFrame, topic: str, schema: str) -> DataFrame:
     usable = usability(messages.where(F.col("topic") == topic)).where(F.col("reason").isNull())
-    return usable.withColumn("m", F.from_json(_text(F.col("value")), schema))
+    return with_parsed(usable, "m", F.from_json(_text(F.col("value")), schema))
 
 
 def _num(c: Column, dtype: str) -> Column:

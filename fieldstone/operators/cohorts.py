@@ -17,6 +17,7 @@ subtracted from the candidates once, so their order never matters.
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 from functools import reduce
 
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from fieldstone.operators.joins import any_of, fits_broadcast, maybe_broadcast
+from fieldstone.operators.joins import any_of, fits_broadcast
 from fieldstone.session import checkpoint_root
 
 PAIR = ["visit_number", "disease_id"]
@@ -161,20 +162,35 @@ def _rule_frame(candidates: DataFrame, source: DataFrame) -> DataFrame:
     return candidates.select(*keep).join(source, "visit_number", "left")
 
 
+def _check_rule(frame: DataFrame, rule: CustomRule) -> None:
+    try:
+        dtype = frame.select(F.expr(rule.expression).alias("ok")).schema["ok"].dataType
+    except Exception as exc:
+        raise InvalidRuleError(
+            f"custom rule of disease {rule.disease_id} ({RULE_SOURCES[rule.rule_type]}) "
+            f"cannot be evaluated: {rule.expression!r}: {str(exc).splitlines()[0]}") from exc
+    if not isinstance(dtype, BooleanType):
+        raise InvalidRuleError(f"custom rule of disease {rule.disease_id} is not a boolean: {rule.expression!r}")
+
+
 def validate_custom_rules(candidates: DataFrame, sources: dict[int, DataFrame],
                           custom: list[CustomRule]) -> None:
-    """Analyse every predicate against its source; fail naming the first bad one."""
-    for rule in custom:
-        frame = _rule_frame(candidates, sources[rule.rule_type])
+    """Analyse every predicate against its source; fail naming the first bad one.
+
+    All predicates of one source are analysed together; only when that fails
+    are they analysed one by one, to name the culprit.
+    """
+    for rule_type in sorted({r.rule_type for r in custom}):
+        of_type = [r for r in custom if r.rule_type == rule_type]
+        frame = _rule_frame(candidates, sources[rule_type])
         try:
-            dtype = frame.select(F.expr(rule.expression).alias("ok")).schema["ok"].dataType
-        except Exception as exc:
-            raise InvalidRuleError(
-                f"custom rule of disease {rule.disease_id} ({RULE_SOURCES[rule.rule_type]}) "
-                f"cannot be evaluated: {rule.expression!r}: {str(exc).splitlines()[0]}") from exc
-        if not isinstance(dtype, BooleanType):
-            raise InvalidRuleError(
-                f"custom rule of disease {rule.disease_id} is not a boolean: {rule.expression!r}")
+            schema = frame.select(*[F.expr(r.expression).alias(f"r{i}") for i, r in enumerate(of_type)]).schema
+            if all(isinstance(field.dataType, BooleanType) for field in schema.fields):
+                continue
+        except Exception:
+            pass
+        for rule in of_type:
+            _check_rule(frame, rule)
 
 
 def custom_rule_rejections(candidates: DataFrame, sources: dict[int, DataFrame],
@@ -229,7 +245,7 @@ def _matched(selected_code: Column, selected_name: Column) -> Column:
 
 
 def code_rule_matches(diagnoses: DataFrame, procedures: DataFrame, rules: DataFrame,
-                      code_rules: DataFrame, small: bool | None = None) -> DataFrame:
+                      code_rules: DataFrame, small: bool | None = None, distinct: bool = True) -> DataFrame:
     """Every (stay, cohort, rule set, include flag) where a fact row matches a code rule.
 
     The qualifier test ``coalesce(rule, '') = trim(coalesce(fact, ''))`` is an
@@ -263,7 +279,8 @@ def code_rule_matches(diagnoses: DataFrame, procedures: DataFrame, rules: DataFr
                .where(_matched(_pick(F.col("proc_selector"), {0: "procedure_icd9"}, "procedure_code"),
                                F.col("procedure_name")))
                .select("visit_number", "disease_id", "rule_set", "exclude_0_include_1"))
-    return dx_hits.unionByName(sp_hits).distinct()
+    hits = dx_hits.unionByName(sp_hits)
+    return hits.distinct() if distinct else hits
 
 
 def candidate_code_matches(candidates: DataFrame, matches: DataFrame) -> DataFrame:
@@ -271,27 +288,44 @@ def candidate_code_matches(candidates: DataFrame, matches: DataFrame) -> DataFra
     return matches.join(candidates.select(*PAIR).distinct(), PAIR, "left_semi")
 
 
-def _rule_flags(code_rules: DataFrame, rule_set: str, include: int) -> DataFrame:
-    return (code_rules.where((F.col("rule_set") == rule_set) & (F.col("exclude_0_include_1") == include))
-            .select("disease_id").distinct())
+# Code-rule rejection stages: (name, rule set, include flag, gate column, rejects when a match exists).
+CODE_STAGES = [
+    ("missing_required_diagnosis", "icd10", 1, "is_need_icd10_rules", False),
+    ("excluded_diagnosis", "icd10", 0, "is_need_icd10_rules", True),
+    ("missing_required_procedure", "cm3", 1, "is_need_cm3_rules", False),
+    ("excluded_procedure", "cm3", 0, "is_need_cm3_rules", True),
+]
 
 
-def missing_required(pairs: DataFrame, matches: DataFrame, code_rules: DataFrame,
-                     rule_set: str, gate: str, small: bool | None = None) -> DataFrame:
-    """Gated pairs of cohorts with include rules of ``rule_set`` and no include match."""
-    flags = _rule_flags(code_rules, rule_set, 1)
-    requiring = maybe_broadcast(flags) if small is None else (F.broadcast(flags) if small else flags)
-    hits = matches.where((F.col("rule_set") == rule_set) & (F.col("exclude_0_include_1") == 1)).select(*PAIR)
-    return (pairs.where(F.col(gate) == 1)
-            .join(requiring, "disease_id", "left_semi")
-            .join(hits, PAIR, "left_anti")
-            .select(*PAIR))
+def _kind(rule_set: str, include: int) -> Column:
+    return (F.col("rule_set") == rule_set) & (F.col("exclude_0_include_1") == include)
 
 
-def has_excluded(pairs: DataFrame, matches: DataFrame, rule_set: str, gate: str) -> DataFrame:
-    """Gated pairs with at least one exclude match of ``rule_set``."""
-    hits = matches.where((F.col("rule_set") == rule_set) & (F.col("exclude_0_include_1") == 0)).select(*PAIR)
-    return pairs.where(F.col(gate) == 1).join(hits, PAIR, "left_semi").select(*PAIR)
+def code_rule_verdicts(pairs: DataFrame, matches: DataFrame, code_rules: DataFrame,
+                       small_rules: bool = True) -> DataFrame:
+    """One row per candidate pair with a boolean column per code-rule stage.
+
+    The matches are reduced to four flags per pair in one aggregation (partial
+    aggregation runs map-side), the cohorts' rule kinds come from the small
+    rule table, and one join to the candidate pairs gives every verdict:
+
+    * missing_required_*: gate on, the cohort has include rules of the set,
+      and no include rule matched;
+    * excluded_*: gate on and some exclude rule matched.
+    """
+    found = matches.groupBy(*PAIR).agg(*[F.max(_kind(rs, inc)).alias(f"_hit_{i}")
+                                         for i, (_, rs, inc, _, _) in enumerate(CODE_STAGES)])
+    kinds = code_rules.groupBy("disease_id").agg(*[F.max(_kind(rs, inc)).alias(f"_has_{i}")
+                                                   for i, (_, rs, inc, _, _) in enumerate(CODE_STAGES)])
+    kinds = F.broadcast(kinds) if small_rules else kinds
+    joined = pairs.join(found, PAIR, "left").join(kinds, "disease_id", "left")
+    verdicts = []
+    for i, (name, _, _, gate, rejects_on_match) in enumerate(CODE_STAGES):
+        hit = F.coalesce(F.col(f"_hit_{i}"), F.lit(False))
+        has = F.coalesce(F.col(f"_has_{i}"), F.lit(False))
+        gated = F.coalesce(F.col(gate) == 1, F.lit(False))
+        verdicts.append((gated & (hit if rejects_on_match else (has & ~hit))).alias(name))
+    return joined.select(*PAIR, *verdicts)
 
 
 # ------------------------------------------------------------------- the job
@@ -324,12 +358,13 @@ class CohortPlan:
             candidates = candidates.checkpoint(eager=True)
         self.candidates = candidates
         self.pairs = candidate_pairs(self.candidates)
-        self.custom = collect_custom_rules(tables.rules, tables.custom_rules)
+        self.custom_rules = collect_custom_rules(tables.rules, tables.custom_rules)
         # One size check of the configuration tables; every branch reuses it.
         self.small_rules = fits_broadcast(tables.code_rules) and fits_broadcast(tables.rules)
         if validate:
-            validate_custom_rules(self.candidates, tables.sources(), self.custom)
+            validate_custom_rules(self.candidates, tables.sources(), self.custom_rules)
         self._matches = None
+        self._rejections = None
 
     @property
     def matches(self) -> DataFrame:
@@ -342,24 +377,40 @@ class CohortPlan:
         return candidate_code_matches(self.candidates, self.matches)
 
     def rejections(self) -> dict[str, DataFrame]:
+        if self._rejections is None:
+            self._rejections = self._build_rejections()
+        return self._rejections
+
+    @functools.cached_property
+    def custom(self) -> DataFrame:
+        return custom_rule_rejections(self.candidates, self.tables.sources(), self.custom_rules)
+
+    def custom_rejections(self) -> DataFrame:
+        return self.custom
+
+    @functools.cached_property
+    def verdicts(self) -> DataFrame:
         t = self.tables
-        return {
-            "custom_rule": custom_rule_rejections(self.candidates, t.sources(), self.custom),
-            "missing_required_diagnosis":
-                missing_required(self.pairs, self.matches, t.code_rules, "icd10", "is_need_icd10_rules",
-                                 self.small_rules),
-            "excluded_diagnosis": has_excluded(self.pairs, self.matches, "icd10", "is_need_icd10_rules"),
-            "missing_required_procedure":
-                missing_required(self.pairs, self.matches, t.code_rules, "cm3", "is_need_cm3_rules",
-                                 self.small_rules),
-            "excluded_procedure": has_excluded(self.pairs, self.matches, "cm3", "is_need_cm3_rules"),
-        }
+        hits = code_rule_matches(t.diagnoses, t.procedures, t.rules, t.code_rules, self.small_rules,
+                                 distinct=False)
+        return code_rule_verdicts(self.pairs, hits, t.code_rules, self.small_rules)
+
+    def code_verdicts(self) -> DataFrame:
+        return self.verdicts
+
+    def _build_rejections(self) -> dict[str, DataFrame]:
+        verdicts = self.code_verdicts()
+        out = {"custom_rule": self.custom_rejections()}
+        for name, *_ in CODE_STAGES:
+            out[name] = verdicts.where(F.col(name)).select(*PAIR)
+        return out
 
     def tagged_rejections(self) -> DataFrame:
         """All rejections as ``(visit_number, disease_id, stage_index)``."""
-        parts = [df.withColumn("stage_index", F.lit(i))
-                 for i, df in enumerate(self.rejections()[s] for s in REJECTION_STAGES)]
-        return reduce(DataFrame.unionByName, parts)
+        verdicts = self.code_verdicts()
+        stages = F.array(*[F.when(F.col(name), F.lit(REJECTION_STAGES.index(name))) for name, *_ in CODE_STAGES])
+        code = verdicts.select(*PAIR, F.explode(F.filter(stages, lambda x: x.isNotNull())).alias("stage_index"))
+        return self.custom_rejections().withColumn("stage_index", F.lit(0)).unionByName(code)
 
     def classification(self) -> DataFrame:
         """Candidates minus every rejected pair, projected to three columns."""

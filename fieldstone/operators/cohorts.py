@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from fieldstone.operators.joins import any_of, fits_broadcast
+from fieldstone.operators.joins import any_of, fits_broadcast, maybe_broadcast
 from fieldstone.session import checkpoint_root
 
 PAIR = ["visit_number", "disease_id"]
@@ -121,7 +121,7 @@ def eligible_custom_rules(rules: DataFrame, custom_rules: DataFrame) -> DataFram
     """Custom rules of known cohorts (disease -1 and unknown ids dropped), each once."""
     known = rules.select("disease_id").distinct()
     return (custom_rules.where(F.col("disease_id") != -1)
-            .join(F.broadcast(known), "disease_id", "left_semi")
+            .join(maybe_broadcast(known), "disease_id", "left_semi")
             .select("disease_id", "rule_type", "rule_expression").distinct())
 
 
@@ -145,7 +145,7 @@ def rule_sets(rules: DataFrame, custom_rules: DataFrame) -> DataFrame:
     """Per cohort: sorted sources, sorted negated predicates and the rule count."""
     eligible = (custom_rules.where(F.col("disease_id") != -1)
                 .select("disease_id", "rule_type", "rule_expression")
-                .join(F.broadcast(rules.select("disease_id", "disease_name")), "disease_id"))
+                .join(maybe_broadcast(rules.select("disease_id", "disease_name")), "disease_id"))
     source = F.create_map(*[x for t, name in RULE_SOURCES.items() for x in (F.lit(t), F.lit(name))])
     return (eligible
             .groupBy("disease_id", "disease_name")
@@ -155,16 +155,15 @@ def rule_sets(rules: DataFrame, custom_rules: DataFrame) -> DataFrame:
                  F.count_distinct("rule_type", "rule_expression").alias("rule_count")))
 
 
-def _rule_frame(candidates: DataFrame, source: DataFrame) -> DataFrame:
-    """Candidates left-joined to a source by stay; source columns win on name clashes."""
-    source_cols = set(source.columns)
-    keep = [c for c in candidates.columns if c == "visit_number" or c not in source_cols]
-    return candidates.select(*keep).join(source, "visit_number", "left")
+def _null_row(source: DataFrame) -> DataFrame:
+    """One row of the source's columns, all NULL (what a left join yields for a stay without rows)."""
+    return source.sparkSession.range(1).select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in source.schema.fields])
 
 
-def _check_rule(frame: DataFrame, rule: CustomRule) -> None:
+def _check_rule(source: DataFrame, rule: CustomRule) -> None:
     try:
-        dtype = frame.select(F.expr(rule.expression).alias("ok")).schema["ok"].dataType
+        dtype = source.select(F.expr(rule.expression).alias("ok")).schema["ok"].dataType
     except Exception as exc:
         raise InvalidRuleError(
             f"custom rule of disease {rule.disease_id} ({RULE_SOURCES[rule.rule_type]}) "
@@ -173,53 +172,67 @@ def _check_rule(frame: DataFrame, rule: CustomRule) -> None:
         raise InvalidRuleError(f"custom rule of disease {rule.disease_id} is not a boolean: {rule.expression!r}")
 
 
-def validate_custom_rules(candidates: DataFrame, sources: dict[int, DataFrame],
-                          custom: list[CustomRule]) -> None:
-    """Analyse every predicate against its source; fail naming the first bad one.
+def validate_custom_rules(sources: dict[int, DataFrame], custom: list[CustomRule]) -> None:
+    """Analyse every predicate against its source's columns; fail naming the first bad one.
 
     All predicates of one source are analysed together; only when that fails
     are they analysed one by one, to name the culprit.
     """
     for rule_type in sorted({r.rule_type for r in custom}):
         of_type = [r for r in custom if r.rule_type == rule_type]
-        frame = _rule_frame(candidates, sources[rule_type])
+        source = sources[rule_type]
         try:
-            schema = frame.select(*[F.expr(r.expression).alias(f"r{i}") for i, r in enumerate(of_type)]).schema
+            schema = source.select(*[F.expr(r.expression).alias(f"r{i}") for i, r in enumerate(of_type)]).schema
             if all(isinstance(field.dataType, BooleanType) for field in schema.fields):
                 continue
         except Exception:
             pass
         for rule in of_type:
-            _check_rule(frame, rule)
+            _check_rule(source, rule)
+
+
+def _fails(expression: str) -> Column:
+    """TRUE only when the predicate is FALSE (NULL passes)."""
+    return F.coalesce(~F.expr(expression), F.lit(False))
 
 
 def custom_rule_rejections(candidates: DataFrame, sources: dict[int, DataFrame],
                            custom: list[CustomRule]) -> DataFrame:
     """Pairs for which some custom predicate of their cohort is FALSE on some source row.
 
-    One left join per source (not one query per cohort): the candidates of
-    cohorts with rules on that source meet the source rows of their stay, and
-    a single CASE over ``disease_id`` tests that cohort's predicates. A stay
-    without source rows is tested on the all-NULL row the left join yields.
-    NULL results pass.
+    Predicates read only their source's columns, so each source row is tested
+    once against every distinct predicate of that source and the results are
+    reduced to one row of flags per stay (partial aggregation runs map-side).
+    The candidate pairs then join those flags by stay: one row per pair, no
+    candidates-times-children fan-out. A stay without source rows is tested
+    on an all-NULL row, whose verdict per predicate is computed once.
     """
     parts = []
     for rule_type in sorted({r.rule_type for r in custom}):
         of_type = [r for r in custom if r.rule_type == rule_type]
-        by_disease: dict[int, list[str]] = {}
+        source = sources[rule_type]
+        expressions = sorted({r.expression for r in of_type})
+        index = {e: i for i, e in enumerate(expressions)}
+        flags = source.groupBy("visit_number").agg(
+            *[F.max(_fails(e)).alias(f"_f{i}") for i, e in enumerate(expressions)])
+        on_null = _null_row(source).select(*[_fails(e).alias(f"_f{i}") for i, e in enumerate(expressions)]).first()
+        by_disease: dict[int, set[str]] = {}
         for r in of_type:
-            by_disease.setdefault(r.disease_id, []).append(r.expression)
+            by_disease.setdefault(r.disease_id, set()).add(r.expression)
         ids = sorted(by_disease)
-        frame = _rule_frame(candidates.where(F.col("disease_id").isin(ids)), sources[rule_type])
+        pairs = candidates.where(F.col("disease_id").isin(ids)).select(*PAIR).distinct()
+        joined = pairs.join(flags, "visit_number", "left")
         violated = None
         for disease_id in ids:
-            fails = any_of([F.coalesce(~F.expr(e), F.lit(False)) for e in by_disease[disease_id]])
+            fails = any_of([F.coalesce(F.col(f"_f{index[e]}"), F.lit(bool(on_null[index[e]])))
+                            for e in sorted(by_disease[disease_id])])
             branch = F.col("disease_id") == disease_id
             violated = F.when(branch, fails) if violated is None else violated.when(branch, fails)
-        parts.append(frame.where(violated.otherwise(F.lit(False))).select(*PAIR))
+        parts.append(joined.where(violated.otherwise(F.lit(False))).select(*PAIR))
     if not parts:
         return candidates.select(*PAIR).limit(0)
-    return reduce(DataFrame.unionByName, parts).distinct()
+    # Each part is distinct already; a pair rejected through two sources appears in both.
+    return parts[0] if len(parts) == 1 else reduce(DataFrame.unionByName, parts).distinct()
 
 
 # ---------------------------------------------------------------- code rules
@@ -362,7 +375,7 @@ class CohortPlan:
         # One size check of the configuration tables; every branch reuses it.
         self.small_rules = fits_broadcast(tables.code_rules) and fits_broadcast(tables.rules)
         if validate:
-            validate_custom_rules(self.candidates, tables.sources(), self.custom_rules)
+            validate_custom_rules(tables.sources(), self.custom_rules)
         self._matches = None
         self._rejections = None
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from fieldstone.functions.text import with_parsed
+from fieldstone.operators.joins import maybe_broadcast
 
 GPS_TOPIC = "veh.gps"
 ALARM_TOPIC = "veh.alarm"
@@ -201,8 +202,9 @@ def with_lateness(events: DataFrame, event_time: str = "event_time", broker_time
 
     The running maximum over arrival order is computed in two levels so no
     window spans the whole stream: arrivals are cut into time buckets, each
-    bucket's maximum is carried forward over the (small) list of buckets, and
-    a window inside each bucket adds the arrivals earlier in that bucket.
+    bucket's maximum is carried forward over the list of buckets (one row per
+    minute of arrivals, broadcast only under the size bound), and a window
+    inside each bucket adds the arrivals earlier in that bucket.
     NULL when nothing arrived earlier.
     """
     b = F.floor(F.unix_micros(F.col(broker_time)) / (bucket_seconds * 1_000_000)).cast("bigint")
@@ -214,7 +216,7 @@ def with_lateness(events: DataFrame, event_time: str = "event_time", broker_time
     within = (Window.partitionBy("_bucket").orderBy(F.unix_micros(F.col(broker_time)))
               .rangeBetween(Window.unboundedPreceding, -1))
     earlier = F.greatest(F.col("_before"), F.max(event_time).over(within))
-    return (tagged.join(F.broadcast(carried), "_bucket")
+    return (tagged.join(maybe_broadcast(carried), "_bucket")
             .withColumn("behind", earlier - F.col(event_time))
             .drop("_bucket", "_before"))
 

@@ -1,0 +1,73 @@
+"""Repeated alarms of one type per vehicle, detected on a stream with state.
+
+Per vehicle, alarms of the chosen type are buffered until the event-time
+watermark passes them; then no earlier alarm can still arrive (Spark drops
+rows behind the watermark), so buffered alarms are released in
+(event_time, partition, offset) order and paired with their predecessor.
+The state keeps the buffer and the last released alarm; it is removed once
+the buffer is empty and the watermark is more than ``within`` past that
+alarm, since no later alarm could pair with it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from fieldstone.operators import telemetry as T
+
+PAIR_SCHEMA = ("process_key string, first_partition int, first_offset bigint, first_time bigint, "
+               "second_partition int, second_offset bigint, second_time bigint")
+STATE_SCHEMA = ("pending_time array<bigint>, pending_partition array<bigint>, pending_offset array<bigint>, "
+                "last_time bigint, last_partition bigint, last_offset bigint")
+
+
+def _pairing(within: int):
+    def pair_up(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        (process_key,) = key
+        if state.exists:
+            times, partitions, offsets, last_time, last_partition, last_offset = state.get
+            pending = [(int(t), int(p), int(o)) for t, p, o in zip(times, partitions, offsets)]
+            last = None if last_time is None else (int(last_time), int(last_partition), int(last_offset))
+        else:
+            pending, last = [], None
+        if not state.hasTimedOut:
+            for batch in batches:
+                rows = zip(batch["event_time"], batch["partition"], batch["offset"])
+                pending.extend((int(t), int(p), int(o)) for t, p, o in rows)
+        watermark_s = state.getCurrentWatermarkMs() // 1000
+        pending.sort()
+        ready = [a for a in pending if a[0] < watermark_s]
+        pending = [a for a in pending if a[0] >= watermark_s]
+        out = []
+        for alarm in ready:
+            if last is not None and alarm[0] - last[0] < within:
+                out.append((process_key, last[1], last[2], last[0], alarm[1], alarm[2], alarm[0]))
+            last = alarm
+        if not pending and (last is None or watermark_s > last[0] + within):
+            state.remove()
+        else:
+            state.update(([a[0] for a in pending], [a[1] for a in pending], [a[2] for a in pending],
+                          *(last if last else (None, None, None))))
+            next_due = min([a[0] for a in pending] + ([last[0] + within] if last else []))
+            state.setTimeoutTimestamp(max(next_due + 1, watermark_s + 1) * 1000)
+        columns = ["process_key", "first_partition", "first_offset", "first_time",
+                   "second_partition", "second_offset", "second_time"]
+        yield pd.DataFrame(out, columns=columns)
+    return pair_up
+
+
+def repeated_alarm_pairs(messages: DataFrame, type_id: int = 2, within: int = 20,
+                         delay: str = f"{T.LATENESS_SECONDS} seconds") -> DataFrame:
+    """Streaming pairs of successive same-type alarms per vehicle less than ``within`` s apart."""
+    alarms = (T.alarm_rows_with_time(messages)
+              .where(F.col("alert_type_id") == type_id)
+              .withColumn("event_ts", F.timestamp_seconds("event_time"))
+              .withWatermark("event_ts", delay)
+              .select("process_key", "event_time", "partition", "offset", "event_ts"))
+    return alarms.groupBy("process_key").applyInPandasWithState(
+        _pairing(within), PAIR_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)

@@ -153,3 +153,23 @@ def test_classification_matches_brute_force(spark, data_root, folder):
     got = spark_rows(cohort.cohort_classification(spark, base))
     assert len(got) == len(expected)
     assert got == expected
+
+
+def test_custom_rejections_are_distinct_pairs(spark, sf001):
+    rejected = cohort.cohort_custom_rule_rejections(spark, sf001)
+    assert rejected.count() == rejected.distinct().count()
+    audit = cohort.cohort_rejection_audit(spark, sf001)
+    assert audit.count() == audit.select("visit_number", "disease_id").distinct().count()
+    kept = {(r[0], r[1]) for r in audit.where("rejected_by is null").collect()}
+    classified = {(r[0], r[1]) for r in cohort.cohort_classification(spark, sf001).collect()}
+    assert kept == classified
+
+
+def test_funnel_and_sizes_agree_with_classification(spark, sf001):
+    funnel = {r["stage"]: r["rows"] for r in cohort.cohort_funnel(spark, sf001).collect()}
+    classified = cohort.cohort_classification(spark, sf001)
+    assert funnel["candidates"] >= funnel["after_custom_rules"] >= funnel["after_code_rules"]
+    assert funnel["after_code_rules"] == classified.count()
+    assert funnel["candidates"] == cohort.cohort_age_candidates(spark, sf001).count()
+    sizes = cohort.cohort_sizes(spark, sf001)
+    assert sizes.agg({"rows": "sum"}).first()[0] == classified.count()

@@ -120,3 +120,36 @@ def test_streaming_word_counts_emit_complete_windows(spark, scratch):
 def test_file_stream_of_single_file_table(spark, sf001):
     stream = read_file_stream(spark, f"{sf001}/text_lines.parquet")
     assert stream.isStreaming and "value" in stream.columns
+
+
+def test_repeated_pairs_stream_across_batches(spark, scratch):
+    import datetime
+    import json
+
+    from fieldstone.streaming.pairs import repeated_alarm_pairs
+
+    base = 1772323200
+    t0 = datetime.datetime(2026, 3, 1)
+
+    def alarm(key, type_id, seconds):
+        return json.dumps({"ProcessKey": key, "Alarm": {"AlertTypeID": type_id, "TimeStamp": base + seconds}})
+
+    # Invented alarms: one vehicle at 0, 10, 25 and 45 s (one micro-batch each), an alarm of
+    # another type in between, then a far-later alarm that moves the watermark past them all.
+    batches = [[("k", 2, 10)], [("k", 2, 0), ("k", 5, 12)], [("k", 2, 25)], [("k", 2, 45)], [("z", 2, 100000)]]
+    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    src = f"{scratch}/alarms"
+    offset = 0
+    for i, rows in enumerate(batches):
+        data = []
+        for key, type_id, seconds in rows:
+            data.append((None, bytearray(alarm(key, type_id, seconds).encode()), "veh.alarm", 0, offset,
+                         t0 + datetime.timedelta(seconds=offset)))
+            offset += 1
+        spark.createDataFrame(data, schema).coalesce(1).write.parquet(f"{src}/part-{i:03d}")
+    query = (repeated_alarm_pairs(_stream(spark, src)).writeStream.outputMode("append").format("memory")
+             .queryName("pairs_test").option("checkpointLocation", f"{scratch}/ckpt")
+             .trigger(availableNow=True).start())
+    _drain(query)
+    got = sorted((r["first_time"] - base, r["second_time"] - base) for r in spark.table("pairs_test").collect())
+    assert got == [(0, 10), (10, 25)]

@@ -8,8 +8,9 @@ from fieldstone.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
+    warehouse = tempfile.mkdtemp(prefix="fieldstone-test-warehouse-")
     session = build_session("local[4]", app="fieldstone-tests", shuffle_partitions=4,
-                            extra={"spark.default.parallelism": "4"})
+                            extra={"spark.default.parallelism": "4", "spark.sql.warehouse.dir": warehouse})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fieldstone-test-ckpt-"))

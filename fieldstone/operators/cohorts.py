@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from fieldstone.operators.joins import any_of, fits_broadcast, maybe_broadcast
+from fieldstone.operators.joins import any_of, fits_broadcast, maybe_broadcast, subtract_by_key
 from fieldstone.session import checkpoint_root
 
 PAIR = ["visit_number", "disease_id"]
@@ -427,8 +427,8 @@ class CohortPlan:
 
     def classification(self) -> DataFrame:
         """Candidates minus every rejected pair, projected to three columns."""
-        rejected = self.tagged_rejections().select(*PAIR).distinct()
-        return (self.candidates.join(rejected, PAIR, "left_anti")
+        rejected = self.tagged_rejections().select(*PAIR)
+        return (subtract_by_key(self.candidates, rejected, PAIR)
                 .select("visit_number", "disease_id", "discharge_date"))
 
     def audit(self) -> DataFrame:

@@ -34,3 +34,10 @@ def any_of(conditions: list[Column]) -> Column:
 
 def all_of(conditions: list[Column]) -> Column:
     return reduce(lambda a, b: a & b, conditions) if conditions else F.lit(True)
+
+
+def subtract_by_key(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Every left row whose key is not on the right (NULL-safe); surviving duplicates stay."""
+    keyed = right.select(*keys).distinct()
+    condition = all_of([left[k].eqNullSafe(keyed[k]) for k in keys])
+    return left.join(keyed, condition, "left_anti")

@@ -46,9 +46,14 @@ def write_split_by_key(good: DataFrame, path: str) -> None:
     good.select(F.col("line").alias("value")).write.mode("overwrite").text(f"{path.rstrip('/')}/all")
 
 
-def preview(df: DataFrame, n: int = 10) -> DataFrame:
-    """Up to ``n`` rows, unordered, for a quick look."""
-    return df.limit(n)
+def preview(df: DataFrame, n: int = 10, order: list[str] | None = None) -> DataFrame:
+    """Up to ``n`` rows for a quick look: any rows, or the first ``n`` by ``order``."""
+    return df.orderBy(*order).limit(n) if order else df.limit(n)
+
+
+def preview_stream(stream: DataFrame, n: int = 10):
+    """Print up to ``n`` rows of each micro-batch to the console; returns the started query."""
+    return stream.writeStream.format("console").option("numRows", n).option("truncate", False).start()
 
 
 def words_by_whitespace(col: str = "value"):

@@ -158,3 +158,11 @@ def test_bulk_load_writes_sorted_ranges(spark, sf001, scratch):
     assert loaded.count() == cells.count()
     assert {r["range_id"] for r in loaded.select("range_id").distinct().collect()} <= set(range(10))
     assert spark.read.parquet(f"{scratch}/bad").count() > 0
+
+
+def test_subtract_by_key_keeps_duplicates_and_nulls(spark):
+    from fieldstone.operators.joins import subtract_by_key
+    left = spark.createDataFrame([("a", 1, 10), ("a", 1, 11), ("b", 2, 12), (None, 3, 13)], "k string, d int, x int")
+    right = spark.createDataFrame([("b", 2), (None, 3), ("z", 9)], "k string, d int")
+    got = sorted(r["x"] for r in subtract_by_key(left, right, ["k", "d"]).collect())
+    assert got == [10, 11]

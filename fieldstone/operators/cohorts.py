@@ -25,7 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from fieldstone.operators.joins import any_of, fits_broadcast, maybe_broadcast, subtract_by_key
+from fieldstone.operators.joins import (all_fit_broadcast, any_of, fits_broadcast, maybe_broadcast,
+                                       subtract_by_key)
 from fieldstone.session import checkpoint_root
 
 PAIR = ["visit_number", "disease_id"]
@@ -68,7 +69,7 @@ class CustomRule:
 
 # ---------------------------------------------------------------- candidates
 
-def age_candidates(visits: DataFrame, rules: DataFrame) -> DataFrame:
+def age_candidates(visits: DataFrame, rules: DataFrame, small_rules: bool | None = None) -> DataFrame:
     """Distinct stay rows paired with every cohort whose age bounds hold them.
 
     Both bounds are inclusive and a NULL age or bound matches nothing. The
@@ -80,7 +81,9 @@ def age_candidates(visits: DataFrame, rules: DataFrame) -> DataFrame:
     stays = visits.select(*VISIT_COLUMNS).distinct()
     cohorts = rules.select(*RULE_COLUMNS).distinct()
     in_bounds = (F.col("patient_age") >= F.col("age_start")) & (F.col("patient_age") <= F.col("age_end"))
-    if fits_broadcast(cohorts):
+    if small_rules is None:
+        small_rules = fits_broadcast(cohorts)
+    if small_rules:
         joined = stays.join(F.broadcast(cohorts), in_bounds)
     else:
         joined = _binned_age_join(stays, cohorts, in_bounds)
@@ -117,21 +120,19 @@ def candidate_pairs(candidates: DataFrame) -> DataFrame:
 
 # -------------------------------------------------------------- custom rules
 
-def eligible_custom_rules(rules: DataFrame, custom_rules: DataFrame) -> DataFrame:
-    """Custom rules of known cohorts (disease -1 and unknown ids dropped), each once."""
-    known = rules.select("disease_id").distinct()
-    return (custom_rules.where(F.col("disease_id") != -1)
-            .join(maybe_broadcast(known), "disease_id", "left_semi")
-            .select("disease_id", "rule_type", "rule_expression").distinct())
-
-
 def collect_custom_rules(rules: DataFrame, custom_rules: DataFrame,
                          max_rules: int = MAX_CUSTOM_RULES) -> list[CustomRule]:
-    """Read the (bounded) custom rule set to the driver to compile it."""
-    rows = eligible_custom_rules(rules, custom_rules).limit(max_rules + 1).collect()
+    """Read the (bounded) custom rule set to the driver to compile it.
+
+    Both configuration tables are read with plain bounded scans (no shuffle);
+    rules of disease -1 or of an unknown cohort are dropped, repeats act once.
+    """
+    rows = custom_rules.select("disease_id", "rule_type", "rule_expression").limit(max_rules + 1).collect()
     if len(rows) > max_rules:
         raise InvalidRuleError(f"more than {max_rules} custom rules; split the rule table")
-    found = sorted({CustomRule(r["disease_id"], r["rule_type"], r["rule_expression"]) for r in rows},
+    known = {r["disease_id"] for r in rules.select("disease_id").limit(max_rules + 1).collect()}
+    found = sorted({CustomRule(r["disease_id"], r["rule_type"], r["rule_expression"]) for r in rows
+                    if r["disease_id"] != -1 and r["disease_id"] in known},
                    key=lambda r: (r.rule_type, r.disease_id, r.expression))
     for rule in found:
         if rule.rule_type not in RULE_SOURCES:
@@ -191,6 +192,18 @@ def validate_custom_rules(sources: dict[int, DataFrame], custom: list[CustomRule
             _check_rule(source, rule)
 
 
+def _null_row_verdicts(sources: dict[int, DataFrame], custom: list[CustomRule]) -> dict[tuple[int, str], bool]:
+    """Whether each predicate fails on its source's all-NULL row, for every source in one job."""
+    parts = []
+    for rule_type in sorted({r.rule_type for r in custom}):
+        expressions = sorted({r.expression for r in custom if r.rule_type == rule_type})
+        verdicts = F.array(*[F.struct(F.lit(e).alias("e"), _fails(e).alias("v")) for e in expressions])
+        parts.append(_null_row(sources[rule_type]).select(F.lit(rule_type).alias("t"), F.inline(verdicts)))
+    if not parts:
+        return {}
+    return {(r["t"], r["e"]): bool(r["v"]) for r in reduce(DataFrame.unionByName, parts).collect()}
+
+
 def _fails(expression: str) -> Column:
     """TRUE only when the predicate is FALSE (NULL passes)."""
     return F.coalesce(~F.expr(expression), F.lit(False))
@@ -208,6 +221,7 @@ def custom_rule_rejections(candidates: DataFrame, sources: dict[int, DataFrame],
     on an all-NULL row, whose verdict per predicate is computed once.
     """
     parts = []
+    on_null = _null_row_verdicts(sources, custom)
     for rule_type in sorted({r.rule_type for r in custom}):
         of_type = [r for r in custom if r.rule_type == rule_type]
         source = sources[rule_type]
@@ -215,7 +229,6 @@ def custom_rule_rejections(candidates: DataFrame, sources: dict[int, DataFrame],
         index = {e: i for i, e in enumerate(expressions)}
         flags = source.groupBy("visit_number").agg(
             *[F.max(_fails(e)).alias(f"_f{i}") for i, e in enumerate(expressions)])
-        on_null = _null_row(source).select(*[_fails(e).alias(f"_f{i}") for i, e in enumerate(expressions)]).first()
         by_disease: dict[int, set[str]] = {}
         for r in of_type:
             by_disease.setdefault(r.disease_id, set()).add(r.expression)
@@ -224,7 +237,7 @@ def custom_rule_rejections(candidates: DataFrame, sources: dict[int, DataFrame],
         joined = pairs.join(flags, "visit_number", "left")
         violated = None
         for disease_id in ids:
-            fails = any_of([F.coalesce(F.col(f"_f{index[e]}"), F.lit(bool(on_null[index[e]])))
+            fails = any_of([F.coalesce(F.col(f"_f{index[e]}"), F.lit(on_null[(rule_type, e)]))
                             for e in sorted(by_disease[disease_id])])
             branch = F.col("disease_id") == disease_id
             violated = F.when(branch, fails) if violated is None else violated.when(branch, fails)
@@ -361,7 +374,9 @@ class CohortPlan:
 
     def __init__(self, tables: CohortTables, validate: bool = True, materialize: bool = True):
         self.tables = tables
-        candidates = age_candidates(tables.visits, tables.rules)
+        # One size check of the configuration tables; every branch reuses it.
+        self.small_rules = all_fit_broadcast(tables.rules, tables.code_rules)
+        candidates = age_candidates(tables.visits, tables.rules, self.small_rules)
         if materialize:
             # Every rejection step and report reads the candidates; write them
             # once to the shared checkpoint folder instead of recomputing the
@@ -372,8 +387,6 @@ class CohortPlan:
         self.candidates = candidates
         self.pairs = candidate_pairs(self.candidates)
         self.custom_rules = collect_custom_rules(tables.rules, tables.custom_rules)
-        # One size check of the configuration tables; every branch reuses it.
-        self.small_rules = fits_broadcast(tables.code_rules) and fits_broadcast(tables.rules)
         if validate:
             validate_custom_rules(tables.sources(), self.custom_rules)
         self._matches = None

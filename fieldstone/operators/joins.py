@@ -23,6 +23,15 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def all_fit_broadcast(*dfs: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when every frame has at most ``max_rows`` rows; one Spark job for all of them."""
+    if not dfs:
+        return True
+    tagged = [df.limit(max_rows + 1).select(F.lit(i).alias("_t")) for i, df in enumerate(dfs)]
+    counts = reduce(DataFrame.unionByName, tagged).groupBy("_t").count().collect()
+    return all(r["count"] <= max_rows for r in counts)
+
+
 def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``broadcast(df)`` when its size is under the bound, else ``df`` unchanged."""
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df

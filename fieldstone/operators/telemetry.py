@@ -10,6 +10,7 @@ quarantined with a reason instead of failing the job.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -196,29 +197,44 @@ def dedup_messages(messages: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ lateness
 
+def arrival_buckets(events: DataFrame, broker_time: str = "timestamp", buckets: int | None = None) -> DataFrame:
+    """Add ``_t`` (arrival time in microseconds) and ``_bucket``: quantile-balanced arrival ranges.
+
+    Bucket bounds are distributed approximate quantiles of the arrival time,
+    so a burst of arrivals is spread over several buckets; equal arrival
+    times always share a bucket. Only the bounds reach the driver.
+    """
+    spark = events.sparkSession
+    n = buckets or max(2 * spark.sparkContext.defaultParallelism, 2)
+    tagged = events.withColumn("_t", F.unix_micros(F.col(broker_time)).cast("double"))
+    cuts = tagged.approxQuantile("_t", [i / n for i in range(1, n)], 1e-3) if n > 1 else []
+    splits = sorted({float("-inf"), float("inf"), *cuts})
+    if len(splits) < 3:
+        splits = sorted({*splits, 0.0})
+    return Bucketizer(splits=splits, inputCol="_t", outputCol="_bucket").transform(tagged)
+
+
 def with_lateness(events: DataFrame, event_time: str = "event_time", broker_time: str = "timestamp",
-                  bucket_seconds: int = 60) -> DataFrame:
+                  buckets: int | None = None) -> DataFrame:
     """Add ``behind``: (highest event time of strictly earlier arrivals) - own event time.
 
     The running maximum over arrival order is computed in two levels so no
-    window spans the whole stream: arrivals are cut into time buckets, each
-    bucket's maximum is carried forward over the list of buckets (one row per
-    minute of arrivals, broadcast only under the size bound), and a window
-    inside each bucket adds the arrivals earlier in that bucket.
-    NULL when nothing arrived earlier.
+    window spans the whole stream: arrivals are cut into balanced buckets
+    (:func:`arrival_buckets`), each bucket's maximum is carried forward over
+    the list of buckets (one row per bucket, broadcast only under the size
+    bound), and a window inside each bucket adds the arrivals earlier in
+    that bucket. NULL when nothing arrived earlier.
     """
-    b = F.floor(F.unix_micros(F.col(broker_time)) / (bucket_seconds * 1_000_000)).cast("bigint")
-    tagged = events.withColumn("_bucket", b)
+    tagged = arrival_buckets(events, broker_time, buckets)
     per_bucket = tagged.groupBy("_bucket").agg(F.max(event_time).alias("_bmax"))
     carried = per_bucket.select(
         "_bucket",
         F.max("_bmax").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
-    within = (Window.partitionBy("_bucket").orderBy(F.unix_micros(F.col(broker_time)))
-              .rangeBetween(Window.unboundedPreceding, -1))
+    within = Window.partitionBy("_bucket").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
     earlier = F.greatest(F.col("_before"), F.max(event_time).over(within))
     return (tagged.join(maybe_broadcast(carried), "_bucket")
             .withColumn("behind", earlier - F.col(event_time))
-            .drop("_bucket", "_before"))
+            .drop("_bucket", "_before", "_t"))
 
 
 def on_time(events: DataFrame, lateness: int = LATENESS_SECONDS) -> DataFrame:
@@ -273,13 +289,14 @@ def gps_thinning(messages: DataFrame, size: str = "20 seconds") -> DataFrame:
 
 
 def repeated_alarm_pairs(messages: DataFrame, type_id: int = 2, within: int = 20,
-                         lateness: int = LATENESS_SECONDS, bucket_seconds: int = 86400) -> DataFrame:
+                         lateness: int = LATENESS_SECONDS, bucket_seconds: int = 3600) -> DataFrame:
     """Successive alarms of one type per vehicle less than ``within`` seconds apart.
 
     Alarms are ordered per vehicle by (event_time, partition, offset). The
-    ordering window is partitioned by vehicle and day, so a busy vehicle is
-    split over days; the first alarm of each day finds its predecessor from
-    the per-(vehicle, day) last alarms, a table of one row per vehicle-day.
+    ordering window is partitioned by vehicle and hour of event time, so a
+    busy vehicle is split over hours; the first alarm of each hour finds its
+    predecessor among the per-(vehicle, hour) last alarms, a table of one row
+    per vehicle-hour.
     """
     alarms = on_time(alarm_rows_with_time(messages), lateness).where(F.col("alert_type_id") == type_id)
     alarms = alarms.withColumn("_day", F.floor(F.col("event_time") / bucket_seconds).cast("bigint"))

@@ -3,6 +3,8 @@
 import datetime
 import json
 
+import pytest
+
 from fieldstone.operators import telemetry as T
 
 SCHEMA = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
@@ -114,3 +116,25 @@ def test_dedup(spark):
     rows = [("veh.alarm", v, 7, 5), ("veh.alarm", v, 3, 9), ("veh.gps", v, 1, 0), ("veh.alarm", None, 8, 0)]
     got = sorted((r["topic"], r["offset"], r["copies"]) for r in T.dedup_messages(_msgs(spark, rows)).collect())
     assert got == [("veh.alarm", 7, 2), ("veh.gps", 1, 1)]
+
+
+def _brute_force_late(rows, lateness=1200):
+    """(partition, offset) -> behind, for alarms more than ``lateness`` s behind earlier arrivals."""
+    late = {}
+    for p, o, t, ts in rows:
+        earlier = [e for _, _, e, other in rows if other < ts]
+        if earlier and max(earlier) - t > lateness:
+            late[(p, o)] = max(earlier) - t
+    return late
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("buckets", [1, 7, 64])
+def test_lateness_matches_brute_force(spark, data_root, folder, buckets):
+    msgs = spark.read.parquet(f"{data_root}/{folder}/vehicle_messages.parquet")
+    alarms = T.alarm_rows_with_time(msgs)
+    rows = [(r["partition"], r["offset"], r["event_time"], r["timestamp"]) for r in alarms.collect()]
+    expected = _brute_force_late(rows)
+    got = {(r["partition"], r["offset"]): r["behind"]
+           for r in T.with_lateness(alarms, buckets=buckets).where("behind > 1200").collect()}
+    assert got == expected

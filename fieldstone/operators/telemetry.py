@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from fieldstone.functions.text import with_parsed
+from fieldstone.functions.times import format_in_zone
 from fieldstone.operators.joins import maybe_broadcast
 
 GPS_TOPIC = "veh.gps"
@@ -146,8 +147,8 @@ def parse_alarms(messages: DataFrame) -> DataFrame:
 
 
 def local_hour(epoch_seconds: Column, zone: str = LOCAL_ZONE, pattern: str = "yyyyMMddHH") -> Column:
-    """Epoch seconds rendered in ``zone`` (the session time zone must be UTC)."""
-    return F.date_format(F.from_utc_timestamp(F.timestamp_seconds(epoch_seconds), zone), pattern)
+    """Epoch seconds rendered in ``zone``, whatever the session time zone."""
+    return format_in_zone(epoch_seconds, zone, pattern)
 
 
 def alarm_line(now: str, zone: str = LOCAL_ZONE) -> Column:

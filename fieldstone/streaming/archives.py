@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from fieldstone.functions.times import format_in_zone
 from fieldstone.operators import telemetry as T
 
 HOUR_FOLDER = "yyyyMMddHH"
@@ -34,7 +35,8 @@ def _batch_time(spark: SparkSession, root: str, batch_id: int):
 
 
 def _bucket(time_value, zone: str, pattern: str):
-    return F.date_format(F.from_utc_timestamp(F.lit(time_value), zone), pattern)
+    """Folder name of a batch's bucketing time (an instant) in ``zone``."""
+    return format_in_zone(F.lit(time_value.timestamp()), zone, pattern)
 
 
 def _overwrite(df: DataFrame):

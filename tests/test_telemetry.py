@@ -138,3 +138,14 @@ def test_lateness_matches_brute_force(spark, data_root, folder, buckets):
     got = {(r["partition"], r["offset"]): r["behind"]
            for r in T.with_lateness(alarms, buckets=buckets).where("behind > 1200").collect()}
     assert got == expected
+
+
+def test_local_hour_ignores_session_zone(spark):
+    rows = [("veh.alarm", _alarm("k", 2, 1550807964), 0, 0), ("veh.alarm", json.dumps({"ProcessKey": "k"}), 1, 0)]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        hours = {r["offset"]: r["event_hour"] for r in T.flatten_alarms(_msgs(spark, rows), "NOW").collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert hours == {0: "2019022211", 1: "1970010108"}

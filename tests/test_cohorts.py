@@ -173,3 +173,11 @@ def test_funnel_and_sizes_agree_with_classification(spark, sf001):
     assert funnel["candidates"] == cohort.cohort_age_candidates(spark, sf001).count()
     sizes = cohort.cohort_sizes(spark, sf001)
     assert sizes.agg({"rows": "sum"}).first()[0] == classified.count()
+
+
+def test_binned_age_join_equals_broadcast_join(spark, sf001):
+    tables = cohort.load_cohort_tables(spark, sf001)
+    from fieldstone.operators.cohorts import age_candidates
+    broadcast = spark_rows(age_candidates(tables.visits, tables.rules, small_rules=True))
+    binned = spark_rows(age_candidates(tables.visits, tables.rules, small_rules=False))
+    assert binned == broadcast

@@ -166,3 +166,12 @@ def test_subtract_by_key_keeps_duplicates_and_nulls(spark):
     right = spark.createDataFrame([("b", 2), (None, 3), ("z", 9)], "k string, d int")
     got = sorted(r["x"] for r in subtract_by_key(left, right, ["k", "d"]).collect())
     assert got == [10, 11]
+
+
+def test_split_keys_for_long_keys_use_sampled_ranges(spark, sf001):
+    from fieldstone.plans import linkchecks
+    keys = linkchecks.link_check_composite_key(spark, sf001).select("row_key").distinct()
+    splits = G.choose_split_keys(keys, 4)
+    assert 1 <= len(splits) <= 3 and splits == sorted(splits)
+    counts = G.key_range_splits(keys, 4).orderBy("range_id").collect()
+    assert sum(r["keys"] for r in counts) == keys.count()

@@ -153,3 +153,29 @@ def test_repeated_pairs_stream_across_batches(spark, scratch):
     _drain(query)
     got = sorted((r["first_time"] - base, r["second_time"] - base) for r in spark.table("pairs_test").collect())
     assert got == [(0, 10), (10, 25)]
+
+
+def test_alarm_windows_stream_equals_batch_without_late_data(spark, scratch):
+    import datetime
+    import json
+
+    base = 1772323200
+    t0 = datetime.datetime(2026, 3, 1)
+    # Invented in-order alarms of two vehicles, then a far-later one that closes every window.
+    events = [("a", 3), ("b", 4), ("a", 7), ("a", 22), ("b", 40), ("a", 41), ("z", 100000)]
+    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    src = f"{scratch}/alarms"
+    for i, (key, seconds) in enumerate(events):
+        value = json.dumps({"ProcessKey": key, "Alarm": {"AlertTypeID": 1, "TimeStamp": base + seconds}})
+        row = (None, bytearray(value.encode()), "veh.alarm", 0, i, t0 + datetime.timedelta(seconds=seconds))
+        spark.createDataFrame([row], schema).coalesce(1).write.parquet(f"{src}/part-{i:03d}")
+    query = (W.alarm_first_per_sliding_window(_stream(spark, src)).writeStream.outputMode("append")
+             .format("memory").queryName("alarm_windows_test").option("checkpointLocation", f"{scratch}/ckpt")
+             .trigger(availableNow=True).start())
+    _drain(query)
+    streamed = {(r["process_key"], r["window_start"], r["first_offset"], r["alarms"])
+                for r in spark.table("alarm_windows_test").collect() if r["process_key"] != "z"}
+    batch = {(r["process_key"], r["window_start"], r["first_offset"], r["alarms"])
+             for r in T.alarm_first_per_sliding_window(spark.read.parquet(f"{src}/*")).collect()
+             if r["process_key"] != "z"}
+    assert streamed == batch and len(batch) == 12 + 8

@@ -1,23 +1,98 @@
 """Per-range row counters maintained from the mutation stream.
 
-Each micro-batch (``foreachBatch``) reads the state left by the previous
-batch id, applies its mutations, and writes the new state under its own
-batch id: the live cells, the delete markers still needed to cover late
-puts, and two counters per range. ``net_mutations`` is the fast counter
-(+1 per put, -1 per delete); ``live_rows`` is exact. Replaying a batch after
-a failure rewrites the same folder from the same input, so each batch counts
-exactly once. A snapshot of an existing table seeds the state.
+Each row key's state lives in Spark's state store (``applyInPandasWithState``
+grouped by row key): per cell the greatest put ``seq``, and the greatest
+delete ``seq`` per row, family and cell. A row is live when some cell's last
+put is newer than every delete covering it, so the state is independent of
+the order mutations arrive in. For every row a micro-batch touches, the
+operator emits the change of liveness and of the fast counter; a
+``foreachBatch`` sink adds those per key range to the counters of the
+previous batch and writes them under the batch id, so a replayed batch
+(state store and counters are both versioned by batch) counts exactly once.
+
+``net_mutations`` is the fast counter (+1 per put, -1 per delete, seeded with
+the snapshot's rows); ``live_rows`` is exact. A snapshot of an existing table
+seeds the state as a second file stream of its cells.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.utils import AnalysisException
 
 from fieldstone.operators import cells as C
 
-MUTATION_COLUMNS = ["seq", "op", "row_key", "family", "qualifier", "ts", "value"]
+MUTATION_COLUMNS = ["seq", "op", "row_key", "family", "qualifier"]
+SEED_OP = "seed"
+DELTA_SCHEMA = "row_key binary, live_delta bigint, net_delta bigint"
+STATE_SCHEMA = (
+    "put_family array<string>, put_qualifier array<string>, put_seq array<bigint>, "
+    "row_delete bigint, family_delete_family array<string>, family_delete_seq array<bigint>, "
+    "cell_delete_family array<string>, cell_delete_qualifier array<string>, cell_delete_seq array<bigint>, "
+    "live boolean, seeded boolean"
+)
+
+
+def _bigger(current, seq):
+    return seq if current is None or seq > current else current
+
+
+def _is_live(puts: dict, row_delete, family_deletes: dict, cell_deletes: dict) -> bool:
+    for (family, qualifier), seq in puts.items():
+        covers = [d for d in (row_delete, family_deletes.get(family), cell_deletes.get((family, qualifier)))
+                  if d is not None]
+        if not covers or seq > max(covers):
+            return True
+    return False
+
+
+def _track_row(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    (row_key,) = key
+    if state.exists:
+        (pf, pq, ps, row_delete, ff, fs, cf, cq, cs, was_live, seeded) = state.get
+        puts = {(f, q): s for f, q, s in zip(pf, pq, ps)}
+        family_deletes = dict(zip(ff, fs))
+        cell_deletes = {(f, q): s for f, q, s in zip(cf, cq, cs)}
+    else:
+        puts, row_delete, family_deletes, cell_deletes, was_live, seeded = {}, None, {}, {}, False, False
+    net = 0
+    seen_seed = False
+    for batch in batches:
+        for seq, op, family, qualifier in zip(batch["seq"], batch["op"], batch["family"], batch["qualifier"]):
+            seq = int(seq)
+            if op in ("put", SEED_OP):
+                puts[(family, qualifier)] = _bigger(puts.get((family, qualifier)), seq)
+                net += op == "put"
+                seen_seed |= op == SEED_OP
+            elif op == "delete":
+                net -= 1
+                if family is None:
+                    row_delete = _bigger(row_delete, seq)
+                elif qualifier is None:
+                    family_deletes[family] = _bigger(family_deletes.get(family), seq)
+                else:
+                    cell_deletes[(family, qualifier)] = _bigger(cell_deletes.get((family, qualifier)), seq)
+    if seen_seed and not seeded:
+        net += 1
+        seeded = True
+    live = _is_live(puts, row_delete, family_deletes, cell_deletes)
+    state.update(([f for f, _ in puts], [q for _, q in puts], list(puts.values()), row_delete,
+                  list(family_deletes), list(family_deletes.values()),
+                  [f for f, _ in cell_deletes], [q for _, q in cell_deletes], list(cell_deletes.values()),
+                  live, seeded))
+    yield pd.DataFrame({"row_key": [row_key], "live_delta": [int(live) - int(was_live)], "net_delta": [net]})
+
+
+def row_deltas(mutations: DataFrame) -> DataFrame:
+    """Streaming changes of liveness and of the fast counter, per touched row and batch."""
+    return (mutations.select(*MUTATION_COLUMNS)
+            .groupBy("row_key")
+            .applyInPandasWithState(_track_row, DELTA_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout))
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
@@ -27,60 +102,51 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def delete_markers(log: DataFrame) -> DataFrame:
-    """The newest delete per row, family and cell, as mutation rows."""
-    deletes = log.where(F.col("op") == "delete")
-    return (deletes.groupBy("row_key", "family", "qualifier").agg(F.max("seq").alias("seq"))
-            .select("seq", F.lit("delete").alias("op"), "row_key", "family", "qualifier",
-                    F.lit(None).cast("bigint").alias("ts"), F.lit(None).cast("string").alias("value")))
-
-
-def as_puts(cells: DataFrame) -> DataFrame:
-    return cells.select("seq", F.lit("put").alias("op"), "row_key", "family", "qualifier", "ts", "value")
-
-
-def apply_batch(spark: SparkSession, state: str, batch: DataFrame, batch_id: int,
-                splits: list[bytes], snapshot: DataFrame | None = None) -> None:
-    """Fold one batch of mutations into the state folder ``state`` (idempotent per batch id)."""
+def apply_deltas(spark: SparkSession, state: str, deltas: DataFrame, batch_id: int, splits: list[bytes]) -> None:
+    """Add one batch of row deltas to the counters and write them under the batch id."""
     root = state.rstrip("/")
-    previous = f"{root}/batch={batch_id - 1}"
-    cells = _read(spark, f"{previous}/cells") if batch_id > 0 else None
-    if cells is not None:
-        markers = spark.read.parquet(f"{previous}/markers")
-        net = spark.read.parquet(f"{previous}/counts").select("range_id", "net_mutations")
-    else:
-        seed = snapshot.select(*C.CELL_COLUMNS) if snapshot is not None else None
-        cells = seed if seed is not None else spark.createDataFrame([], ", ".join(
-            ["row_key binary", "family string", "qualifier string", "ts bigint", "seq bigint", "value string"]))
-        markers = spark.createDataFrame([], ", ".join(
-            ["seq bigint", "op string", "row_key binary", "family string", "qualifier string", "ts bigint",
-             "value string"]))
-        net = C.count_rows_by_range(cells, splits).select("range_id", F.col("live_rows").alias("net_mutations"))
-    log = as_puts(cells).unionByName(markers).unionByName(batch.select(*MUTATION_COLUMNS))
-    new_cells = C.apply_mutations(log)
-    here = f"{root}/batch={batch_id}"
-    new_cells.write.mode("overwrite").parquet(f"{here}/cells")
-    delete_markers(log).write.mode("overwrite").parquet(f"{here}/markers")
-    stored = spark.read.parquet(f"{here}/cells")
-    counts = (C.ranges_from_splits(spark, splits).select("range_id")
-              .join(net, "range_id", "left")
-              .join(C.net_mutations_by_range(batch, splits).withColumnRenamed("net_mutations", "_d"), "range_id", "left")
-              .join(C.count_rows_by_range(stored, splits).select("range_id", "live_rows"), "range_id", "left")
+    done = _read(spark, f"{root}/_latest")
+    earlier = None if done is None else done.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+    ranges = C.ranges_from_splits(spark, splits).select("range_id")
+    previous = (spark.read.parquet(f"{root}/batch={earlier}/counts") if earlier is not None
+                else ranges.select("range_id", F.lit(0).cast("bigint").alias("net_mutations"),
+                                   F.lit(0).cast("bigint").alias("live_rows")))
+    per_range = (deltas.groupBy(C.range_of(F.col("row_key"), splits).alias("range_id"))
+                 .agg(F.sum("live_delta").alias("_live"), F.sum("net_delta").alias("_net")))
+    counts = (ranges.join(previous, "range_id", "left").join(per_range, "range_id", "left")
               .select("range_id",
-                      (F.coalesce("net_mutations", F.lit(0)) + F.coalesce("_d", F.lit(0))).cast("bigint")
+                      (F.coalesce("net_mutations", F.lit(0)) + F.coalesce("_net", F.lit(0))).cast("bigint")
                       .alias("net_mutations"),
-                      F.coalesce("live_rows", F.lit(0)).cast("bigint").alias("live_rows")))
-    counts.coalesce(1).write.mode("overwrite").parquet(f"{here}/counts")
-    spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("overwrite").parquet(f"{root}/_latest/b={batch_id}")
+                      (F.coalesce("live_rows", F.lit(0)) + F.coalesce("_live", F.lit(0))).cast("bigint")
+                      .alias("live_rows")))
+    counts.coalesce(1).write.mode("overwrite").parquet(f"{root}/batch={batch_id}/counts")
+    spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("overwrite").parquet(
+        f"{root}/_latest/b={batch_id}")
+
+
+def seed_stream(spark: SparkSession, snapshot: DataFrame, state: str) -> DataFrame:
+    """The snapshot's cells as a one-time file stream of seed mutations (written once per state folder)."""
+    folder = f"{state.rstrip('/')}/_seed"
+    if _read(spark, folder) is None:
+        (snapshot.select(F.lit(-1).cast("bigint").alias("seq"), F.lit(SEED_OP).alias("op"), "row_key", "family",
+                         "qualifier").write.mode("errorifexists").parquet(folder))
+    schema = spark.read.parquet(folder).schema
+    return spark.readStream.schema(schema).parquet(folder)
 
 
 def maintain_row_counts(mutations: DataFrame, state: str, checkpoint: str, splits: list[bytes] = C.DEFAULT_SPLITS,
                         snapshot: DataFrame | None = None, trigger: dict | None = None):
     """Start the streaming job; returns the query."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(batch.sparkSession, state, batch, batch_id, splits, snapshot)
+    spark = mutations.sparkSession
+    source = mutations.select(*MUTATION_COLUMNS)
+    if snapshot is not None:
+        source = seed_stream(spark, snapshot, state).unionByName(source)
+
+    def handle(deltas: DataFrame, batch_id: int) -> None:
+        apply_deltas(deltas.sparkSession, state, deltas, batch_id, splits)
 
-    return (mutations.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    return (row_deltas(source).writeStream.outputMode("update").foreachBatch(handle)
+            .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
 
 

@@ -179,3 +179,23 @@ def test_alarm_windows_stream_equals_batch_without_late_data(spark, scratch):
              for r in T.alarm_first_per_sliding_window(spark.read.parquet(f"{src}/*")).collect()
              if r["process_key"] != "z"}
     assert streamed == batch and len(batch) == 12 + 8
+
+
+def test_row_counts_survive_replay_and_restart(spark, sf001, scratch):
+    log = spark.read.parquet(f"{sf001}/cell_mutations.parquet")
+    first, second, third = _parts(log, 3, ["seq"])
+    src, state, ckpt = f"{scratch}/src", f"{scratch}/state", f"{scratch}/ckpt"
+    first.coalesce(1).write.parquet(f"{src}/part-001")
+    second.coalesce(1).write.parquet(f"{src}/part-002")
+    _drain(R.maintain_row_counts(_stream(spark, src), state, ckpt, trigger=DRAIN))
+    # Drop the last batch's commit marker, as after a crash before the commit: it must be replayed.
+    last = max(int(n) for n in os.listdir(f"{ckpt}/commits") if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(f"{ckpt}/commits/{name}"):
+            os.remove(f"{ckpt}/commits/{name}")
+    third.coalesce(1).write.parquet(f"{src}/part-003")
+    _drain(R.maintain_row_counts(_stream(spark, src), state, ckpt, trigger=DRAIN))
+    got = {r["range_id"]: (r["net_mutations"], r["live_rows"]) for r in R.latest_counts(spark, state).collect()}
+    expected = {r["range_id"]: (r["net_mutations"], r["live_rows"])
+                for r in C.range_counts(C.apply_mutations(log), log).collect()}
+    assert got == expected

@@ -9,7 +9,6 @@ topic the same jobs run with a processing-time trigger.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fieldstone.operators import cells as C
 from fieldstone.plans.telemetry import DEFAULT_NOW
@@ -57,8 +56,3 @@ def maintained_row_counts(spark: SparkSession, base: str, snapshot: DataFrame |
     _drain(R.maintain_row_counts(stream, f"{root}/state", f"{root}/_checkpoint", C.DEFAULT_SPLITS, snapshot,
                                  trigger=DRAIN))
     return R.latest_counts(spark, f"{root}/state").select("range_id", "net_mutations", "live_rows")
-
-
-def archived_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Lines of a text archive with their hour folder."""
-    return A.read_archive_text(spark, root).select("bucket", F.col("value").alias("line"))

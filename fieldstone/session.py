@@ -8,7 +8,6 @@ folder created here.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -64,12 +63,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared folder, one per call."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can read a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)

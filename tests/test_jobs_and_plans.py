@@ -70,3 +70,24 @@ def test_bulk_load_folders_per_range(spark, sf001, scratch):
     rows = sorted(ranges.collect(), key=lambda r: r["range_id"])
     for a, b in zip(rows, rows[1:]):
         assert bytes(a["hi"]) < bytes(b["lo"])
+
+
+def test_cell_table_create_and_drop(spark):
+    from fieldstone.operators import cells as C
+    C.ensure_table(spark, "cells_tmp", ["C1", "C2"])
+    C.ensure_table(spark, "cells_tmp", ["C1", "C2"])
+    assert spark.catalog.tableExists("cells_tmp")
+    props = {r["key"]: r["value"] for r in spark.sql("SHOW TBLPROPERTIES cells_tmp").collect()}
+    assert props["families"] == "C1,C2"
+    C.drop_table(spark, "cells_tmp")
+    C.drop_table(spark, "cells_tmp")
+    assert not spark.catalog.tableExists("cells_tmp")
+
+
+def test_text_key_and_ordered_preview(spark, sf001):
+    from fieldstone.operators import lines as LN
+    keys = linkchecks.link_check_composite_key(spark, sf001).select(L.text_key().alias("k"), *L.KEY_FIELDS).limit(5)
+    for r in keys.collect():
+        assert r["k"] == "".join(str(r[f]) for f in L.KEY_FIELDS)
+    first = LN.preview(spark.read.parquet(f"{sf001}/text_lines.parquet"), 3, ["arrived_at"]).collect()
+    assert len(first) == 3 and [r["arrived_at"] for r in first] == sorted(r["arrived_at"] for r in first)

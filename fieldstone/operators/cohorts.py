@@ -69,25 +69,42 @@ class CustomRule:
 
 # ---------------------------------------------------------------- candidates
 
-def age_candidates(visits: DataFrame, rules: DataFrame, small_rules: bool | None = None) -> DataFrame:
-    """Distinct stay rows paired with every cohort whose age bounds hold them.
+KEY_COLUMNS = ["visit_number", "disease_id", "discharge_date", "patient_age"]
+
+
+def age_candidate_keys(visits: DataFrame, rules: DataFrame, small_rules: bool | None = None) -> DataFrame:
+    """Distinct stay rows paired with every cohort whose age bounds hold them, as four key columns.
 
     Both bounds are inclusive and a NULL age or bound matches nothing. The
-    stays are de-duplicated before the join (a 3-column shuffle); the rule
-    rows are distinct by themselves, so the joined rows need no second
+    stays are de-duplicated before the join (a 3-column shuffle) and the
+    cohorts are distinct by id, so the joined rows need no second
     de-duplication. Small rule tables are broadcast into a nested-loop range
     join; larger ones are joined on the whole-year age bin instead.
     """
     stays = visits.select(*VISIT_COLUMNS).distinct()
-    cohorts = rules.select(*RULE_COLUMNS).distinct()
+    bounds = rules.select("disease_id", "age_start", "age_end").distinct()
     in_bounds = (F.col("patient_age") >= F.col("age_start")) & (F.col("patient_age") <= F.col("age_end"))
     if small_rules is None:
-        small_rules = fits_broadcast(cohorts)
+        small_rules = fits_broadcast(bounds)
     if small_rules:
-        joined = stays.join(F.broadcast(cohorts), in_bounds)
+        joined = stays.join(F.broadcast(bounds), in_bounds)
     else:
-        joined = _binned_age_join(stays, cohorts, in_bounds)
-    return joined.select(*CANDIDATE_COLUMNS)
+        joined = _binned_age_join(stays, bounds, in_bounds)
+    return joined.select(*KEY_COLUMNS)
+
+
+def with_cohort_columns(keys: DataFrame, rules: DataFrame, small_rules: bool = True) -> DataFrame:
+    """Candidate keys with every cohort column attached (a join on the cohort id)."""
+    cohorts = rules.select(*RULE_COLUMNS).distinct()
+    cohorts = F.broadcast(cohorts) if small_rules else cohorts
+    return keys.join(cohorts, "disease_id").select(*CANDIDATE_COLUMNS)
+
+
+def age_candidates(visits: DataFrame, rules: DataFrame, small_rules: bool | None = None) -> DataFrame:
+    """Distinct stay rows paired with every cohort whose age bounds hold them (all 18 columns)."""
+    if small_rules is None:
+        small_rules = fits_broadcast(rules)
+    return with_cohort_columns(age_candidate_keys(visits, rules, small_rules), rules, small_rules)
 
 
 def _binned_age_join(stays: DataFrame, cohorts: DataFrame, in_bounds: Column) -> DataFrame:
@@ -112,10 +129,13 @@ def _binned_age_join(stays: DataFrame, cohorts: DataFrame, in_bounds: Column) ->
     return keyed.join(bins, "_bin").where(in_bounds).drop("_bin")
 
 
-def candidate_pairs(candidates: DataFrame) -> DataFrame:
-    """Distinct ``(visit_number, disease_id)`` pairs with the cohort's settings."""
-    return candidates.select(*PAIR, "diag_selector", "proc_selector",
-                             "is_need_icd10_rules", "is_need_cm3_rules").distinct()
+def candidate_pairs(keys: DataFrame, rules: DataFrame, small_rules: bool = True) -> DataFrame:
+    """Distinct ``(visit_number, disease_id)`` pairs with the cohort's code-rule settings."""
+    settings = rules.select("disease_id", "diag_selector", "proc_selector", "is_need_icd10_rules",
+                            "is_need_cm3_rules").distinct()
+    settings = F.broadcast(settings) if small_rules else settings
+    return keys.select(*PAIR).distinct().join(settings, "disease_id").select(
+        *PAIR, "diag_selector", "proc_selector", "is_need_icd10_rules", "is_need_cm3_rules")
 
 
 # -------------------------------------------------------------- custom rules
@@ -376,16 +396,18 @@ class CohortPlan:
         self.tables = tables
         # One size check of the configuration tables; every branch reuses it.
         self.small_rules = all_fit_broadcast(tables.rules, tables.code_rules)
-        candidates = age_candidates(tables.visits, tables.rules, self.small_rules)
+        keys = age_candidate_keys(tables.visits, tables.rules, self.small_rules)
         if materialize:
-            # Every rejection step and report reads the candidates; write them
-            # once to the shared checkpoint folder instead of recomputing the
-            # range join per branch. This also cuts the lineage, so a lost
-            # executor re-reads the checkpoint rather than redoing the join.
-            checkpoint_root(candidates.sparkSession)
-            candidates = candidates.checkpoint(eager=True)
-        self.candidates = candidates
-        self.pairs = candidate_pairs(self.candidates)
+            # Every rejection step and report reads the candidates; write their
+            # four key columns once to the shared checkpoint folder instead of
+            # recomputing the range join per branch (the branches prune it
+            # differently, so Spark cannot reuse one shuffle). This also cuts
+            # the lineage: a lost executor re-reads the checkpoint.
+            checkpoint_root(keys.sparkSession)
+            keys = keys.checkpoint(eager=True)
+        self.keys = keys
+        self.candidates = with_cohort_columns(keys, tables.rules, self.small_rules)
+        self.pairs = candidate_pairs(keys, tables.rules, self.small_rules)
         self.custom_rules = collect_custom_rules(tables.rules, tables.custom_rules)
         if validate:
             validate_custom_rules(tables.sources(), self.custom_rules)
@@ -400,7 +422,7 @@ class CohortPlan:
         return self._matches
 
     def code_matches(self) -> DataFrame:
-        return candidate_code_matches(self.candidates, self.matches)
+        return candidate_code_matches(self.keys, self.matches)
 
     def rejections(self) -> dict[str, DataFrame]:
         if self._rejections is None:
@@ -409,7 +431,7 @@ class CohortPlan:
 
     @functools.cached_property
     def custom(self) -> DataFrame:
-        return custom_rule_rejections(self.candidates, self.tables.sources(), self.custom_rules)
+        return custom_rule_rejections(self.keys, self.tables.sources(), self.custom_rules)
 
     def custom_rejections(self) -> DataFrame:
         return self.custom
@@ -441,7 +463,7 @@ class CohortPlan:
     def classification(self) -> DataFrame:
         """Candidates minus every rejected pair, projected to three columns."""
         rejected = self.tagged_rejections().select(*PAIR)
-        return (subtract_by_key(self.candidates, rejected, PAIR)
+        return (subtract_by_key(self.keys, rejected, PAIR)
                 .select("visit_number", "disease_id", "discharge_date"))
 
     def audit(self) -> DataFrame:
@@ -450,7 +472,7 @@ class CohortPlan:
                     .groupBy(*PAIR)
                     .agg(F.min("stage_index").alias("first"), F.count_distinct("stage_index").alias("n")))
         names = F.array(*[F.lit(s) for s in REJECTION_STAGES])
-        return (self.candidates.select(*PAIR).distinct()
+        return (self.keys.select(*PAIR).distinct()
                 .join(per_pair, PAIR, "left")
                 .select(*PAIR,
                         F.when(F.col("first").isNotNull(), names[F.col("first")]).alias("rejected_by"),
@@ -461,7 +483,7 @@ class CohortPlan:
         per_pair = (self.tagged_rejections()
                     .groupBy(*PAIR)
                     .agg(F.max(F.col("stage_index") == 0).alias("by_custom")))
-        counted = (self.candidates.select(*PAIR).join(per_pair, PAIR, "left")
+        counted = (self.keys.select(*PAIR).join(per_pair, PAIR, "left")
                    .agg(F.count(F.lit(1)).alias("candidates"),
                         F.count_if(F.coalesce(~F.col("by_custom"), F.lit(True))).alias("after_custom_rules"),
                         F.count_if(F.col("by_custom").isNull()).alias("after_code_rules")))

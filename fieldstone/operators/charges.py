@@ -65,14 +65,18 @@ def _as_text(df: DataFrame, name: str) -> Column:
     return col.cast("string")
 
 
+def _cell_texts(keyed: DataFrame, value_columns: list[str]) -> DataFrame:
+    texts = keyed.select("row_key", *[_as_text(keyed, c).alias(c) for c in value_columns])
+    return texts.unpivot("row_key", value_columns, "qualifier", "value").where(F.col("value").isNotNull())
+
+
 def to_cells(keyed: DataFrame, value_columns: list[str], ts: int, family: str = CELL_FAMILY) -> DataFrame:
     """One string cell per non-NULL column of each keyed row.
 
     Cells are unique per (row_key, qualifier): exact repeats collapse, and if
     two different rows share a key the greatest text wins (deterministic).
     """
-    texts = keyed.select("row_key", *[_as_text(keyed, c).alias(c) for c in value_columns])
-    cells = texts.unpivot("row_key", value_columns, "qualifier", "value").where(F.col("value").isNotNull())
+    cells = _cell_texts(keyed, value_columns)
     return (cells.groupBy("row_key", "qualifier").agg(F.max("value").alias("value"))
             .select("row_key", F.lit(family).alias("family"), "qualifier", F.lit(ts).cast("bigint").alias("ts"),
                     "value"))
@@ -159,13 +163,22 @@ def key_range_splits(keys: DataFrame, n: int, key: str = "row_key") -> DataFrame
             .select("range_id", "start_key", "end_key", F.coalesce("keys", F.lit(0)).alias("keys")))
 
 
-def bulk_load_cells(cells: DataFrame, splits: list[bytes]) -> DataFrame:
-    """Cells with ``range_id``, range-partitioned by key and sorted within each partition."""
-    ordered = ["row_key", "family", "qualifier"]
-    ranged = cells.withColumn("range_id", range_id_of(F.col("row_key"), splits))
-    parts = max(len(splits) + 1, cells.sparkSession.sparkContext.defaultParallelism)
-    return (ranged.repartitionByRange(parts, *ordered).sortWithinPartitions(*ordered)
-            .select("range_id", *ordered, "ts", "value"))
+def bulk_load_rows(keyed: DataFrame, value_columns: list[str], ts: int, splits: list[bytes],
+                   family: str = CELL_FAMILY, partitions: int | None = None) -> DataFrame:
+    """Keyed rows as loadable cells: range-partitioned, de-duplicated and sorted with one shuffle.
+
+    The cells are range-partitioned on (row_key, qualifier); grouping on the
+    same keys then needs no second exchange, and its sort is the order the
+    files are written in (the family is one constant, so it does not change
+    the order). Each cell carries the ``range_id`` of the given split keys.
+    """
+    parts = partitions or max(len(splits) + 1, keyed.sparkSession.sparkContext.defaultParallelism)
+    cells = (_cell_texts(keyed, value_columns)
+             .repartitionByRange(parts, "row_key", "qualifier")
+             .groupBy("row_key", "qualifier").agg(F.max("value").alias("value"))
+             .sortWithinPartitions("row_key", "qualifier"))
+    return cells.select(range_id_of(F.col("row_key"), splits).alias("range_id"), "row_key",
+                        F.lit(family).alias("family"), "qualifier", F.lit(ts).cast("bigint").alias("ts"), "value")
 
 
 def write_bulk_load(loaded: DataFrame, path: str) -> None:

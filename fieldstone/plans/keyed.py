@@ -101,10 +101,11 @@ def charge_key_range_splits(spark: SparkSession, base: str, n: int = RANGE_COUNT
 def charge_bulk_load(spark: SparkSession, base: str, ts: int = DEFAULT_LOAD_TS, n: int = RANGE_COUNT,
                      splits: list[bytes] | None = None) -> DataFrame:
     """Salted charge cells with their range, range-partitioned and sorted for loading."""
-    cells = G.charge_cells(_charges(spark, base), ts)
+    good, _ = G.split_valid(G.with_salted_key(_charges(spark, base)))
     if splits is None:
-        splits = G.choose_split_keys(cells.select("row_key").distinct(), n)
-    return G.bulk_load_cells(cells, splits)
+        splits = G.choose_split_keys(good.select("row_key").distinct(), n)
+    columns = [c for c in G.CHARGE_COLUMNS if c in good.columns]
+    return G.bulk_load_rows(good, columns, ts, splits)
 
 
 def run_charge_bulk_load(spark: SparkSession, base: str, path: str, quarantine_path: str | None = None,
@@ -115,9 +116,8 @@ def run_charge_bulk_load(spark: SparkSession, base: str, path: str, quarantine_p
     if quarantine_path:
         bad.write.mode("overwrite").parquet(quarantine_path)
     columns = [c for c in G.CHARGE_COLUMNS if c in good.columns]
-    cells = G.to_cells(good, columns, ts)
-    splits = G.choose_split_keys(cells.select("row_key").distinct(), n)
-    G.write_bulk_load(G.bulk_load_cells(cells, splits), path)
+    splits = G.choose_split_keys(good.select("row_key").distinct(), n)
+    G.write_bulk_load(G.bulk_load_rows(good, columns, ts, splits), path)
     return spark.read.parquet(path)
 
 

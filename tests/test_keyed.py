@@ -175,3 +175,11 @@ def test_split_keys_for_long_keys_use_sampled_ranges(spark, sf001):
     assert 1 <= len(splits) <= 3 and splits == sorted(splits)
     counts = G.key_range_splits(keys, 4).orderBy("range_id").collect()
     assert sum(r["keys"] for r in counts) == keys.count()
+
+
+def test_bulk_load_equals_cells_with_one_shuffle(spark, sf001):
+    loaded = keyed.charge_bulk_load(spark, sf001)
+    cells = keyed.charge_cells(spark, sf001)
+    assert sorted(map(tuple, loaded.drop("range_id").collect())) == sorted(map(tuple, cells.collect()))
+    plan = loaded._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange rangepartitioning") == 1 and "hashpartitioning" not in plan

@@ -17,7 +17,6 @@ from pyspark.sql.window import Window
 
 from fieldstone.functions.text import with_parsed
 from fieldstone.functions.times import format_in_zone
-from fieldstone.operators.joins import maybe_broadcast
 
 GPS_TOPIC = "veh.gps"
 ALARM_TOPIC = "veh.alarm"
@@ -222,9 +221,9 @@ def with_lateness(events: DataFrame, event_time: str = "event_time", broker_time
     The running maximum over arrival order is computed in two levels so no
     window spans the whole stream: arrivals are cut into balanced buckets
     (:func:`arrival_buckets`), each bucket's maximum is carried forward over
-    the list of buckets (one row per bucket, broadcast only under the size
-    bound), and a window inside each bucket adds the arrivals earlier in
-    that bucket. NULL when nothing arrived earlier.
+    the list of buckets (one row per bucket), and a window inside each bucket
+    adds the arrivals earlier in that bucket. NULL when nothing arrived
+    earlier.
     """
     tagged = arrival_buckets(events, broker_time, buckets)
     per_bucket = tagged.groupBy("_bucket").agg(F.max(event_time).alias("_bmax"))
@@ -233,7 +232,10 @@ def with_lateness(events: DataFrame, event_time: str = "event_time", broker_time
         F.max("_bmax").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
     within = Window.partitionBy("_bucket").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
     earlier = F.greatest(F.col("_before"), F.max(event_time).over(within))
-    return (tagged.join(maybe_broadcast(carried), "_bucket")
+    # ``carried`` has one row per arrival bucket, at most ``buckets`` rows by
+    # construction, so it is broadcast without counting it (a count would
+    # cost another pass over the messages).
+    return (tagged.join(F.broadcast(carried), "_bucket")
             .withColumn("behind", earlier - F.col(event_time))
             .drop("_bucket", "_before", "_t"))
 

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from fieldstone.operators.joins import maybe_broadcast
 from fieldstone.session import checkpoint_root
 
 
@@ -40,7 +39,10 @@ def positions_within(df: DataFrame, group: list[str], order: list[str], name: st
     before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = segments.select(*group, "_part", "_first",
                               F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    left, right = tagged.alias("_t"), maybe_broadcast(offsets).alias("_o")
+    # The offsets table has one row per (group, partition) segment. Its size is
+    # only known at run time, so the join is left to adaptive execution, which
+    # broadcasts it when the measured size is small (no extra counting pass).
+    left, right = tagged.alias("_t"), offsets.alias("_o")
     on = [F.col(f"_t.{c}").eqNullSafe(F.col(f"_o.{c}")) for c in group + ["_part"]]
     position = F.col("_o._offset") + F.col("_t._id") - F.col("_o._first") + F.lit(start)
     return left.join(right, on).select("_t.*", position.alias(name)).drop("_id", "_part")

@@ -322,7 +322,7 @@ def code_rule_matches(diagnoses: DataFrame, procedures: DataFrame, rules: DataFr
     sp = procedures.withColumn("_seq", F.trim(F.coalesce("sequence_no", F.lit(""))))
     sp_rules = rules_of("cm3").drop("_cat")
     sp_hits = (sp.join(sp_rules, ["_seq"])
-               .where(_matched(_pick(F.col("proc_selector"), {0: "procedure_icd9"}, "procedure_code"),
+               .where(_matched(_pick(F.col("proc_selector"), PROCEDURE_CODE_COLUMNS, "procedure_code"),
                                F.col("procedure_name")))
                .select("visit_number", "disease_id", "rule_set", "exclude_0_include_1"))
     hits = dx_hits.unionByName(sp_hits)
@@ -394,6 +394,11 @@ class CohortPlan:
 
     def __init__(self, tables: CohortTables, validate: bool = True, materialize: bool = True):
         self.tables = tables
+        # Rules are checked before any data is touched, so a bad stored
+        # predicate fails the job at once, naming its cohort.
+        self.custom_rules = collect_custom_rules(tables.rules, tables.custom_rules)
+        if validate:
+            validate_custom_rules(tables.sources(), self.custom_rules)
         # One size check of the configuration tables; every branch reuses it.
         self.small_rules = all_fit_broadcast(tables.rules, tables.code_rules)
         keys = age_candidate_keys(tables.visits, tables.rules, self.small_rules)
@@ -408,9 +413,6 @@ class CohortPlan:
         self.keys = keys
         self.candidates = with_cohort_columns(keys, tables.rules, self.small_rules)
         self.pairs = candidate_pairs(keys, tables.rules, self.small_rules)
-        self.custom_rules = collect_custom_rules(tables.rules, tables.custom_rules)
-        if validate:
-            validate_custom_rules(tables.sources(), self.custom_rules)
         self._matches = None
         self._rejections = None
 

@@ -212,13 +212,13 @@ def validate_custom_rules(sources: dict[int, DataFrame], custom: list[CustomRule
             _check_rule(source, rule)
 
 
-def _null_row_verdicts(sources: dict[int, DataFrame], custom: list[CustomRule]) -> dict[tuple[int, str], bool]:
+def _null_row_outcomes(sources: dict[int, DataFrame], custom: list[CustomRule]) -> dict[tuple[int, str], bool]:
     """Whether each predicate fails on its source's all-NULL row, for every source in one job."""
     parts = []
     for rule_type in sorted({r.rule_type for r in custom}):
         expressions = sorted({r.expression for r in custom if r.rule_type == rule_type})
-        verdicts = F.array(*[F.struct(F.lit(e).alias("e"), _fails(e).alias("v")) for e in expressions])
-        parts.append(_null_row(sources[rule_type]).select(F.lit(rule_type).alias("t"), F.inline(verdicts)))
+        outcomes = F.array(*[F.struct(F.lit(e).alias("e"), _fails(e).alias("v")) for e in expressions])
+        parts.append(_null_row(sources[rule_type]).select(F.lit(rule_type).alias("t"), F.inline(outcomes)))
     if not parts:
         return {}
     return {(r["t"], r["e"]): bool(r["v"]) for r in reduce(DataFrame.unionByName, parts).collect()}
@@ -238,10 +238,10 @@ def custom_rule_rejections(candidates: DataFrame, sources: dict[int, DataFrame],
     reduced to one row of flags per stay (partial aggregation runs map-side).
     The candidate pairs then join those flags by stay: one row per pair, no
     candidates-times-children fan-out. A stay without source rows is tested
-    on an all-NULL row, whose verdict per predicate is computed once.
+    on an all-NULL row, whose outcome per predicate is computed once.
     """
     parts = []
-    on_null = _null_row_verdicts(sources, custom)
+    on_null = _null_row_outcomes(sources, custom)
     for rule_type in sorted({r.rule_type for r in custom}):
         of_type = [r for r in custom if r.rule_type == rule_type]
         source = sources[rule_type]
@@ -347,13 +347,13 @@ def _kind(rule_set: str, include: int) -> Column:
     return (F.col("rule_set") == rule_set) & (F.col("exclude_0_include_1") == include)
 
 
-def code_rule_verdicts(pairs: DataFrame, matches: DataFrame, code_rules: DataFrame,
+def code_rule_outcomes(pairs: DataFrame, matches: DataFrame, code_rules: DataFrame,
                        small_rules: bool = True) -> DataFrame:
     """One row per candidate pair with a boolean column per code-rule stage.
 
     The matches are reduced to four flags per pair in one aggregation (partial
     aggregation runs map-side), the cohorts' rule kinds come from the small
-    rule table, and one join to the candidate pairs gives every verdict:
+    rule table, and one join to the candidate pairs gives every outcome:
 
     * missing_required_*: gate on, the cohort has include rules of the set,
       and no include rule matched;
@@ -365,13 +365,13 @@ def code_rule_verdicts(pairs: DataFrame, matches: DataFrame, code_rules: DataFra
                                                    for i, (_, rs, inc, _, _) in enumerate(CODE_STAGES)])
     kinds = F.broadcast(kinds) if small_rules else kinds
     joined = pairs.join(found, PAIR, "left").join(kinds, "disease_id", "left")
-    verdicts = []
+    outcomes = []
     for i, (name, _, _, gate, rejects_on_match) in enumerate(CODE_STAGES):
         hit = F.coalesce(F.col(f"_hit_{i}"), F.lit(False))
         has = F.coalesce(F.col(f"_has_{i}"), F.lit(False))
         gated = F.coalesce(F.col(gate) == 1, F.lit(False))
-        verdicts.append((gated & (hit if rejects_on_match else (has & ~hit))).alias(name))
-    return joined.select(*PAIR, *verdicts)
+        outcomes.append((gated & (hit if rejects_on_match else (has & ~hit))).alias(name))
+    return joined.select(*PAIR, *outcomes)
 
 
 # ------------------------------------------------------------------- the job
@@ -439,27 +439,27 @@ class CohortPlan:
         return self.custom
 
     @functools.cached_property
-    def verdicts(self) -> DataFrame:
+    def outcomes(self) -> DataFrame:
         t = self.tables
         hits = code_rule_matches(t.diagnoses, t.procedures, t.rules, t.code_rules, self.small_rules,
                                  distinct=False)
-        return code_rule_verdicts(self.pairs, hits, t.code_rules, self.small_rules)
+        return code_rule_outcomes(self.pairs, hits, t.code_rules, self.small_rules)
 
-    def code_verdicts(self) -> DataFrame:
-        return self.verdicts
+    def code_outcomes(self) -> DataFrame:
+        return self.outcomes
 
     def _build_rejections(self) -> dict[str, DataFrame]:
-        verdicts = self.code_verdicts()
+        outcomes = self.code_outcomes()
         out = {"custom_rule": self.custom_rejections()}
         for name, *_ in CODE_STAGES:
-            out[name] = verdicts.where(F.col(name)).select(*PAIR)
+            out[name] = outcomes.where(F.col(name)).select(*PAIR)
         return out
 
     def tagged_rejections(self) -> DataFrame:
         """All rejections as ``(visit_number, disease_id, stage_index)``."""
-        verdicts = self.code_verdicts()
+        outcomes = self.code_outcomes()
         stages = F.array(*[F.when(F.col(name), F.lit(REJECTION_STAGES.index(name))) for name, *_ in CODE_STAGES])
-        code = verdicts.select(*PAIR, F.explode(F.filter(stages, lambda x: x.isNotNull())).alias("stage_index"))
+        code = outcomes.select(*PAIR, F.explode(F.filter(stages, lambda x: x.isNotNull())).alias("stage_index"))
         return self.custom_rejections().withColumn("stage_index", F.lit(0)).unionByName(code)
 
     def classification(self) -> DataFrame:

@@ -1,4 +1,5 @@
 -- First on-time alarm and alarm count per vehicle and 20 s window sliding by 5 s.
+-- Times are UTC wall-clock values without a zone.
 WITH m AS (
   SELECT "partition", "offset", "timestamp", decode(value) AS v
   FROM vehicle_messages
@@ -25,7 +26,7 @@ WITH m AS (
   SELECT o.*, (o.event_time // 5) * 5 - 5 * j AS start_s
   FROM on_time o, (SELECT unnest([0, 1, 2, 3]) AS j) s
 )
-SELECT process_key, to_timestamp(start_s) AS window_start, to_timestamp(start_s + 20) AS window_end,
+SELECT process_key, (to_timestamp(start_s) AT TIME ZONE 'UTC') AS window_start, (to_timestamp(start_s + 20) AT TIME ZONE 'UTC') AS window_end,
        arg_min("partition", (event_time, "partition", "offset")) AS first_partition,
        arg_min("offset", (event_time, "partition", "offset")) AS first_offset, count(*) AS alarms
 FROM windowed

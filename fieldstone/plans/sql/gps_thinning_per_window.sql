@@ -1,4 +1,5 @@
 -- First GPS point per vehicle and 20 s tumbling event-time window, with the point count.
+-- Times are UTC wall-clock values without a zone.
 WITH m AS (
   SELECT "partition", "offset", decode(value) AS v
   FROM vehicle_messages
@@ -16,7 +17,7 @@ WITH m AS (
          v->>'address' AS address
   FROM m
 )
-SELECT process_key, to_timestamp((event_time // 20) * 20) AS window_start,
+SELECT process_key, (to_timestamp((event_time // 20) * 20) AT TIME ZONE 'UTC') AS window_start,
        arg_min("partition", (event_time, "partition", "offset")) AS "partition",
        arg_min("offset", (event_time, "partition", "offset")) AS "offset",
        arg_min(lat, (event_time, "partition", "offset")) AS lat,

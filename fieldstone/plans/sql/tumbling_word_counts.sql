@@ -1,5 +1,6 @@
 -- Words split at single spaces (trailing empty words dropped) per 5 s tumbling window of arrival time.
-SELECT to_timestamp(start_s) AS window_start, word, count(*) AS occurrences
+-- Times are UTC wall-clock values without a zone.
+SELECT (to_timestamp(start_s) AT TIME ZONE 'UTC') AS window_start, word, count(*) AS occurrences
 FROM (SELECT floor(epoch(arrived_at) / 5) * 5 AS start_s,
              unnest(CASE WHEN value = '' THEN ['']
                          WHEN regexp_replace(value, '(?: )+$', '') = '' THEN []::VARCHAR[]

@@ -21,7 +21,9 @@ def _norm(value):
     if isinstance(value, dict):
         return ("d", tuple(sorted((k, _norm(v)) for k, v in value.items())))
     if isinstance(value, datetime.datetime):
-        return ("t", value.replace(tzinfo=None).isoformat())
+        if value.tzinfo is not None:
+            value = value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return ("t", value.isoformat())
     if isinstance(value, bool):
         return ("i", int(value))
     if isinstance(value, int):
@@ -41,10 +43,10 @@ def duck_rows(con, sql: str) -> list:
     return normalise(con.sql(sql).fetchall())
 
 
-def duck_connection(folder: str, tables: list[str]):
+def duck_connection(folder: str, tables: list[str], zone: str = "UTC"):
     import duckdb
     con = duckdb.connect()
-    con.sql("SET TimeZone = 'UTC'")
+    con.sql(f"SET TimeZone = '{zone}'")
     for name in tables:
         con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con

@@ -23,7 +23,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import BooleanType, StructType
 
 from fieldstone.operators.joins import (all_fit_broadcast, any_of, fits_broadcast, maybe_broadcast,
                                        subtract_by_key)
@@ -116,7 +116,9 @@ def _binned_age_join(stays: DataFrame, cohorts: DataFrame, in_bounds: Column) ->
     span = stays.agg(F.min(F.floor("patient_age")).alias("lo"),
                      F.max(F.floor("patient_age")).alias("hi")).first()
     if span is None or span["lo"] is None:
-        return stays.join(cohorts, F.lit(False))
+        # No stay has an age, so no stay matches any bounds.
+        schema = StructType(stays.schema.fields + cohorts.schema.fields)
+        return stays.sparkSession.createDataFrame([], schema)
     lo, hi = int(span["lo"]), int(span["hi"])
     bins = (cohorts
             .where(F.col("age_start").isNotNull() & F.col("age_end").isNotNull())

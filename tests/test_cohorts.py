@@ -6,6 +6,7 @@ and runs it in DuckDB, independently of the Spark plan.
 """
 
 import pytest
+from pyspark.sql import functions as F
 
 from fieldstone.operators.cohorts import CohortPlan, CohortTables, InvalidRuleError
 from fieldstone.plans import cohort
@@ -181,3 +182,11 @@ def test_binned_age_join_equals_broadcast_join(spark, sf001):
     broadcast = spark_rows(age_candidates(tables.visits, tables.rules, small_rules=True))
     binned = spark_rows(age_candidates(tables.visits, tables.rules, small_rules=False))
     assert binned == broadcast
+
+
+def test_binned_join_without_ages(spark):
+    from fieldstone.operators.cohorts import age_candidate_keys
+    tables = worked_example(spark)
+    no_ages = tables.visits.withColumn("patient_age", F.lit(None).cast("float"))
+    assert age_candidate_keys(no_ages, tables.rules, small_rules=False).count() == 0
+    assert age_candidate_keys(tables.visits, tables.rules, small_rules=False).count() == 10

@@ -199,3 +199,37 @@ def test_row_counts_survive_replay_and_restart(spark, sf001, scratch):
     expected = {r["range_id"]: (r["net_mutations"], r["live_rows"])
                 for r in C.range_counts(C.apply_mutations(log), log).collect()}
     assert got == expected
+
+
+def test_repeated_pairs_state_survives_restart(spark, scratch):
+    import datetime
+    import json
+
+    from fieldstone.streaming.pairs import repeated_alarm_pairs
+
+    base = 1772323200
+    t0 = datetime.datetime(2026, 3, 1)
+    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    src, ckpt = f"{scratch}/alarms", f"{scratch}/ckpt"
+
+    def write(i, rows):
+        data = [(None, bytearray(json.dumps({"ProcessKey": k, "Alarm": {"AlertTypeID": 2, "TimeStamp": base + s}})
+                                 .encode()), "veh.alarm", 0, o, t0 + datetime.timedelta(seconds=o))
+                for k, s, o in rows]
+        spark.createDataFrame(data, schema).coalesce(1).write.parquet(f"{src}/part-{i:03d}")
+
+    out = f"{scratch}/pairs"
+
+    def run():
+        query = (repeated_alarm_pairs(_stream(spark, src)).writeStream.outputMode("append").format("parquet")
+                 .option("path", out).option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+        _drain(query)
+        return sorted((r["first_time"] - base, r["second_time"] - base) for r in spark.read.parquet(out).collect())
+
+    # Invented alarms: the first run sees 0 and 10 s; after a restart, 25 s and a far-later alarm arrive.
+    write(0, [("k", 0, 0)])
+    write(1, [("k", 10, 1)])
+    run()
+    write(2, [("k", 25, 2)])
+    write(3, [("z", 100000, 3)])
+    assert run() == [(0, 10), (10, 25)]

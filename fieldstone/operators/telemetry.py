@@ -68,6 +68,22 @@ def quarantine(messages: DataFrame) -> DataFrame:
             .select("topic", *POSITION, "reason", F.make_valid_utf8(_text(F.col("value"))).alias("raw")))
 
 
+class UnusableMessagesError(ValueError):
+    """Messages that cannot be decoded, when the caller asked to fail instead of quarantining."""
+
+
+def check_usable(messages: DataFrame, topic: str, on_error: str = "quarantine") -> None:
+    """With ``on_error='fail'``, raise if any message of ``topic`` is unusable."""
+    if on_error == "quarantine":
+        return
+    if on_error != "fail":
+        raise ValueError("on_error must be 'quarantine' or 'fail'")
+    bad = quarantine(messages.where(F.col("topic") == topic)).limit(3).collect()
+    if bad:
+        raise UnusableMessagesError(
+            f"unusable {topic} messages, e.g. {[(r['partition'], r['offset'], r['reason']) for r in bad]}")
+
+
 def _decoded(messages: DataFrame, topic: str, schema: str) -> DataFrame:
     usable = usability(messages.where(F.col("topic") == topic)).where(F.col("reason").isNull())
     return with_parsed(usable, "m", F.from_json(_text(F.col("value")), schema))
@@ -82,8 +98,9 @@ def gps_points(messages: DataFrame) -> DataFrame:
     return _decoded(messages, GPS_TOPIC, GPS_SCHEMA)
 
 
-def parse_gps(messages: DataFrame) -> DataFrame:
+def parse_gps(messages: DataFrame, on_error: str = "quarantine") -> DataFrame:
     """Typed GPS rows: missing numbers read 0, booleans false, strings stay NULL."""
+    check_usable(messages, GPS_TOPIC, on_error)
     m = F.col("m")
     return gps_points(messages).select(
         *POSITION,
@@ -131,8 +148,9 @@ def alarm_events(messages: DataFrame) -> DataFrame:
     return _decoded(messages, ALARM_TOPIC, ALARM_SCHEMA)
 
 
-def parse_alarms(messages: DataFrame) -> DataFrame:
+def parse_alarms(messages: DataFrame, on_error: str = "quarantine") -> DataFrame:
     """Typed alarm rows; missing values read 0, '' or false even under a missing parent."""
+    check_usable(messages, ALARM_TOPIC, on_error)
     m = F.col("m")
     a, p = m.Alarm, m.Alarm.Position
     return alarm_events(messages).select(

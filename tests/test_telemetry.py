@@ -149,3 +149,12 @@ def test_local_hour_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert hours == {0: "2019022211", 1: "1970010108"}
+
+
+def test_fail_instead_of_quarantine(spark):
+    rows = [("veh.gps", '{"processKey": "x",', 0, 0), ("veh.alarm", _alarm("k", 2, 100), 1, 0)]
+    msgs = _msgs(spark, rows)
+    with pytest.raises(T.UnusableMessagesError):
+        T.parse_gps(msgs, on_error="fail")
+    assert T.parse_alarms(msgs, on_error="fail").count() == 1
+    assert T.parse_gps(msgs).count() == 0

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldstone.operators import linkchecks as L
+from fieldstone.operators.cells import ensure_table
 from fieldstone.sources.tables import table_path
 
 # Load time stamped on stored cells when a run does not give one (epoch ms).
@@ -61,12 +62,21 @@ def link_check_ingest(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_link_check_ingest(spark: SparkSession, base: str, table_location: str, quarantine_location: str,
-                          ts: int = DEFAULT_LOAD_TS) -> DataFrame:
-    """Write the stored cells (family ``property``) and the quarantined lines with their reason."""
+                          ts: int = DEFAULT_LOAD_TS, table: str | None = None) -> DataFrame:
+    """Write the stored cells (family ``property``) and the quarantined lines with their reason.
+
+    With ``table`` the keyed cell table is created if absent (family
+    ``property``) and its contents are replaced by the same cells.
+    """
     lines = read_lines(spark, base)
     L.stored_cells(L.ingest(lines, _position()), ts).write.mode("overwrite").parquet(table_location)
     L.quarantined_lines(lines).write.mode("overwrite").parquet(quarantine_location)
-    return spark.read.parquet(table_location)
+    written = spark.read.parquet(table_location)
+    if table:
+        ensure_table(spark, table, [L.FAMILY])
+        (written.select("row_key", "family", "qualifier", "ts", F.lit(None).cast("bigint").alias("seq"), "value")
+         .write.insertInto(table, overwrite=True))
+    return written
 
 
 def link_check_field_match(spark: SparkSession, base: str, **equals) -> DataFrame:

@@ -31,7 +31,9 @@ def test_cell_table_created_and_state_written(spark, sf001, scratch):
 
 
 def test_link_check_ingest_job_and_view(spark, sf001, scratch):
-    table = linkchecks.run_link_check_ingest(spark, sf001, f"{scratch}/table", f"{scratch}/bad")
+    table = linkchecks.run_link_check_ingest(spark, sf001, f"{scratch}/table", f"{scratch}/bad",
+                                             table="link_check_cells")
+    assert spark.table("link_check_cells").count() == table.count()
     stored = linkchecks.link_check_ingest(spark, sf001)
     assert table.select("row_key").distinct().count() == stored.count()
     assert table.where("qualifier = 'json'").count() == stored.count()

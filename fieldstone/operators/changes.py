@@ -47,6 +47,7 @@ def flatten_changes(batches: DataFrame) -> DataFrame:
 
 
 def change_counts(entries: DataFrame) -> DataFrame:
+    """Row-change entries and distinct batches per (schema, table, event type); NULLs group together."""
     return (entries.where(F.col("kind") == "row_change")
             .groupBy("schema_name", "table_name", "event_type")
             .agg(F.count(F.lit(1)).alias("changes"), F.count_distinct("batch_id").alias("batches")))

@@ -87,6 +87,7 @@ CHARGE_COLUMNS = ["serial_no", "trans_id", "ops_region", "seller_id", "buyer_id"
 
 
 def charge_cells(charges: DataFrame, ts: int, on_error: str = "quarantine") -> DataFrame:
+    """Cells of every valid charge row (family ``cf``, load time ``ts``)."""
     good, _ = split_valid(with_salted_key(charges), on_error)
     columns = [c for c in charges.columns if c in CHARGE_COLUMNS] or charges.columns
     return to_cells(good, columns, ts)

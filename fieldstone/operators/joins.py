@@ -38,10 +38,12 @@ def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataF
 
 
 def any_of(conditions: list[Column]) -> Column:
+    """OR of the conditions (FALSE for none)."""
     return reduce(lambda a, b: a | b, conditions) if conditions else F.lit(False)
 
 
 def all_of(conditions: list[Column]) -> Column:
+    """AND of the conditions (TRUE for none)."""
     return reduce(lambda a, b: a & b, conditions) if conditions else F.lit(True)
 
 

@@ -57,10 +57,12 @@ def preview_stream(stream: DataFrame, n: int = 10):
 
 
 def words_by_whitespace(col: str = "value"):
+    """Words split at whitespace runs; a leading empty word kept, trailing ones dropped."""
     return split_dropping_trailing(F.col(col), WHITESPACE_RUN)
 
 
 def words_by_space(col: str = "value"):
+    """Words split at every single space; leading and inner empty words kept, trailing ones dropped."""
     return split_dropping_trailing(F.col(col), " ")
 
 

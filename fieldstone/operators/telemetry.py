@@ -140,6 +140,7 @@ def gps_line(now: str) -> Column:
 
 
 def flatten_gps(messages: DataFrame, now: str) -> DataFrame:
+    """The 32-field warehouse line of every usable GPS message, with its position."""
     return gps_points(messages).select(*POSITION, gps_line(now).alias("line"))
 
 
@@ -188,12 +189,14 @@ def alarm_line(now: str, zone: str = LOCAL_ZONE) -> Column:
 
 
 def flatten_alarms(messages: DataFrame, now: str, zone: str = LOCAL_ZONE) -> DataFrame:
+    """The 40-field warehouse line and event hour of every usable alarm message."""
     events = alarm_events(messages)
     ts = _num(F.col("m").Alarm.TimeStamp, "bigint")
     return events.select(*POSITION, local_hour(ts, zone).alias("event_hour"), alarm_line(now, zone).alias("line"))
 
 
 def filter_alarm_types(alarms: DataFrame, ids=DEFAULT_ALARM_TYPES) -> DataFrame:
+    """Parsed alarms of the chosen alert types only."""
     return alarms.where(F.col("alert_type_id").isin(*ids))
 
 
@@ -259,6 +262,7 @@ def with_lateness(events: DataFrame, event_time: str = "event_time", broker_time
 
 
 def on_time(events: DataFrame, lateness: int = LATENESS_SECONDS) -> DataFrame:
+    """Events at most ``lateness`` seconds behind the highest event time of earlier arrivals."""
     with_b = with_lateness(events)
     return with_b.where(F.col("behind").isNull() | (F.col("behind") <= lateness)).drop("behind")
 
@@ -272,6 +276,7 @@ def alarm_rows_with_time(messages: DataFrame) -> DataFrame:
 
 
 def late_alarms(messages: DataFrame, lateness: int = LATENESS_SECONDS) -> DataFrame:
+    """Alarms more than ``lateness`` seconds behind earlier arrivals, with how far behind."""
     return (with_lateness(alarm_rows_with_time(messages))
             .where(F.col("behind") > lateness)
             .select(*POSITION, "process_key", "event_time", F.col("timestamp").alias("broker_time"),
@@ -293,6 +298,7 @@ def first_per_window(events: DataFrame, key: str, size: str, slide: str | None =
 
 def alarm_first_per_sliding_window(messages: DataFrame, size: str = "20 seconds", slide: str = "5 seconds",
                                    lateness: int = LATENESS_SECONDS) -> DataFrame:
+    """First on-time alarm and alarm count per vehicle and sliding event-time window."""
     alarms = on_time(alarm_rows_with_time(messages), lateness)
     firsts = first_per_window(alarms, "process_key", size, slide)
     return firsts.select("process_key", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -301,6 +307,7 @@ def alarm_first_per_sliding_window(messages: DataFrame, size: str = "20 seconds"
 
 
 def gps_thinning(messages: DataFrame, size: str = "20 seconds") -> DataFrame:
+    """First GPS point and point count per vehicle and tumbling event-time window."""
     points = parse_gps(messages)
     firsts = first_per_window(points, "process_key", size, None, ["lat", "lon", "speed"])
     return firsts.select("process_key", F.col("w.start").alias("window_start"),
@@ -341,12 +348,14 @@ def repeated_alarm_pairs(messages: DataFrame, type_id: int = 2, within: int = 20
 # ------------------------------------------------------------------- reports
 
 def alarm_counts_by_hour_type(messages: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Alarms and distinct vehicles per local event hour and alert type."""
     alarms = parse_alarms(messages)
     return (alarms.groupBy(local_hour(F.col("event_time"), zone).alias("event_hour"), "alert_type_id")
             .agg(F.count(F.lit(1)).alias("alarms"), F.count_distinct("process_key").alias("vehicles")))
 
 
 def gps_daily_vehicle_summary(messages: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Points, first and last event time and top speed per vehicle and local day."""
     points = parse_gps(messages)
     day = local_hour(F.col("event_time"), zone, "yyyyMMdd").cast("int")
     return (points.groupBy("process_key", day.alias("day"))

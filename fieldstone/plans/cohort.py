@@ -16,6 +16,7 @@ from fieldstone.sources.tables import read_table
 
 
 def load_cohort_tables(spark: SparkSession, base: str | None) -> CohortTables:
+    """The six hospital tables under ``base`` (or catalog tables when ``base`` is None)."""
     return CohortTables(
         visits=read_table(spark, base, "mr_visits"),
         diagnoses=read_table(spark, base, "mr_diagnoses"),
@@ -27,6 +28,7 @@ def load_cohort_tables(spark: SparkSession, base: str | None) -> CohortTables:
 
 
 def cohort_plan(spark: SparkSession, base: str | None) -> CohortPlan:
+    """The shared relations of one cohort run (rules checked, candidates checkpointed)."""
     return CohortPlan(load_cohort_tables(spark, base))
 
 
@@ -51,18 +53,22 @@ def cohort_code_matches(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cohort_missing_required_diagnosis(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs whose cohort requires a matching diagnosis that the stay lacks."""
     return cohort_plan(spark, base).rejections()["missing_required_diagnosis"]
 
 
 def cohort_excluded_diagnosis(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs with a diagnosis matching an exclude rule of the cohort."""
     return cohort_plan(spark, base).rejections()["excluded_diagnosis"]
 
 
 def cohort_missing_required_procedure(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs whose cohort requires a matching procedure that the stay lacks."""
     return cohort_plan(spark, base).rejections()["missing_required_procedure"]
 
 
 def cohort_excluded_procedure(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs with a procedure matching an exclude rule of the cohort."""
     return cohort_plan(spark, base).rejections()["excluded_procedure"]
 
 

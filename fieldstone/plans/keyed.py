@@ -71,30 +71,37 @@ def _charges(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rows_per_region(spark: SparkSession, base: str) -> DataFrame:
+    """Charge rows per operating region (exact text, NULL as one group)."""
     return K.count_by(_charges(spark, base), "ops_region", "rows")
 
 
 def distinct_sellers_by_region(spark: SparkSession, base: str) -> DataFrame:
+    """Exact distinct sellers per operating region."""
     return K.distinct_count_by(_charges(spark, base), "ops_region", "seller_id", "sellers")
 
 
 def running_distinct_sellers(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct sellers over all regions up to each region in byte order (NULL first)."""
     return K.running_distinct(_charges(spark, base), "ops_region", "seller_id", "sellers_so_far")
 
 
 def approx_distinct_sellers_by_region(spark: SparkSession, base: str) -> DataFrame:
+    """HyperLogLog estimate of distinct sellers per region (about 2% standard error)."""
     return K.approx_distinct_count_by(_charges(spark, base), "ops_region", "seller_id", "sellers_estimate")
 
 
 def salted_charge_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Valid charges with their id, salt and 6-byte salted row key."""
     return G.salted_keys(_charges(spark, base))
 
 
 def charge_cells(spark: SparkSession, base: str, ts: int = DEFAULT_LOAD_TS) -> DataFrame:
+    """Charges as wide-table cells: one text cell per non-NULL column."""
     return G.charge_cells(_charges(spark, base), ts)
 
 
 def charge_key_range_splits(spark: SparkSession, base: str, n: int = RANGE_COUNT) -> DataFrame:
+    """``n`` key ranges of about equal size over the salted charge keys, with exact counts."""
     return G.key_range_splits(G.salted_keys(_charges(spark, base)).select("row_key"), n)
 
 
@@ -122,4 +129,5 @@ def run_charge_bulk_load(spark: SparkSession, base: str, path: str, quarantine_p
 
 
 def sort_cells_within_ranges(spark: SparkSession, base: str, n: int = RANGE_COUNT) -> DataFrame:
+    """Charge cells cut into ``n`` key ranges, each ranked by (row, family, qualifier)."""
     return G.sort_within_ranges(G.charge_cells(_charges(spark, base), DEFAULT_LOAD_TS), n)

@@ -39,12 +39,14 @@ def run_raw_token_count(spark: SparkSession, base: str, path: str) -> DataFrame:
 
 
 def split_lines_by_key(spark: SparkSession, base: str) -> DataFrame:
+    """Non-empty lines with the integer code of their first field (bad lines left out)."""
     good, _ = LN.split_by_key(_lines(spark, base))
     return good
 
 
 def run_split_lines_by_key(spark: SparkSession, base: str, path: str, quarantine_path: str,
                            on_error: str = "quarantine") -> DataFrame:
+    """File lines under their code and into one combined output; bad lines to quarantine."""
     good, bad = LN.split_by_key(_lines(spark, base), on_error=on_error)
     LN.write_split_by_key(good, path)
     bad.write.mode("overwrite").parquet(quarantine_path)
@@ -52,6 +54,7 @@ def run_split_lines_by_key(spark: SparkSession, base: str, path: str, quarantine
 
 
 def text_line_preview(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
+    """Up to ``n`` lines, unordered, for a quick look."""
     return LN.preview(_lines(spark, base), n)
 
 

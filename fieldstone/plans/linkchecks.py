@@ -33,14 +33,17 @@ def _position() -> Column:
 
 
 def stored(spark: SparkSession, base: str) -> DataFrame:
+    """The stored table: one record per composite key, the last line in table order."""
     return L.ingest(read_lines(spark, base), _position())
 
 
 def cells(spark: SparkSession, base: str, ts: int = DEFAULT_LOAD_TS) -> DataFrame:
+    """The stored records as cells of family ``property`` plus a ``json`` cell."""
     return L.stored_cells(stored(spark, base), ts)
 
 
 def link_check_json_map(spark: SparkSession, base: str) -> DataFrame:
+    """Usable lines as a map of top-level field text plus the raw line."""
     good, _ = L.json_map(read_lines(spark, base))
     return good
 
@@ -54,10 +57,12 @@ def register_json_view(spark: SparkSession, base: str, view: str = "link_check_j
 
 
 def link_check_composite_key(spark: SparkSession, base: str) -> DataFrame:
+    """Every good line's 40-byte composite key next to its ten typed key fields."""
     return L.composite_keys(read_lines(spark, base))
 
 
 def link_check_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """The stored records: key fields, the winning line and its number of fields."""
     return stored(spark, base).drop("props")
 
 
@@ -89,11 +94,13 @@ def link_check_field_match(spark: SparkSession, base: str, **equals) -> DataFram
 
 def link_check_range_filter(spark: SparkSession, base: str, field: str = "code", op: str = ">=",
                             value: int = 400) -> DataFrame:
+    """Stored records whose integer key field compares to a constant (default code >= 400)."""
     table = stored(spark, base)
     return L.scan_where(table, [(field, op, value)]).select("row_key", F.col(field).alias("field_value"), "json")
 
 
 def link_check_search(spark: SparkSession, base: str, conditions: list | None = None) -> DataFrame:
+    """Stored records meeting every condition (default: from 20260315 on, code below 502, not queued)."""
     table = stored(spark, base)
     chosen = DEFAULT_SEARCH if conditions is None else conditions
     return L.scan_where(table, chosen).select("row_key", "sdate", "code", "json")
@@ -101,6 +108,7 @@ def link_check_search(spark: SparkSession, base: str, conditions: list | None =
 
 def link_check_keys_by_cell(spark: SparkSession, base: str, family: str = L.FAMILY, qualifier: str = "sitecode",
                             value: str | None = None) -> DataFrame:
+    """Row keys owning a cell with exactly this family, qualifier and value."""
     table = stored(spark, base)
     if value is None:
         value = _busiest_site(table)
@@ -121,6 +129,7 @@ def link_check_multi_attribute_search(spark: SparkSession, base: str,
 
 
 def link_check_lookup_rows(spark: SparkSession, base: str, column: str = "json") -> DataFrame:
+    """One column of the stored record for every known key and its last-byte complement."""
     lines = read_lines(spark, base)
     table = L.ingest(lines, _position())
     known = L.composite_keys(lines).select("row_key").distinct()
@@ -130,6 +139,7 @@ def link_check_lookup_rows(spark: SparkSession, base: str, column: str = "json")
 
 def link_check_get_row(spark: SparkSession, base: str, row_key: bytes | None = None,
                        qualifier: str | None = None) -> DataFrame:
+    """All cells of one stored record (default: the smallest key), or one column of it."""
     table = stored(spark, base)
     if row_key is None:
         first = table.agg(F.min("row_key")).first()[0]
@@ -138,6 +148,7 @@ def link_check_get_row(spark: SparkSession, base: str, row_key: bytes | None = N
 
 
 def link_check_cell_listing(spark: SparkSession, base: str, ts: int = DEFAULT_LOAD_TS) -> DataFrame:
+    """Every stored cell with its key length, key, family, qualifier, time and value."""
     return L.cell_listing(cells(spark, base, ts))
 
 
@@ -147,6 +158,7 @@ def link_check_quarantine(spark: SparkSession, base: str) -> DataFrame:
 
 
 def link_check_counts_by_site_day(spark: SparkSession, base: str) -> DataFrame:
+    """Checks, distinct URLs and failing codes per site, check date and status."""
     return L.counts_by_site_day(read_lines(spark, base))
 
 

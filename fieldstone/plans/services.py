@@ -16,32 +16,38 @@ def _messages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def mask_personal_data(spark: SparkSession, base: str) -> DataFrame:
+    """Log text with ID numbers, then mobile numbers, replaced by a marker."""
     texts = LG.log_messages(_messages(spark, base))
     return texts.select("partition", "offset", LG.mask_personal_data(F.col("text")).alias("masked"))
 
 
 def parse_log_records(spark: SparkSession, base: str) -> DataFrame:
+    """Good shipped log records split into their seven fields."""
     good, _ = LG.parse_records(_messages(spark, base))
     return good
 
 
 def log_record_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Shipped log records set aside as cut or malformed, with the reason."""
     _, bad = LG.parse_records(_messages(spark, base))
     return bad
 
 
 def number_log_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Each log file's records numbered densely from 0."""
     good, _ = LG.parse_records(_messages(spark, base))
     return LG.number_lines(good).select("partition", "offset", "file_id", "line_index")
 
 
 def wrap_log_records(spark: SparkSession, base: str, system: str | None = None,
                      channel: str | None = None) -> DataFrame:
+    """Records re-wrapped in the seven-field envelope with dense line numbers."""
     good, _ = LG.parse_records(_messages(spark, base))
     return LG.wrap_records(LG.number_lines(good), system, channel)
 
 
 def masked_log_shipping(spark: SparkSession, base: str) -> DataFrame:
+    """Good records re-wrapped with the body masked, ready to publish."""
     good, _ = LG.parse_records(_messages(spark, base))
     return LG.masked_envelopes(good)
 
@@ -55,20 +61,24 @@ def run_masked_log_shipping(spark: SparkSession, base: str, brokers: str, topic:
 
 
 def flatten_change_batches(spark: SparkSession, base: str) -> DataFrame:
+    """One row per entry of every change batch that carries entries."""
     batches, _ = CH.parse_batches(_messages(spark, base))
     return CH.flatten_changes(batches)
 
 
 def change_batch_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Change-batch messages that do not parse as a JSON object."""
     _, bad = CH.parse_batches(_messages(spark, base))
     return bad
 
 
 def change_counts_by_table(spark: SparkSession, base: str) -> DataFrame:
+    """Row changes and batches per database table and change type."""
     batches, _ = CH.parse_batches(_messages(spark, base))
     return CH.change_counts(CH.flatten_changes(batches))
 
 
 def unterminated_change_batches(spark: SparkSession, base: str) -> DataFrame:
+    """Batches that begin a transaction and never end it, with their row changes."""
     batches, _ = CH.parse_batches(_messages(spark, base))
     return CH.unterminated(batches)

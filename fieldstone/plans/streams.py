@@ -28,6 +28,7 @@ def _drain(query) -> None:
 
 
 def alarm_hourly_archive(spark: SparkSession, base: str, now: str = DEFAULT_NOW) -> DataFrame:
+    """Stream the alarm topic into the hourly text archive; return the archived lines."""
     root = fresh_location(spark, "alarm-archive")
     stream = read_file_stream(spark, table_path(base, "vehicle_messages"))
     _drain(A.archive_alarms(stream, root, f"{root}/_checkpoint", now, trigger=DRAIN))
@@ -35,6 +36,7 @@ def alarm_hourly_archive(spark: SparkSession, base: str, now: str = DEFAULT_NOW)
 
 
 def gps_hourly_archive(spark: SparkSession, base: str, now: str = DEFAULT_NOW) -> DataFrame:
+    """Stream the GPS topic into the hourly text archive; return the archived lines."""
     root = fresh_location(spark, "gps-archive")
     stream = read_file_stream(spark, table_path(base, "vehicle_messages"))
     _drain(A.archive_gps(stream, root, f"{root}/_checkpoint", now, trigger=DRAIN))
@@ -42,6 +44,7 @@ def gps_hourly_archive(spark: SparkSession, base: str, now: str = DEFAULT_NOW) -
 
 
 def gps_hourly_parquet_archive(spark: SparkSession, base: str) -> DataFrame:
+    """Stream typed GPS rows into the hourly Parquet archive; return them."""
     root = fresh_location(spark, "gps-parquet-archive")
     stream = read_file_stream(spark, table_path(base, "vehicle_messages"))
     _drain(A.archive_gps_parquet(stream, root, f"{root}/_checkpoint", trigger=DRAIN))
@@ -51,6 +54,7 @@ def gps_hourly_parquet_archive(spark: SparkSession, base: str) -> DataFrame:
 
 
 def maintained_row_counts(spark: SparkSession, base: str, snapshot: DataFrame | None = None) -> DataFrame:
+    """Stream the mutation log through the per-range counters; return the final counters."""
     root = fresh_location(spark, "row-counts")
     stream = read_file_stream(spark, table_path(base, "cell_mutations"))
     _drain(R.maintain_row_counts(stream, f"{root}/state", f"{root}/_checkpoint", C.DEFAULT_SPLITS, snapshot,

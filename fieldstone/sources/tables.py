@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(base: str, name: str) -> str:
+    """Location of table ``name`` under ``base``."""
     return f"{base.rstrip('/')}/{name}.parquet"
 
 

@@ -124,8 +124,10 @@ def read_archive_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
+    """The archived lines with their message positions (the archive's index)."""
     return spark.read.parquet(f"{path.rstrip('/')}/index").drop("batch")
 
 
 def read_parquet_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a Parquet archive with their hour folder."""
     return spark.read.parquet(f"{path.rstrip('/')}/archive").drop("batch")

@@ -44,6 +44,7 @@ def test_composite_key_layout(spark):
 
 
 def test_bad_lines_and_text_numbers(spark):
+    # Invented lines for the test: a number written as text, a non-integer code, missing fields.
     values = [_line("m", "s", status="7"), _line("m", "s", code="x"), json.dumps({"md5url": "m"})]
     good = L.composite_keys(_lines(spark, values)).collect()
     assert [r["status"] for r in good] == [7]
@@ -52,6 +53,7 @@ def test_bad_lines_and_text_numbers(spark):
 
 
 def test_last_line_wins_and_collisions_never_match(spark):
+    # Invented lines for the test; 'Aa' and 'BB' share a JVM string hash.
     values = [_line("Aa", "s1", scanmemo="first"), _line("BB", "s1"), _line("Aa", "s1", scanmemo="second")]
     stored = L.ingest(_lines(spark, values), _position())
     assert stored.count() == 1  # 'Aa' and 'BB' share a hash, so all three lines share one key

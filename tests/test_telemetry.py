@@ -45,6 +45,7 @@ def test_gps_defaults_and_line(spark):
 
 
 def test_alarm_defaults_and_hour(spark):
+    # Invented alarm messages for the test, one without an Alarm object.
     rows = [("veh.alarm", _alarm("k", 2, 1550807964, StateList=[{"TimeStamp": 1}, {"TimeStamp": 2}]), 0, 0),
             ("veh.alarm", json.dumps({"ProcessKey": "k2", "StateList": None}), 1, 0)]
     msgs = _msgs(spark, rows)
@@ -152,6 +153,7 @@ def test_local_hour_ignores_session_zone(spark):
 
 
 def test_fail_instead_of_quarantine(spark):
+    # Made-up messages for the test; the first is deliberately cut short.
     rows = [("veh.gps", '{"processKey": "x",', 0, 0), ("veh.alarm", _alarm("k", 2, 100), 1, 0)]
     msgs = _msgs(spark, rows)
     with pytest.raises(T.UnusableMessagesError):

@@ -34,6 +34,7 @@ def test_raw_tokens(spark):
 
 
 def test_split_lines_by_key(spark):
+    # Invented lines for the test, including malformed ones.
     good, bad = LN.split_by_key(_lines(spark, ["1101,x", " 1101,y", "1102,z", "", "abc,x", " ", "99999999999,q"]))
     assert sorted(map(tuple, good.collect())) == [(1101, " 1101,y"), (1101, "1101,x"), (1102, "1102,z")]
     assert sorted(r["line"] for r in bad.collect()) == [" ", "99999999999,q", "abc,x"]

@@ -233,3 +233,32 @@ def test_repeated_pairs_state_survives_restart(spark, scratch):
     write(2, [("k", 25, 2)])
     write(3, [("z", 100000, 3)])
     assert run() == [(0, 10), (10, 25)]
+
+
+def test_alarm_windows_stream_restarts_from_checkpoint(spark, scratch):
+    import datetime
+    import json
+
+    base = 1772323200
+    t0 = datetime.datetime(2026, 3, 1)
+    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    src, out, ckpt = f"{scratch}/alarms", f"{scratch}/windows", f"{scratch}/ckpt"
+
+    def write(i, key, seconds):
+        value = json.dumps({"ProcessKey": key, "Alarm": {"AlertTypeID": 1, "TimeStamp": base + seconds}})
+        row = (None, bytearray(value.encode()), "veh.alarm", 0, i, t0 + datetime.timedelta(seconds=seconds))
+        spark.createDataFrame([row], schema).coalesce(1).write.parquet(f"{src}/part-{i:03d}")
+
+    def run():
+        _drain(W.start_append(W.alarm_first_per_sliding_window(_stream(spark, src)), out, ckpt, DRAIN))
+
+    # Invented in-order alarms; the stream stops after the second file and resumes later.
+    write(0, "a", 3)
+    write(1, "a", 7)
+    run()
+    write(2, "a", 22)
+    write(3, "z", 100000)
+    run()
+    got = sorted((r["window_start"], r["alarms"]) for r in spark.read.parquet(out).collect()
+                 if r["process_key"] == "a")
+    assert [n for _, n in got] == [1, 2, 2, 2, 2, 1, 1, 1] and len(got) == len(set(got))

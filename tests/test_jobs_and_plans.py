@@ -61,6 +61,8 @@ def test_cohort_plan_broadcasts_rules_and_runs_in_jvm(spark, sf001):
     assert "EvalPython" not in plan
     candidates = _plan(cohort.cohort_age_candidates(spark, sf001))
     assert "EvalPython" not in candidates
+    assert "BroadcastExchange" in plan or "BroadcastHashJoin" in plan
+    assert "BroadcastHashJoin" in candidates
 
 
 def test_bulk_load_folders_per_range(spark, sf001, scratch):

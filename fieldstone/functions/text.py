@@ -15,20 +15,24 @@ from pyspark.sql import functions as F
 
 # Characters U+0000..U+0020 (controls and space), the set a classic trim strips.
 _LOW = "\\x00-\\x20"
+INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def strip_low(col: Column) -> Column:
     """Remove leading and trailing characters U+0000..U+0020."""
-    return F.regexp_replace(col, f"^[{_LOW}]+|[{_LOW}]+$", "")
+    return F.regexp_replace(col, f"^[{_LOW}]+|[{_LOW}]+\\z", "")
 
 
-def split_dropping_trailing(col: Column, sep_regex: str) -> Column:
+def split_dropping_trailing(col: Column, sep_regex: str, characters: str | None = None) -> Column:
     """Split on a regex and drop trailing empty pieces.
 
+    Where any run of ``characters`` is a run of separators, naming them strips
+    the end of a text in one pass, however long the run.
+
     An empty string gives one empty piece; a string made only of separators
     gives no pieces; leading and inner empty pieces are kept.
     """
-    trimmed = F.regexp_replace(col, f"(?:{sep_regex})+$", "")
+    trimmed = F.rtrim(col, F.lit(characters)) if characters else F.regexp_replace(col, f"(?:{sep_regex})+\\z", "")
     return (F.when(col == "", F.array(F.lit("")))
             .when(trimmed == "", F.array().cast("array<string>"))
             .otherwise(F.split(trimmed, sep_regex)))
@@ -44,7 +48,19 @@ def parse_int32(col: Column) -> Column:
 
     Spark's own cast would also accept surrounding spaces; these do not count.
     """
-    return F.when(col.rlike("^[+-]?[0-9]+$"), col.try_cast("int"))
+    return F.when(col.rlike(INTEGER), col.try_cast("int"))
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether the whole text is one JSON object, with nothing before or after it; FALSE for NULL.
+
+    Spark's JSON functions stop at the end of the first value and accept single
+    quotes. Inside brackets a second value or a stray word makes the text either
+    invalid or a longer array.
+    """
+    listed = F.concat(F.lit("["), text, F.lit("]"))
+    kind = F.schema_of_variant(F.try_parse_json(listed))
+    return F.coalesce(kind.startswith("ARRAY<OBJECT") & (F.json_array_length(listed) == 1), F.lit(False))
 
 
 def with_parsed(df: DataFrame, name: str, expr: Column) -> DataFrame:

@@ -12,10 +12,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+DAY = 86_400
+MAX_SECONDS = 9_000_000_000_000
+
+
 def utc_wall_clock(epoch_seconds: Column) -> Column:
-    """TIMESTAMP_NTZ holding the UTC wall-clock time of epoch seconds."""
-    seconds = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), epoch_seconds.cast("decimal(18,6)"))
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + seconds
+    """TIMESTAMP_NTZ holding the UTC wall-clock time of epoch seconds; NULL beyond what a timestamp can hold."""
+    known = F.when(F.abs(epoch_seconds) <= MAX_SECONDS, epoch_seconds)
+    days = F.floor(known / DAY)
+    since = F.make_dt_interval(days.cast("int"), F.lit(0), F.lit(0), (known - days * DAY).cast("decimal(18,6)"))
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since
 
 
 def format_in_zone(epoch_seconds: Column, zone: str, pattern: str) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldstone.functions.text import with_parsed
+from fieldstone.functions.text import is_json_object, with_parsed
 
 CHANGE_TOPIC = "svc.binlog"
 BATCH_SCHEMA = "id bigint, entries array<struct<entry_type: string, header: map<string,string>, body: string>>"
@@ -21,7 +21,7 @@ def parse_batches(messages: DataFrame, topic: str = CHANGE_TOPIC) -> tuple[DataF
     """(parsed batches ``b`` with position, unparseable messages with position and text)."""
     texts = (messages.where((F.col("topic") == topic) & F.col("value").isNotNull())
              .select("partition", "offset", F.col("value").cast("string").alias("text")))
-    ok = F.coalesce(F.is_valid_utf8("text") & F.json_object_keys("text").isNotNull(), F.lit(False))
+    ok = F.is_valid_utf8("text") & is_json_object(F.col("text"))
     good = with_parsed(texts.where(ok), "b", F.from_json("text", BATCH_SCHEMA)).select("partition", "offset", "b")
     bad = texts.where(~ok).select("partition", "offset", "text", F.lit("malformed").alias("reason"))
     return good, bad

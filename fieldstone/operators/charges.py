@@ -82,15 +82,10 @@ def to_cells(keyed: DataFrame, value_columns: list[str], ts: int, family: str =
                     "value"))
 
 
-CHARGE_COLUMNS = ["serial_no", "trans_id", "ops_region", "seller_id", "buyer_id", "amount", "currency",
-                  "charged_at", "memo"]
-
-
 def charge_cells(charges: DataFrame, ts: int, on_error: str = "quarantine") -> DataFrame:
-    """Cells of every valid charge row (family ``cf``, load time ``ts``)."""
+    """Cells of every column of every valid charge row (family ``cf``, load time ``ts``)."""
     good, _ = split_valid(with_salted_key(charges), on_error)
-    columns = [c for c in charges.columns if c in CHARGE_COLUMNS] or charges.columns
-    return to_cells(good, columns, ts)
+    return to_cells(good, charges.columns, ts)
 
 
 # ----------------------------------------------------------------- key ranges
@@ -183,8 +178,13 @@ def bulk_load_rows(keyed: DataFrame, value_columns: list[str], ts: int, splits:
 
 
 def write_bulk_load(loaded: DataFrame, path: str) -> None:
-    """Replace ``path`` with one sorted file set per key range (``range_id=<i>``)."""
-    loaded.write.mode("overwrite").partitionBy("range_id").parquet(path)
+    """Replace ``path`` with one sorted file set per key range (``range_id=<i>``).
+
+    The writer needs each task's rows by range. Sorting by range and key here
+    keeps it from sorting by range alone, which would lose the order of keys
+    once that sort spills.
+    """
+    loaded.sortWithinPartitions("range_id", "row_key", "qualifier").write.mode("overwrite").partitionBy("range_id").parquet(path)
 
 
 def sort_within_ranges(cells: DataFrame, n: int) -> DataFrame:

@@ -21,6 +21,7 @@ import functools
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
@@ -53,8 +54,6 @@ REJECTION_STAGES = [
     "excluded_procedure",
 ]
 
-MAX_CUSTOM_RULES = 10_000
-
 
 class InvalidRuleError(ValueError):
     """A stored custom predicate that cannot be evaluated."""
@@ -142,19 +141,15 @@ def candidate_pairs(keys: DataFrame, rules: DataFrame, small_rules: bool = True)
 
 # -------------------------------------------------------------- custom rules
 
-def collect_custom_rules(rules: DataFrame, custom_rules: DataFrame,
-                         max_rules: int = MAX_CUSTOM_RULES) -> list[CustomRule]:
-    """Read the (bounded) custom rule set to the driver to compile it.
+def collect_custom_rules(rules: DataFrame, custom_rules: DataFrame) -> list[CustomRule]:
+    """The custom rules of known cohorts, read to the driver to compile them.
 
-    Both configuration tables are read with plain bounded scans (no shuffle);
-    rules of disease -1 or of an unknown cohort are dropped, repeats act once.
+    Rules are SQL text that people write, one or a few for a cohort. Rules of
+    disease -1 or of an unknown cohort are dropped, repeats act once.
     """
-    rows = custom_rules.select("disease_id", "rule_type", "rule_expression").limit(max_rules + 1).collect()
-    if len(rows) > max_rules:
-        raise InvalidRuleError(f"more than {max_rules} custom rules; split the rule table")
-    known = {r["disease_id"] for r in rules.select("disease_id").limit(max_rules + 1).collect()}
-    found = sorted({CustomRule(r["disease_id"], r["rule_type"], r["rule_expression"]) for r in rows
-                    if r["disease_id"] != -1 and r["disease_id"] in known},
+    rows = (custom_rules.where("disease_id <> -1").join(rules.select("disease_id"), "disease_id", "left_semi")
+            .select("disease_id", "rule_type", "rule_expression").distinct().collect())
+    found = sorted({CustomRule(*r) for r in rows},
                    key=lambda r: (r.rule_type, r.disease_id, r.expression))
     for rule in found:
         if rule.rule_type not in RULE_SOURCES:
@@ -270,6 +265,36 @@ def custom_rule_rejections(candidates: DataFrame, sources: dict[int, DataFrame],
     return parts[0] if len(parts) == 1 else reduce(DataFrame.unionByName, parts).distinct()
 
 
+def with_candidate_columns(source: DataFrame, tables: CohortTables) -> DataFrame:
+    """``source`` with a NULL column for each candidate column that it lacks, to analyse rules that name them."""
+    fields = tables.visits.select(*VISIT_COLUMNS).schema.fields + tables.rules.select(*RULE_COLUMNS).schema.fields
+    return source.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in fields if f.name not in source.columns])
+
+
+def reads_only(source: DataFrame, rule: CustomRule) -> bool:
+    """Whether a rule can be evaluated on its source's columns alone."""
+    try:
+        return bool(source.select(F.expr(rule.expression).alias("ok")).schema)
+    except AnalysisException:
+        return False
+
+
+def candidate_rule_rejections(candidates: DataFrame, sources: dict[int, DataFrame],
+                              custom: list[CustomRule]) -> DataFrame:
+    """Rejections by rules that also name candidate columns, tested on each pair's joined source rows.
+
+    Where both sides have a column of one name, the rule reads the source's.
+    """
+    parts = []
+    for rule_type in sorted({r.rule_type for r in custom}):
+        source = sources[rule_type]
+        own = [c for c in candidates.columns if c in PAIR or c not in source.columns]
+        rows = candidates.select(*own).join(source.drop("disease_id"), "visit_number", "left")
+        broken = any_of([(F.col("disease_id") == r.disease_id) & _fails(r.expression) for r in custom if r.rule_type == rule_type])
+        parts.append(rows.where(broken).select(*PAIR))
+    return reduce(DataFrame.unionByName, parts).distinct()
+
+
 # ---------------------------------------------------------------- code rules
 
 def _pick(selector: Column, columns: dict[int, str], default: str) -> Column:
@@ -400,7 +425,7 @@ class CohortPlan:
         # predicate fails the job at once, naming its cohort.
         self.custom_rules = collect_custom_rules(tables.rules, tables.custom_rules)
         if validate:
-            validate_custom_rules(tables.sources(), self.custom_rules)
+            validate_custom_rules({k: with_candidate_columns(s, tables) for k, s in tables.sources().items()}, self.custom_rules)
         # One size check of the configuration tables; every branch reuses it.
         self.small_rules = all_fit_broadcast(tables.rules, tables.code_rules)
         keys = age_candidate_keys(tables.visits, tables.rules, self.small_rules)
@@ -435,7 +460,11 @@ class CohortPlan:
 
     @functools.cached_property
     def custom(self) -> DataFrame:
-        return custom_rule_rejections(self.keys, self.tables.sources(), self.custom_rules)
+        sources = self.tables.sources()
+        own = [r for r in self.custom_rules if reads_only(sources[r.rule_type], r)]
+        mixed = [r for r in self.custom_rules if r not in own]
+        rejected = custom_rule_rejections(self.keys, sources, own)
+        return rejected.unionByName(candidate_rule_rejections(self.candidates, sources, mixed)).distinct() if mixed else rejected
 
     def custom_rejections(self) -> DataFrame:
         return self.custom

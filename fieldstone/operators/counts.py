@@ -37,7 +37,7 @@ def route_tokens(counts: DataFrame, hot: tuple[str, ...] = HOT_TOKENS) -> DataFr
 
 def count_raw_tokens(lines: DataFrame, col: str = "value", sep: str = ",") -> DataFrame:
     """Token frequencies of an untrimmed split that drops only trailing empty pieces."""
-    tokens = F.explode(split_dropping_trailing(F.col(col), literal_regex(sep))).alias("token")
+    tokens = F.explode(split_dropping_trailing(F.col(col), literal_regex(sep), sep if len(sep) == 1 else None)).alias("token")
     return lines.select(tokens).groupBy("token").agg(F.count(F.lit(1)).alias("occurrences"))
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from fieldstone.functions.text import parse_int32, split_dropping_trailing, strip_low
 
 # Whitespace a classic regex "\s" matches: space, tab, newline, CR, FF, VT.
-WHITESPACE_RUN = "[ \\t\\n\\r\\f\\x0B]+"
+WHITESPACE = " \t\n\r\f\x0B"
+WHITESPACE_RUN = f"[{WHITESPACE}]+"
 
 
 def keyed_lines(lines: DataFrame, col: str = "value") -> DataFrame:
@@ -58,12 +59,12 @@ def preview_stream(stream: DataFrame, n: int = 10):
 
 def words_by_whitespace(col: str = "value"):
     """Words split at whitespace runs; a leading empty word kept, trailing ones dropped."""
-    return split_dropping_trailing(F.col(col), WHITESPACE_RUN)
+    return split_dropping_trailing(F.col(col), WHITESPACE_RUN, WHITESPACE)
 
 
 def words_by_space(col: str = "value"):
     """Words split at every single space; leading and inner empty words kept, trailing ones dropped."""
-    return split_dropping_trailing(F.col(col), " ")
+    return split_dropping_trailing(F.col(col), " ", " ")
 
 
 def sliding_word_counts(lines: DataFrame, time_col: str = "arrived_at", col: str = "value",

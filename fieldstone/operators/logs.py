@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldstone.functions.text import literal_regex, with_parsed
+from fieldstone.functions.text import INTEGER, literal_regex, with_parsed
 from fieldstone.operators.ordering import positions_within
 
 SEPARATOR = "|@#&|"
@@ -51,7 +51,7 @@ def split_records(texts: DataFrame, col: str = "text") -> DataFrame:
     out = with_parsed(texts, "_parts", parts)
     for i, name in enumerate(FIELDS):
         out = out.withColumn(name, F.col("_parts")[i] if name not in ("line_no", "epoch_s") else
-                             F.when(F.col("_parts")[i].rlike("^[+-]?[0-9]+$"), F.col("_parts")[i].try_cast("bigint")))
+                             F.when(F.col("_parts")[i].rlike(INTEGER), F.col("_parts")[i].try_cast("bigint")))
     reason = (F.when(F.size("_parts") < len(FIELDS), F.lit("too_few_fields"))
               .when(F.col("line_no").isNull(), F.lit("bad_line_no"))
               .when(F.col("epoch_s").isNull(), F.lit("bad_epoch_s")))
@@ -79,7 +79,7 @@ def wrap(fields: list[Column]) -> Column:
 def wrap_records(numbered: DataFrame, system: str | None = None, channel: str | None = None) -> DataFrame:
     """Envelope per event: log path rebuilt from its folder and the (lower-case) channel."""
     folder = F.regexp_extract("log_path", "^(.*/)", 1)
-    own_channel = F.regexp_extract("log_path", "([^/]*)\\.log$", 1)
+    own_channel = F.regexp_extract("log_path", r"([^/]*?)\.log[^/]*\z", 1)
     chosen = F.lit(channel) if channel is not None else own_channel
     path = F.concat(folder, F.lower(chosen), F.lit(".log"))
     sys = F.lit(system) if system is not None else F.col("system")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from fieldstone.functions.text import with_parsed
+from fieldstone.functions.text import is_json_object, with_parsed
 from fieldstone.functions.times import format_in_zone
 
 GPS_TOPIC = "veh.gps"
@@ -45,6 +45,7 @@ ALARM_SCHEMA = (
 )
 
 POSITION = ["partition", "offset"]
+NO_HOUR = "0000000000"  # the hour of a time that no calendar holds
 
 
 # ------------------------------------------------------------------ decoding
@@ -56,7 +57,7 @@ def _text(value: Column) -> Column:
 def usability(messages: DataFrame) -> DataFrame:
     """Add ``reason``: NULL for usable messages, else 'null_value' or 'malformed'."""
     text = _text(F.col("value"))
-    valid = F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull()
+    valid = F.is_valid_utf8(text) & is_json_object(text)
     reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
               .when(~F.coalesce(valid, F.lit(False)), F.lit("malformed")))
     return messages.withColumn("reason", reason)
@@ -161,7 +162,7 @@ def parse_alarms(messages: DataFrame, on_error: str = "quarantine") -> DataFrame
         _num(a.TimeStamp, "bigint").alias("event_time"), _num(a.Speed, "float").alias("speed"),
         _num(p.Lat, "float").alias("lat"), _num(p.Lon, "float").alias("lon"),
         F.coalesce(p.GPSValid, F.lit(False)).alias("gps_valid"),
-        F.coalesce(F.size(m.StateList), F.lit(0)).cast("int").alias("state_count"))
+        F.coalesce(F.array_size(m.StateList), F.lit(0)).cast("int").alias("state_count"))
 
 
 def local_hour(epoch_seconds: Column, zone: str = LOCAL_ZONE, pattern: str = "yyyyMMddHH") -> Column:
@@ -181,7 +182,7 @@ def alarm_line(now: str, zone: str = LOCAL_ZONE) -> Column:
         _f(a.Speed), _f(a.VuarSpeed), _f(a.OriGPSSpeed), _f(a.GsensorSpeed),
         _s(p.Address, ""), F.when(F.coalesce(p.GPSValid, F.lit(False)), "true").otherwise("false"),
         _i(p.Stars), _i(p.ACC), _i(p.GSMSig), _f(p.Lat), _f(p.Lon), _f(p.Angle),
-        ts.cast("string"), local_hour(ts, zone),
+        ts.cast("string"), _s(local_hour(ts, zone), NO_HOUR),
         F.lit("0"), F.lit("0"), F.lit("0"), F.lit("0"), F.lit("0"), F.lit(""), F.lit("-1"), F.lit("0"),
         F.lit(""), F.lit("0"), F.lit("0"), F.lit("AI"), _s(a.AlertType, ""),
     ]
@@ -192,7 +193,7 @@ def flatten_alarms(messages: DataFrame, now: str, zone: str = LOCAL_ZONE) -> Dat
     """The 40-field warehouse line and event hour of every usable alarm message."""
     events = alarm_events(messages)
     ts = _num(F.col("m").Alarm.TimeStamp, "bigint")
-    return events.select(*POSITION, local_hour(ts, zone).alias("event_hour"), alarm_line(now, zone).alias("line"))
+    return events.select(*POSITION, _s(local_hour(ts, zone), NO_HOUR).alias("event_hour"), alarm_line(now, zone).alias("line"))
 
 
 def filter_alarm_types(alarms: DataFrame, ids=DEFAULT_ALARM_TYPES) -> DataFrame:

@@ -108,23 +108,23 @@ def charge_key_range_splits(spark: SparkSession, base: str, n: int = RANGE_COUNT
 def charge_bulk_load(spark: SparkSession, base: str, ts: int = DEFAULT_LOAD_TS, n: int = RANGE_COUNT,
                      splits: list[bytes] | None = None) -> DataFrame:
     """Salted charge cells with their range, range-partitioned and sorted for loading."""
-    good, _ = G.split_valid(G.with_salted_key(_charges(spark, base)))
+    charges = _charges(spark, base)
+    good, _ = G.split_valid(G.with_salted_key(charges))
     if splits is None:
         splits = G.choose_split_keys(good.select("row_key").distinct(), n)
-    columns = [c for c in G.CHARGE_COLUMNS if c in good.columns]
-    return G.bulk_load_rows(good, columns, ts, splits)
+    return G.bulk_load_rows(good, charges.columns, ts, splits)
 
 
 def run_charge_bulk_load(spark: SparkSession, base: str, path: str, quarantine_path: str | None = None,
                          ts: int = DEFAULT_LOAD_TS, n: int = RANGE_COUNT) -> DataFrame:
     """Write one sorted file set per key range under ``path`` (replacing it)."""
-    keyed = G.with_salted_key(_charges(spark, base))
+    charges = _charges(spark, base)
+    keyed = G.with_salted_key(charges)
     good, bad = G.split_valid(keyed)
     if quarantine_path:
         bad.write.mode("overwrite").parquet(quarantine_path)
-    columns = [c for c in G.CHARGE_COLUMNS if c in good.columns]
     splits = G.choose_split_keys(good.select("row_key").distinct(), n)
-    G.write_bulk_load(G.bulk_load_rows(good, columns, ts, splits), path)
+    G.write_bulk_load(G.bulk_load_rows(good, charges.columns, ts, splits), path)
     return spark.read.parquet(path)
 
 

@@ -26,8 +26,8 @@ def read_query(spark: SparkSession, url: str, query: str, properties: dict[str,
 
 
 def keyed_cells(rows: DataFrame, key_cols: list[str], family: str, ts: int) -> DataFrame:
-    """Cells keyed by the key columns joined with '|': one string cell per non-NULL column."""
-    key = F.concat_ws("|", *[F.col(c).cast("string") for c in key_cols])
+    """Cells keyed by the key columns joined with '|' (NULL as empty text): one string cell per non-NULL column."""
+    key = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in key_cols])
     value_cols = [c for c in rows.columns]
     texts = rows.select(key.alias("row_key"), *[F.col(c).cast("string").alias(c) for c in value_cols])
     return (texts.unpivot("row_key", value_cols, "qualifier", "value").where(F.col("value").isNotNull())

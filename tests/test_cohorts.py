@@ -1,16 +1,11 @@
-"""Cohort classification: a worked example and a brute-force comparison.
-
-The brute force builds one SQL statement per rejection stage from the rule
-tables (correlated EXISTS over the raw tables, stored predicates pasted in)
-and runs it in DuckDB, independently of the Spark plan.
-"""
+"""Cohort classification on small invented stays with the rows each stage must reject."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from fieldstone.operators.cohorts import CohortPlan, CohortTables, InvalidRuleError
+from fieldstone.operators.cohorts import CohortPlan, CohortTables, CustomRule, InvalidRuleError
 from fieldstone.plans import cohort
-from tests.compare import duck_connection, duck_rows, spark_rows
+from tests.compare import spark_rows
 
 VISITS = "visit_number string, patient_age float, discharge_date int, los_days int, dept_name string"
 DIAG = ("visit_number string, dx_category string, sequence_no string, statistics_code string, "
@@ -86,74 +81,54 @@ def test_adding_a_rule_never_adds_rows(spark):
     assert more <= base
 
 
-SOURCE = {0: "mr_visits", 1: "mr_diagnoses", 2: "mr_procedures"}
-MATCH_DX = """coalesce(k.match_dxcategory,'') = trim(coalesce(d.dx_category,''))
-  and coalesce(k.match_sequenceno,'') = trim(coalesce(d.sequence_no,''))
-  and ((k.match_code_0_or_name_1 = 0 and (case c.diag_selector when 0 then d.statistics_code
-        when 1 then d.dx_code when 2 then d.dxcode_level2 when 3 then d.dx_icd else d.statistics_code end)
-        like k.match_value)
-   or (k.match_code_0_or_name_1 = 1 and (case c.diag_selector when 0 then d.statistics_name
-        when 1 then d.dx_description when 2 then d.dxname_level2 when 3 then d.dx_icd
-        else d.statistics_name end) like k.match_value))"""
-MATCH_SP = """coalesce(k.match_sequenceno,'') = trim(coalesce(p.sequence_no,''))
-  and ((k.match_code_0_or_name_1 = 0 and (case when c.proc_selector = 0 then p.procedure_icd9
-        else p.procedure_code end) like k.match_value)
-   or (k.match_code_0_or_name_1 = 1 and p.procedure_name like k.match_value))"""
-
-
-def brute_force_sql(con) -> str:
-    """One statement: candidates minus every rejected pair, each stage a correlated EXISTS."""
-    rules = con.sql("""select distinct c.disease_id, c.rule_type, c.rule_expression from disease_custom_rules c
-                       join disease_rules r using (disease_id) where c.disease_id <> -1""").fetchall()
-    custom = []
-    for disease_id, rule_type, expression in rules:
-        src = SOURCE[rule_type]
-        null_row = f"(select 1 as __one) one left join {src} s on false"
-        custom.append(f"""(c2.disease_id = {disease_id} and (
-            exists (select 1 from {src} s where s.visit_number = c2.visit_number and not coalesce(({expression}), true))
-            or (not exists (select 1 from {src} s where s.visit_number = c2.visit_number)
-                and not coalesce((select ({expression}) from {null_row}), true))))""")
-    custom_sql = " or ".join(custom) or "false"
-    return f"""
-    with c as (select distinct v.visit_number, r.disease_id, v.discharge_date, v.patient_age, r.diag_selector,
-                      r.proc_selector, r.is_need_icd10_rules, r.is_need_cm3_rules
-               from mr_visits v join disease_rules r on v.patient_age between r.age_start and r.age_end)
-    select c.visit_number, c.disease_id, c.discharge_date from c
-    where not exists (select 1 from c c2 where c2.visit_number = c.visit_number and c2.disease_id = c.disease_id
-      and (
-        ({custom_sql})
-        or (c2.is_need_icd10_rules = 1
-            and exists (select 1 from disease_code_rules k where k.disease_id = c2.disease_id and k.rule_set = 'icd10'
-                        and k.exclude_0_include_1 = 1)
-            and not exists (select 1 from mr_diagnoses d, disease_code_rules k where d.visit_number = c2.visit_number
-                            and k.disease_id = c2.disease_id and k.rule_set = 'icd10' and k.exclude_0_include_1 = 1
-                            and {MATCH_DX.replace('c.', 'c2.')}))
-        or (c2.is_need_icd10_rules = 1
-            and exists (select 1 from mr_diagnoses d, disease_code_rules k where d.visit_number = c2.visit_number
-                        and k.disease_id = c2.disease_id and k.rule_set = 'icd10' and k.exclude_0_include_1 = 0
-                        and {MATCH_DX.replace('c.', 'c2.')}))
-        or (c2.is_need_cm3_rules = 1
-            and exists (select 1 from disease_code_rules k where k.disease_id = c2.disease_id and k.rule_set = 'cm3'
-                        and k.exclude_0_include_1 = 1)
-            and not exists (select 1 from mr_procedures p, disease_code_rules k where p.visit_number = c2.visit_number
-                            and k.disease_id = c2.disease_id and k.rule_set = 'cm3' and k.exclude_0_include_1 = 1
-                            and {MATCH_SP.replace('c.', 'c2.')}))
-        or (c2.is_need_cm3_rules = 1
-            and exists (select 1 from mr_procedures p, disease_code_rules k where p.visit_number = c2.visit_number
-                        and k.disease_id = c2.disease_id and k.rule_set = 'cm3' and k.exclude_0_include_1 = 0
-                        and {MATCH_SP.replace('c.', 'c2.')}))))
-    """
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_classification_matches_brute_force(spark, data_root, folder):
-    base = f"{data_root}/{folder}"
-    con = duck_connection(base, ["mr_visits", "mr_diagnoses", "mr_procedures", "disease_rules",
-                                 "disease_custom_rules", "disease_code_rules"])
-    expected = duck_rows(con, brute_force_sql(con))
-    got = spark_rows(cohort.cohort_classification(spark, base))
-    assert len(got) == len(expected)
-    assert got == expected
+def code_rule_rejections(spark, rule, gate=(1, 1), selectors=(0, 0), diagnosis=(), procedure=()):
+    """Rejecting stages of one stay with one diagnosis and one procedure, in a cohort with one code rule."""
+    row = dict(zip([c.split()[0] for c in DIAG.split(", ")], ["v1", "main", "1"] + [None] * 7)) | dict(diagnosis)
+    act = dict(zip([c.split()[0] for c in PROC.split(", ")], ["v1", "1", None, None, None])) | dict(procedure)
+    tables = worked_example(spark, [])
+    tables.visits = spark.createDataFrame([("v1", 40.0, 20260301, 1, "a")], VISITS)
+    tables.diagnoses = spark.createDataFrame([tuple(row.values())], DIAG)
+    tables.procedures = spark.createDataFrame([tuple(act.values())], PROC)
+    tables.rules = spark.createDataFrame([_rule(7, 0, 99, *selectors, *gate, 1)], RULES)
+    tables.code_rules = spark.createDataFrame([(7, *rule)], CODES)
+    return [name for name, pairs in CohortPlan(tables).rejections().items() if pairs.count()]
+
+
+@pytest.mark.parametrize("selector, column", [(0, "statistics_code"), (1, "dx_code"), (2, "dxcode_level2"), (3, "dx_icd"),
+                                              (9, "statistics_code"), (None, "statistics_code")])
+def test_diagnosis_selector_chooses_the_code_column(spark, selector, column):
+    wanted, barred = ("icd10", 1, "main", "1", 0, "K35%"), ("icd10", 0, "main", "1", 0, "K35%")
+    hit, miss = {column: "K35.8"}, {column: "J10"}
+    assert code_rule_rejections(spark, wanted, selectors=(selector, 0), diagnosis=hit) == []
+    assert code_rule_rejections(spark, wanted, selectors=(selector, 0), diagnosis=miss) == ["missing_required_diagnosis"]
+    assert code_rule_rejections(spark, barred, selectors=(selector, 0), diagnosis=hit) == ["excluded_diagnosis"]
+
+
+@pytest.mark.parametrize("selector, column", [(0, "procedure_icd9"), (1, "procedure_code"), (None, "procedure_code")])
+def test_procedure_selector_chooses_the_code_column(spark, selector, column):
+    wanted, barred = ("cm3", 1, None, "1", 0, "47.0_"), ("cm3", 0, None, "1", 0, "47.0_")
+    hit, miss = {column: "47.01"}, {column: "47.1"}
+    assert code_rule_rejections(spark, wanted, selectors=(0, selector), procedure=hit) == []
+    assert code_rule_rejections(spark, wanted, selectors=(0, selector), procedure=miss) == ["missing_required_procedure"]
+    assert code_rule_rejections(spark, barred, selectors=(0, selector), procedure=hit) == ["excluded_procedure"]
+
+
+def test_closed_gates_switch_code_rules_off(spark):
+    assert code_rule_rejections(spark, ("icd10", 1, "main", "1", 0, "K%"), gate=(0, 1)) == []
+    assert code_rule_rejections(spark, ("cm3", 1, None, "1", 0, "4%"), gate=(1, 0)) == []
+
+
+def test_rule_of_the_last_of_many_cohorts_still_rejects(spark):
+    tables = worked_example(spark, [(12_000, "last", 0, "patient_age < 30")])
+    many = spark.range(3, 12_001).selectExpr("int(id) i")
+    first = tables.rules.where("disease_id = 3").drop("disease_id")
+    tables.rules = many.crossJoin(first).withColumnRenamed("i", "disease_id").select(*tables.rules.columns)
+    assert CohortPlan(tables).custom_rules == [CustomRule(12_000, 0, "patient_age < 30")]
+
+
+def test_rule_may_name_candidate_columns(spark):
+    plan = CohortPlan(worked_example(spark, [(3, "d3", 1, "patient_age < 80 or dx_code not like 'I%'")]))
+    assert [tuple(r) for r in plan.rejections()["custom_rule"].collect()] == [("v2", 3)]
 
 
 def test_custom_rejections_are_distinct_pairs(spark, sf001):

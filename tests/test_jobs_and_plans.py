@@ -39,7 +39,8 @@ def test_link_check_ingest_job_and_view(spark, sf001, scratch):
     assert table.where("qualifier = 'json'").count() == stored.count()
     bad = linkchecks.register_json_view(spark, sf001, "lc_json")
     assert spark.sql("select count(*) from lc_json").first()[0] == linkchecks.link_check_json_map(spark, sf001).count()
-    assert bad.count() >= 0
+    lines = spark.read.parquet(f"{sf001}/link_checks.parquet").where("value <> ''").count()
+    assert bad.count() == lines - spark.table("lc_json").count()
 
 
 def test_search_on_stored_table_pushes_filters(spark, sf001, scratch):

@@ -179,4 +179,4 @@ def keep_one_of_each(docs: DataFrame, length: int = 4, distance: int = 4, doc_id
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "id")
     kept = scratch.store(prints.join(groups, prints["fingerprint"] == groups["print"]).groupBy("component")
                          .agg(F.min_by("id", order).alias(place)).select(place), "kept")
-    return placed.join(kept, place, "left_semi").drop(place)
+    return placed.join(kept.hint("merge"), place, "left_semi").drop(place)  # one plan at every size: the ids grow with the corpus

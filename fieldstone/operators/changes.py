@@ -2,15 +2,16 @@
 
 A batch is JSON ``{id, entries: [{entry_type, header: {...}, body}]}``. Each
 entry becomes one row (``posexplode``); header fields are map lookups, so
-missing ones read NULL. Changes are listed and counted, never applied.
+missing ones read NULL. Changes are listed, counted, or replayed into the rows
+that a copy of each table holds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldstone.functions.text import is_json_object, with_parsed
+from fieldstone.functions.text import INTEGER, is_json_object, with_parsed
 
 CHANGE_TOPIC = "svc.binlog"
 BATCH_SCHEMA = "id bigint, entries array<struct<entry_type: string, header: map<string,string>, body: string>>"
@@ -53,11 +54,55 @@ def change_counts(entries: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("changes"), F.count_distinct("batch_id").alias("batches")))
 
 
+def _left_open() -> Column:
+    """Whether the batch begins a transaction and never ends it."""
+    types = F.transform("b.entries", lambda e: e["entry_type"])
+    return (F.coalesce(F.exists(types, lambda t: t == "TRANSACTIONBEGIN"), F.lit(False))
+            & ~F.coalesce(F.exists(types, lambda t: t == "TRANSACTIONEND"), F.lit(False)))
+
+
 def unterminated(batches: DataFrame) -> DataFrame:
     """Messages whose batch begins a transaction and never ends it; per-message array tests, no shuffle."""
     types = F.transform("b.entries", lambda e: e["entry_type"])
-    return (live_batches(batches)
-            .where(F.coalesce(F.exists(types, lambda t: t == "TRANSACTIONBEGIN"), F.lit(False))
-                   & ~F.coalesce(F.exists(types, lambda t: t == "TRANSACTIONEND"), F.lit(False)))
+    return (live_batches(batches).where(_left_open())
             .select("partition", "offset", F.col("b.id").alias("batch_id"),
                     F.size(F.filter(types, lambda t: t == "ROWDATA")).cast("int").alias("row_changes")))
+
+
+def row_changes(batches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(usable row changes of complete transactions with their images ``c``, bad ones with a reason).
+
+    A change is bad when its body is not a JSON object, its log offset is not
+    an integer, or an inserted or updated row has no id.
+    """
+    entries = flatten_changes(live_batches(batches).where(~_left_open())).where(F.col("kind") == "row_change")
+    images = F.from_json("body", "before map<string,string>, after map<string,string>")
+    stores = F.coalesce(F.col("event_type").isin("INSERT", "UPDATE"), F.lit(False))
+    parsed = with_parsed(entries, "c", images).withColumn(
+        "reason", F.when(~is_json_object(F.col("body")), "malformed_body")
+        .when(~F.coalesce(F.col("logfile_offset").rlike(INTEGER), F.lit(False)), "bad_log_offset")
+        .when(stores & F.col("c.after")["id"].isNull(), "missing_id"))
+    bad = parsed.where(F.col("reason").isNotNull()).select("partition", "offset", "entry_index", "body", "reason")
+    return parsed.where(F.col("reason").isNull()).drop("reason"), bad
+
+
+def replay(changes: DataFrame) -> DataFrame:
+    """The rows each table holds after all changes, in log order.
+
+    An update removes the row of its old id and stores the new one, so every
+    change is one or two steps on single ids, and the last step on an id
+    decides. That takes one aggregation and no ordered replay.
+    """
+    at = ["logfile_name", F.col("logfile_offset").cast("decimal(38,0)").alias("at"), "partition", "offset", "entry_index"]
+    step = lambda image, number, keeps: F.struct(image["id"].alias("row_id"), F.struct(*at, F.lit(number).alias("step")).alias("order"),
+                                                 F.when(F.lit(keeps), image).alias("fields"))
+    kind, before, after = F.col("event_type"), F.col("c.before"), F.col("c.after")
+    steps = F.array(F.when(kind.isin("UPDATE", "DELETE"), step(before, 0, False)),
+                    F.when(kind.isin("INSERT", "UPDATE"), step(after, 1, True)))
+    kept = F.struct("s.fields", "logfile_name", "logfile_offset")
+    return (changes.select("schema_name", "table_name", "logfile_name", "logfile_offset", F.explode(steps).alias("s"))
+            .where(F.col("s.row_id").isNotNull())
+            .groupBy("schema_name", "table_name", F.col("s.row_id").alias("row_id"))
+            .agg(F.max_by(kept, F.col("s.order")).alias("last"))
+            .where(F.col("last.fields").isNotNull())
+            .select("schema_name", "table_name", "row_id", "last.*"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fieldstone.functions.keys import int_to_bytes
 from fieldstone.functions.text import parse_int32
+from fieldstone.functions.times import format_in_zone
 from fieldstone.operators.ordering import positions_within
 
 SALT_BUCKETS = 10
@@ -199,3 +200,26 @@ def sort_within_ranges(cells: DataFrame, n: int) -> DataFrame:
     ranged = cells.select(*ordered).withColumn("range_id", range_id_of(F.col("row_key"), splits))
     ranked = positions_within(ranged, ["range_id"], ordered, name="rank", start=1)
     return ranked.select("range_id", "rank", *ordered)
+
+
+def charge_cube(charges: DataFrame, zone: str = "Asia/Shanghai") -> DataFrame:
+    """Charges, amount and distinct sellers per currency for each region and local day, with all subtotals.
+
+    Charges are first added up per seller, region and day; only these sums are
+    copied into the four levels of totals. ``all_regions`` and ``all_days``
+    tell a total from a group whose region is NULL.
+    """
+    day = format_in_zone(F.unix_seconds("charged_at"), zone, "yyyyMMdd").cast("int")
+    per_seller = (charges.groupBy("currency", "ops_region", day.alias("day"), "seller_id")
+                  .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total")))
+    currency, region, date = F.col("currency"), F.col("ops_region"), F.col("day")
+    levels = [[currency, region, date], [currency, region], [currency, date], [currency]]
+    return (per_seller.groupingSets(levels, currency, region, date)
+            .agg((F.grouping("ops_region") == 1).alias("all_regions"), (F.grouping("day") == 1).alias("all_days"),
+                 F.sum("n").alias("charges"), F.sum("total").cast("decimal(22,2)").alias("amount"),
+                 F.count_distinct("seller_id").alias("sellers")))
+
+
+def seller_totals(charges: DataFrame) -> DataFrame:
+    """Number and total amount of charges per region and seller; NULLs form groups."""
+    return charges.groupBy("ops_region", "seller_id").agg(F.count(F.lit(1)).alias("charges"), F.sum("amount").alias("total"))

@@ -18,16 +18,16 @@ from fieldstone.functions.text import literal_regex, split_dropping_trailing, st
 HOT_TOKENS = ("1101",)
 
 
-def count_tokens(lines: DataFrame, col: str = "value", sep: str = ",") -> DataFrame:
-    """Token frequencies: cut at ``sep``, drop empty pieces, then strip each piece.
+def count_tokens(lines: DataFrame, col: str = "value", sep: str = ",", by: tuple[str, ...] = ()) -> DataFrame:
+    """Token frequencies, overall or for each value of the columns ``by``: cut at ``sep``, drop empty pieces, then strip each piece.
 
     A piece of only spaces survives the empty check and counts as ``''``.
     """
     pieces = F.explode(F.split(F.col(col), sep)).alias("piece")
-    return (lines.select(pieces)
+    return (lines.select(*by, pieces)
             .where(F.col("piece") != "")
-            .select(strip_low(F.col("piece")).alias("token"))
-            .groupBy("token").agg(F.count(F.lit(1)).alias("occurrences")))
+            .select(*by, strip_low(F.col("piece")).alias("token"))
+            .groupBy(*by, "token").agg(F.count(F.lit(1)).alias("occurrences")))
 
 
 def route_tokens(counts: DataFrame, hot: tuple[str, ...] = HOT_TOKENS) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldstone.operators.cohorts import CohortPlan, CohortTables, rule_sets
+from fieldstone.operators.readmissions import readmission_rates
 from fieldstone.sinks.files import overwrite_table, write_delimited
 from fieldstone.sources.tables import read_table
 
@@ -106,3 +107,9 @@ def run_cohort_job(spark: SparkSession, base: str | None, table_name: str | None
     if export_path:
         write_delimited(result, export_path)
     return {r["stage"]: r["rows"] for r in plan.funnel().collect()}
+
+
+def cohort_readmissions(spark: SparkSession, base: str, days: int = 30) -> DataFrame:
+    """Share of each cohort's discharged stays whose patient is admitted again within ``days`` days."""
+    plan = cohort_plan(spark, base)
+    return readmission_rates(plan.tables.visits, plan.classification(), plan.tables.rules, days)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fieldstone.operators import cells as C
 from fieldstone.operators import charges as G
 from fieldstone.operators import counts as K
+from fieldstone.sources.jdbc import import_rows, keyed_cells
 from fieldstone.sources.tables import read_table
 
 # Load time stamped on cells when a run does not give one (2026-04-01T00:00:00Z, epoch ms).
@@ -131,3 +132,21 @@ def run_charge_bulk_load(spark: SparkSession, base: str, path: str, quarantine_p
 def sort_cells_within_ranges(spark: SparkSession, base: str, n: int = RANGE_COUNT) -> DataFrame:
     """Charge cells cut into ``n`` key ranges, each ranked by (row, family, qualifier)."""
     return G.sort_within_ranges(G.charge_cells(_charges(spark, base), DEFAULT_LOAD_TS), n)
+
+
+def charge_cube(spark: SparkSession, base: str) -> DataFrame:
+    """Charge totals and distinct sellers per region and day with all subtotals."""
+    return G.charge_cube(_charges(spark, base))
+
+
+SELLER_KEY = ["ops_region", "seller_id"]
+
+
+def keyed_query_import(spark: SparkSession, base: str) -> DataFrame:
+    """The totals per region and seller as cells keyed by ``region|seller``."""
+    return keyed_cells(G.seller_totals(_charges(spark, base)), SELLER_KEY, "cf", DEFAULT_LOAD_TS).drop("ts")
+
+
+def run_keyed_query_import(spark: SparkSession, base: str, target: str, ts: int = DEFAULT_LOAD_TS) -> int:
+    """Write these cells to ``target`` (replacing it); return the number of rows imported."""
+    return import_rows(G.seller_totals(_charges(spark, base)), SELLER_KEY, "cf", ts, target)

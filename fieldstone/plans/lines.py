@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldstone.operators import counts as K
 from fieldstone.operators import lines as LN
 from fieldstone.sinks.files import write_pair_lines, write_routed
-from fieldstone.sources.tables import read_table
+from fieldstone.sources.tables import read_table, read_text
 
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:
@@ -66,3 +67,9 @@ def sliding_word_counts(spark: SparkSession, base: str) -> DataFrame:
 def tumbling_word_counts(spark: SparkSession, base: str) -> DataFrame:
     """Whole-table result of the tumbling window word count."""
     return LN.tumbling_word_counts(_lines(spark, base))
+
+
+def folder_token_counts(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """Comma-token counts of all text files in each of some folders; ``day`` is the folder's name."""
+    name = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
+    return K.count_tokens(read_text(spark, *folders).select("value", name.alias("day")), by=("day",))

@@ -166,3 +166,8 @@ def _busiest_site(table: DataFrame) -> str:
     row = (table.groupBy("sitecode").count()
            .orderBy(F.col("count").desc(), F.col("sitecode")).first())
     return "" if row is None else row["sitecode"]
+
+
+def link_outages(spark: SparkSession, base: str) -> DataFrame:
+    """When each URL's runs of failing checks began and ended."""
+    return L.outages(read_lines(spark, base))

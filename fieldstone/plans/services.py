@@ -82,3 +82,19 @@ def unterminated_change_batches(spark: SparkSession, base: str) -> DataFrame:
     """Batches that begin a transaction and never end it, with their row changes."""
     batches, _ = CH.parse_batches(_messages(spark, base))
     return CH.unterminated(batches)
+
+
+def replicate_changed_tables(spark: SparkSession, base: str) -> DataFrame:
+    """The rows of every source table after all complete transactions."""
+    batches, _ = CH.parse_batches(_messages(spark, base))
+    changes, _ = CH.row_changes(batches)
+    return CH.replay(changes)
+
+
+def run_replicate_changed_tables(spark: SparkSession, base: str, path: str, quarantine_path: str) -> DataFrame:
+    """Write these rows under ``path``, a folder for each table, and the bad changes to quarantine."""
+    batches, _ = CH.parse_batches(_messages(spark, base))
+    changes, bad = CH.row_changes(batches)
+    CH.replay(changes).write.mode("overwrite").partitionBy("schema_name", "table_name").parquet(path)
+    bad.write.mode("overwrite").parquet(quarantine_path)
+    return spark.read.parquet(path)

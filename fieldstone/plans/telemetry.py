@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldstone.operators import telemetry as T
+from fieldstone.operators import trips
 from fieldstone.sources.tables import read_table
 
 # Load time written into warehouse lines when a run does not give one.
@@ -82,3 +83,13 @@ def alarm_counts_by_hour_type(spark: SparkSession, base: str) -> DataFrame:
 def gps_daily_vehicle_summary(spark: SparkSession, base: str) -> DataFrame:
     """Daily GPS points, first and last time and top speed per vehicle."""
     return T.gps_daily_vehicle_summary(_messages(spark, base))
+
+
+def alarm_position_fill(spark: SparkSession, base: str) -> DataFrame:
+    """Every alarm with its own position or the vehicle's latest valid GPS point before it."""
+    return trips.fill_alarm_positions(_messages(spark, base))
+
+
+def vehicle_trips(spark: SparkSession, base: str, pause: int = trips.PAUSE_SECONDS) -> DataFrame:
+    """Duration, distance and top speed of each vehicle's trips, cut at pauses over 30 minutes."""
+    return trips.vehicle_trips(_messages(spark, base), pause)

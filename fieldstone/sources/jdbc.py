@@ -26,11 +26,16 @@ def read_query(spark: SparkSession, url: str, query: str, properties: dict[str,
 
 
 def keyed_cells(rows: DataFrame, key_cols: list[str], family: str, ts: int) -> DataFrame:
-    """Cells keyed by the key columns joined with '|' (NULL as empty text): one string cell per non-NULL column."""
+    """Cells keyed by the key columns joined with '|' (NULL as empty text): one string cell per non-NULL column.
+
+    Rows whose keys read alike share one row of cells; a cell then keeps the
+    smallest of their values, so that another import gives the same.
+    """
     key = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in key_cols])
     value_cols = [c for c in rows.columns]
     texts = rows.select(key.alias("row_key"), *[F.col(c).cast("string").alias(c) for c in value_cols])
     return (texts.unpivot("row_key", value_cols, "qualifier", "value").where(F.col("value").isNotNull())
+            .groupBy("row_key", "qualifier").agg(F.min("value").alias("value"))
             .select(F.col("row_key").cast("binary").alias("row_key"), F.lit(family).alias("family"), "qualifier",
                     F.lit(ts).cast("bigint").alias("ts"), "value"))
 
@@ -39,7 +44,11 @@ def import_jdbc(spark: SparkSession, url: str, query: str, key_cols: list[str],
                 target: str, properties: dict[str, str] | None = None,
                 split: tuple[str, int, int, int] | None = None) -> int:
     """Write the query's rows as cells to ``target`` (replacing it); return the rows imported."""
-    rows = read_query(spark, url, query, properties, split)
+    return import_rows(read_query(spark, url, query, properties, split), key_cols, family, ts, target)
+
+
+def import_rows(rows: DataFrame, key_cols: list[str], family: str, ts: int, target: str) -> int:
+    """Write ``rows`` as keyed cells to ``target`` (replacing it); return their number."""
     seen = Observation("imported")
     counted = rows.observe(seen, F.count(F.lit(1)).alias("rows"))
     keyed_cells(counted, key_cols, family, ts).write.mode("overwrite").parquet(target)

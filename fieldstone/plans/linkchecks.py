@@ -67,14 +67,22 @@ def link_check_ingest(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_link_check_ingest(spark: SparkSession, base: str, table_location: str, quarantine_location: str,
-                          ts: int = DEFAULT_LOAD_TS, table: str | None = None) -> DataFrame:
+                          ts: int = DEFAULT_LOAD_TS, table: str | None = None,
+                          records_location: str | None = None) -> DataFrame:
     """Write the stored cells (family ``property``) and the quarantined lines with their reason.
 
+    With ``records_location`` the documents are also written with their typed
+    key fields, sorted by check date within each file, for ``search_records``.
+
     With ``table`` the keyed cell table is created if absent (family
     ``property``) and its contents are replaced by the same cells.
     """
     lines = read_lines(spark, base)
-    L.stored_cells(L.ingest(lines, _position()), ts).write.mode("overwrite").parquet(table_location)
+    records = L.ingest(lines, _position())
+    if records_location:
+        records.sortWithinPartitions("sdate").write.mode("overwrite").parquet(records_location)
+        records = spark.read.parquet(records_location)
+    L.stored_cells(records, ts).write.mode("overwrite").parquet(table_location)
     L.quarantined_lines(lines).write.mode("overwrite").parquet(quarantine_location)
     written = spark.read.parquet(table_location)
     if table:
@@ -84,6 +92,12 @@ def run_link_check_ingest(spark: SparkSession, base: str, table_location: str, q
     return written
 
 
+def search_records(spark: SparkSession, records_location: str, conditions: list | None = None) -> DataFrame:
+    """The search of ``link_check_search`` on the written records; its conditions reach the Parquet scan."""
+    chosen = DEFAULT_SEARCH if conditions is None else conditions
+    return L.scan_where(spark.read.parquet(records_location), chosen).select("row_key", "sdate", "code", "json")
+
+
 def link_check_field_match(spark: SparkSession, base: str, **equals) -> DataFrame:
     """Stored records equal on the given key fields (default: the busiest site code)."""
     table = stored(spark, base)

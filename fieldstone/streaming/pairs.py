@@ -62,12 +62,18 @@ def _pairing(within: int):
 
 
 def repeated_alarm_pairs(messages: DataFrame, type_id: int = 2, within: int = 20,
-                         delay: str = f"{T.LATENESS_SECONDS} seconds") -> DataFrame:
-    """Streaming pairs of successive same-type alarms per vehicle less than ``within`` s apart."""
+                         delay: str = f"{T.LATENESS_SECONDS} seconds 1 millisecond") -> DataFrame:
+    """Streaming pairs of successive same-type alarms per vehicle less than ``within`` s apart.
+
+    Alarms of every type move the watermark. Spark also drops a row that is
+    exactly at the watermark, hence the extra millisecond in ``delay``.
+    """
+    # The condition names the event time, or the optimizer would filter before the watermark sees the alarms.
+    chosen = F.when(F.unix_seconds("event_ts") == F.col("event_time"), F.col("alert_type_id") == type_id)
     alarms = (T.alarm_rows_with_time(messages)
-              .where(F.col("alert_type_id") == type_id)
               .withColumn("event_ts", F.timestamp_seconds("event_time"))
               .withWatermark("event_ts", delay)
+              .where(chosen)
               .select("process_key", "event_time", "partition", "offset", "event_ts"))
     return alarms.groupBy("process_key").applyInPandasWithState(
         _pairing(within), PAIR_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)

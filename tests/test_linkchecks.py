@@ -91,8 +91,8 @@ def test_counts_by_site_day(spark, sf001):
 
 
 def test_search_of_written_records(spark, sf001, scratch):
-    LP.run_link_check_ingest(spark, sf001, f"{scratch}/cells", f"{scratch}/bad", records_location=f"{scratch}/records")
-    found = LP.search_records(spark, f"{scratch}/records")
-    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, LP.link_check_search(spark, sf001).collect()))
+    PL.run_link_check_ingest(spark, sf001, f"{scratch}/cells", f"{scratch}/bad", records_location=f"{scratch}/records")
+    found = PL.search_records(spark, f"{scratch}/records")
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, PL.link_check_search(spark, sf001).collect()))
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(sdate,20260315)" in plan and "props" not in plan

@@ -8,11 +8,16 @@ A stay (one ``mr_visits`` row) belongs to a disease cohort when
 3. its diagnoses and procedures satisfy the cohort's include / exclude code
    rules (LIKE patterns on a column the cohort selects).
 
-Everything is expressed as joins over whole tables. The rule tables are
-configuration: they are broadcast after a size check, and only the custom
-predicates (SQL text) are read on the driver, to turn them into expressions.
-Rejections are computed as sets of ``(visit_number, disease_id)`` pairs and
-subtracted from the candidates once, so their order never matters.
+Everything is expressed as equi-joins over whole tables, so Spark broadcasts
+the rule tables while they are small and shuffles them once they are not. Only
+the custom predicates (SQL text) are read on the driver, to turn them into
+expressions. Rejections are sets of ``(visit_number, disease_id)`` pairs, so
+their order never matters.
+
+Most cohorts require a matching code. The classification finds their stays
+from the matches and checks ages afterwards; only cohorts without such a rule
+are paired with every stay of a fitting age. Reports on rejected pairs need
+all of those pairs and build them on demand.
 """
 
 from __future__ import annotations
@@ -24,10 +29,9 @@ from functools import reduce
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import BooleanType
 
-from fieldstone.operators.joins import (all_fit_broadcast, any_of, fits_broadcast, maybe_broadcast,
-                                       subtract_by_key)
+from fieldstone.operators.joins import any_of, subtract_by_key
 from fieldstone.session import checkpoint_root
 
 PAIR = ["visit_number", "disease_id"]
@@ -70,73 +74,46 @@ class CustomRule:
 
 KEY_COLUMNS = ["visit_number", "disease_id", "discharge_date", "patient_age"]
 
+# Ages outside these years share the first or the last bin of the age join.
+FIRST_YEAR, LAST_YEAR = -1, 150
 
-def age_candidate_keys(visits: DataFrame, rules: DataFrame, small_rules: bool | None = None) -> DataFrame:
-    """Distinct stay rows paired with every cohort whose age bounds hold them, as four key columns.
 
-    Both bounds are inclusive and a NULL age or bound matches nothing. The
-    stays are de-duplicated before the join (a 3-column shuffle) and the
-    cohorts are distinct by id, so the joined rows need no second
-    de-duplication. Small rule tables are broadcast into a nested-loop range
-    join; larger ones are joined on the whole-year age bin instead.
-    """
-    stays = visits.select(*VISIT_COLUMNS).distinct()
-    bounds = rules.select("disease_id", "age_start", "age_end").distinct()
-    in_bounds = (F.col("patient_age") >= F.col("age_start")) & (F.col("patient_age") <= F.col("age_end"))
-    if small_rules is None:
-        small_rules = fits_broadcast(bounds)
-    if small_rules:
-        joined = stays.join(F.broadcast(bounds), in_bounds)
-    else:
-        joined = _binned_age_join(stays, bounds, in_bounds)
-    return joined.select(*KEY_COLUMNS)
+def distinct_stays(visits: DataFrame) -> DataFrame:
+    """Stay rows without exact repeats, as the three columns that a candidate takes from them."""
+    return visits.select(*VISIT_COLUMNS).distinct()
 
 
-def with_cohort_columns(keys: DataFrame, rules: DataFrame, small_rules: bool = True) -> DataFrame:
-    """Candidate keys with every cohort column attached (a join on the cohort id)."""
-    cohorts = rules.select(*RULE_COLUMNS).distinct()
-    cohorts = F.broadcast(cohorts) if small_rules else cohorts
-    return keys.join(cohorts, "disease_id").select(*CANDIDATE_COLUMNS)
+def _in_bounds() -> Column:
+    return (F.col("patient_age") >= F.col("age_start")) & (F.col("patient_age") <= F.col("age_end"))
 
 
-def age_candidates(visits: DataFrame, rules: DataFrame, small_rules: bool | None = None) -> DataFrame:
-    """Distinct stay rows paired with every cohort whose age bounds hold them (all 18 columns)."""
-    if small_rules is None:
-        small_rules = fits_broadcast(rules)
-    return with_cohort_columns(age_candidate_keys(visits, rules, small_rules), rules, small_rules)
+def _year(age: str) -> Column:
+    in_range = F.least(F.greatest(F.col(age).cast("double"), F.lit(float(FIRST_YEAR))), F.lit(float(LAST_YEAR)))
+    return F.floor(in_range).cast("int")
 
 
-def _binned_age_join(stays: DataFrame, cohorts: DataFrame, in_bounds: Column) -> DataFrame:
-    """Range join as an equi-join on ``floor(age)`` for very large rule tables.
+def age_candidate_keys(visits: DataFrame, rules: DataFrame) -> DataFrame:
+    """Distinct stay rows paired with every cohort whose age bounds hold them, as four key columns.
 
-    Each rule is expanded to the whole years it covers, clipped to the ages
-    that occur, so the expansion is bounded by the age span of the data.
+    Both bounds are inclusive and a NULL age or bound matches nothing. Each
+    cohort is listed under the whole years that it covers and meets the stays
+    of those years in an equi-join; the exact bounds are a filter after it.
     """
-    span = stays.agg(F.min(F.floor("patient_age")).alias("lo"),
-                     F.max(F.floor("patient_age")).alias("hi")).first()
-    if span is None or span["lo"] is None:
-        # No stay has an age, so no stay matches any bounds.
-        schema = StructType(stays.schema.fields + cohorts.schema.fields)
-        return stays.sparkSession.createDataFrame([], schema)
-    lo, hi = int(span["lo"]), int(span["hi"])
-    bins = (cohorts
-            .where(F.col("age_start").isNotNull() & F.col("age_end").isNotNull())
-            .withColumn("_lo", F.greatest(F.ceil("age_start").cast("bigint"), F.lit(lo)))
-            .withColumn("_hi", F.least(F.floor("age_end").cast("bigint"), F.lit(hi)))
-            .where(F.col("_lo") <= F.col("_hi"))
-            .withColumn("_bin", F.explode(F.sequence("_lo", "_hi")))
-            .drop("_lo", "_hi"))
-    keyed = stays.withColumn("_bin", F.floor("patient_age"))
-    return keyed.join(bins, "_bin").where(in_bounds).drop("_bin")
-
-
-def candidate_pairs(keys: DataFrame, rules: DataFrame, small_rules: bool = True) -> DataFrame:
-    """Distinct ``(visit_number, disease_id)`` pairs with the cohort's code-rule settings."""
-    settings = rules.select("disease_id", "diag_selector", "proc_selector", "is_need_icd10_rules",
-                            "is_need_cm3_rules").distinct()
-    settings = F.broadcast(settings) if small_rules else settings
-    return keys.select(*PAIR).distinct().join(settings, "disease_id").select(
-        *PAIR, "diag_selector", "proc_selector", "is_need_icd10_rules", "is_need_cm3_rules")
+    bounds = (rules.select("disease_id", "age_start", "age_end").distinct()
+              .where(F.col("age_start") <= F.col("age_end"))
+              .withColumn("_year", F.explode(F.sequence(_year("age_start"), _year("age_end")))))
+    stays = distinct_stays(visits).withColumn("_year", _year("patient_age"))
+    return stays.join(bounds, "_year").where(_in_bounds()).select(*KEY_COLUMNS)
+
+
+def with_cohort_columns(keys: DataFrame, rules: DataFrame) -> DataFrame:
+    """Candidate keys with every cohort column attached (a join on the cohort id)."""
+    return keys.join(rules.select(*RULE_COLUMNS).distinct(), "disease_id").select(*CANDIDATE_COLUMNS)
+
+
+def age_candidates(visits: DataFrame, rules: DataFrame) -> DataFrame:
+    """Distinct stay rows paired with every cohort whose age bounds hold them (all 18 columns)."""
+    return with_cohort_columns(age_candidate_keys(visits, rules), rules)
 
 
 # -------------------------------------------------------------- custom rules
@@ -163,7 +140,7 @@ def rule_sets(rules: DataFrame, custom_rules: DataFrame) -> DataFrame:
     """Per cohort: sorted sources, sorted negated predicates and the rule count."""
     eligible = (custom_rules.where(F.col("disease_id") != -1)
                 .select("disease_id", "rule_type", "rule_expression")
-                .join(maybe_broadcast(rules.select("disease_id", "disease_name")), "disease_id"))
+                .join(rules.select("disease_id", "disease_name"), "disease_id"))
     source = F.create_map(*[x for t, name in RULE_SOURCES.items() for x in (F.lit(t), F.lit(name))])
     return (eligible
             .groupBy("disease_id", "disease_name")
@@ -230,39 +207,31 @@ def custom_rule_rejections(candidates: DataFrame, sources: dict[int, DataFrame],
                            custom: list[CustomRule]) -> DataFrame:
     """Pairs for which some custom predicate of their cohort is FALSE on some source row.
 
-    Predicates read only their source's columns, so each source row is tested
-    once against every distinct predicate of that source and the results are
-    reduced to one row of flags per stay (partial aggregation runs map-side).
-    The candidate pairs then join those flags by stay: one row per pair, no
-    candidates-times-children fan-out. A stay without source rows is tested
-    on an all-NULL row, whose outcome per predicate is computed once.
+    Each source row is tested once against every distinct predicate of its
+    source and keeps the numbers of those that fail. Candidate pairs carry the
+    numbers of their cohort's predicates, meet the rows by stay, and are
+    rejected where the two lists overlap. A stay without source rows counts as
+    one all-NULL row, whose failures are computed once.
     """
+    spark = candidates.sparkSession
+    pairs = candidates.select(*PAIR).distinct()
     parts = []
     on_null = _null_row_outcomes(sources, custom)
     for rule_type in sorted({r.rule_type for r in custom}):
         of_type = [r for r in custom if r.rule_type == rule_type]
-        source = sources[rule_type]
         expressions = sorted({r.expression for r in of_type})
-        index = {e: i for i, e in enumerate(expressions)}
-        flags = source.groupBy("visit_number").agg(
-            *[F.max(_fails(e)).alias(f"_f{i}") for i, e in enumerate(expressions)])
-        by_disease: dict[int, set[str]] = {}
+        number = {e: i for i, e in enumerate(expressions)}
+        of_cohort: dict[int, list[int]] = {}
         for r in of_type:
-            by_disease.setdefault(r.disease_id, set()).add(r.expression)
-        ids = sorted(by_disease)
-        pairs = candidates.where(F.col("disease_id").isin(ids)).select(*PAIR).distinct()
-        joined = pairs.join(flags, "visit_number", "left")
-        violated = None
-        for disease_id in ids:
-            fails = any_of([F.coalesce(F.col(f"_f{index[e]}"), F.lit(on_null[(rule_type, e)]))
-                            for e in sorted(by_disease[disease_id])])
-            branch = F.col("disease_id") == disease_id
-            violated = F.when(branch, fails) if violated is None else violated.when(branch, fails)
-        parts.append(joined.where(violated.otherwise(F.lit(False))).select(*PAIR))
-    if not parts:
-        return candidates.select(*PAIR).limit(0)
-    # Each part is distinct already; a pair rejected through two sources appears in both.
-    return parts[0] if len(parts) == 1 else reduce(DataFrame.unionByName, parts).distinct()
+            of_cohort.setdefault(r.disease_id, []).append(number[r.expression])
+        cohorts = spark.range(1).select(F.inline(F.array(*[
+            F.struct(F.lit(d).alias("disease_id"), F.lit(numbers).alias("_rules")) for d, numbers in sorted(of_cohort.items())])))
+        failing = F.array_compact(F.array(*[F.when(_fails(e), F.lit(i)) for i, e in enumerate(expressions)]))
+        tested = sources[rule_type].select("visit_number", failing.alias("_failing"))
+        without_rows = F.lit([i for i, e in enumerate(expressions) if on_null[(rule_type, e)]]).cast("array<int>")
+        parts.append(pairs.join(cohorts, "disease_id").join(tested, "visit_number", "left")
+                     .where(F.arrays_overlap(F.coalesce("_failing", without_rows), "_rules")).select(*PAIR))
+    return reduce(DataFrame.unionByName, parts).distinct() if parts else pairs.limit(0)
 
 
 def with_candidate_columns(source: DataFrame, tables: CohortTables) -> DataFrame:
@@ -318,42 +287,31 @@ def _matched(selected_code: Column, selected_name: Column) -> Column:
 
 
 def code_rule_matches(diagnoses: DataFrame, procedures: DataFrame, rules: DataFrame,
-                      code_rules: DataFrame, small: bool | None = None, distinct: bool = True) -> DataFrame:
-    """Every (stay, cohort, rule set, include flag) where a fact row matches a code rule.
+                      code_rules: DataFrame) -> DataFrame:
+    """(stay, cohort, rule set, include flag) for every fact row that matches a code rule, repeats included.
 
     The qualifier test ``coalesce(rule, '') = trim(coalesce(fact, ''))`` is an
-    equality, so each fact table meets the broadcast code rules in a hash
-    join on the qualifier key; only the LIKE test is a filter after it. The
-    result is not yet restricted to candidate pairs.
+    equality, so facts meet the code rules in an equi-join on the qualifiers;
+    only the LIKE test is a filter after it. The result is not yet restricted
+    to candidate pairs.
     """
-    settings = rules.select("disease_id", "diag_selector", "proc_selector")
-    keyed_rules = code_rules.join(settings, "disease_id")
-    if small is None:
-        small = fits_broadcast(keyed_rules)
-
-    def rules_of(rule_set: str) -> DataFrame:
-        r = (keyed_rules.where(F.col("rule_set") == rule_set)
-             .withColumn("_cat", F.coalesce("match_dxcategory", F.lit("")))
+    settings = rules.select("disease_id", "diag_selector", "proc_selector").distinct()
+    coded = (code_rules.withColumn("_cat", F.coalesce("match_dxcategory", F.lit("")))
              .withColumn("_seq", F.coalesce("match_sequenceno", F.lit(""))))
-        return F.broadcast(r) if small else r
 
     dx = (diagnoses
           .withColumn("_cat", F.trim(F.coalesce("dx_category", F.lit(""))))
           .withColumn("_seq", F.trim(F.coalesce("sequence_no", F.lit("")))))
-    dx_rules = rules_of("icd10")
-    dx_hits = (dx.join(dx_rules, ["_cat", "_seq"])
+    dx_hits = (dx.join(coded.where("rule_set = 'icd10'"), ["_cat", "_seq"]).join(settings, "disease_id")
                .where(_matched(_pick(F.col("diag_selector"), DIAGNOSIS_CODE_COLUMNS, "statistics_code"),
-                               _pick(F.col("diag_selector"), DIAGNOSIS_NAME_COLUMNS, "statistics_name")))
-               .select("visit_number", "disease_id", "rule_set", "exclude_0_include_1"))
+                               _pick(F.col("diag_selector"), DIAGNOSIS_NAME_COLUMNS, "statistics_name"))))
 
     sp = procedures.withColumn("_seq", F.trim(F.coalesce("sequence_no", F.lit(""))))
-    sp_rules = rules_of("cm3").drop("_cat")
-    sp_hits = (sp.join(sp_rules, ["_seq"])
+    sp_hits = (sp.join(coded.where("rule_set = 'cm3'"), "_seq").join(settings, "disease_id")
                .where(_matched(_pick(F.col("proc_selector"), PROCEDURE_CODE_COLUMNS, "procedure_code"),
-                               F.col("procedure_name")))
-               .select("visit_number", "disease_id", "rule_set", "exclude_0_include_1"))
-    hits = dx_hits.unionByName(sp_hits)
-    return hits.distinct() if distinct else hits
+                               F.col("procedure_name"))))
+    found = [*PAIR, "rule_set", "exclude_0_include_1"]
+    return dx_hits.select(*found).unionByName(sp_hits.select(*found))
 
 
 def candidate_code_matches(candidates: DataFrame, matches: DataFrame) -> DataFrame:
@@ -374,31 +332,56 @@ def _kind(rule_set: str, include: int) -> Column:
     return (F.col("rule_set") == rule_set) & (F.col("exclude_0_include_1") == include)
 
 
-def code_rule_outcomes(pairs: DataFrame, matches: DataFrame, code_rules: DataFrame,
-                       small_rules: bool = True) -> DataFrame:
-    """One row per candidate pair with a boolean column per code-rule stage.
+def code_rule_hits(matches: DataFrame) -> DataFrame:
+    """One row per matched pair: ``_hit_<i>`` tells whether a rule of code stage ``i`` matched."""
+    return matches.groupBy(*PAIR).agg(*[F.max(_kind(rule_set, include)).alias(f"_hit_{i}")
+                                        for i, (_, rule_set, include, _, _) in enumerate(CODE_STAGES)])
+
+
+def code_stage_cohorts(rules: DataFrame, code_rules: DataFrame) -> DataFrame:
+    """One row per cohort: ``_on_<i>`` tells whether its gate of code stage ``i`` is open and it has such rules."""
+    stages = list(enumerate(CODE_STAGES))
+    gates = rules.select("disease_id", *[(F.col(gate) == 1).alias(f"_gate_{i}") for i, (_, _, _, gate, _) in stages],
+                         *[F.lit(False).alias(f"_has_{i}") for i, _ in stages])
+    kinds = code_rules.select("disease_id", *[F.lit(False).alias(f"_gate_{i}") for i, _ in stages],
+                              *[_kind(rule_set, include).alias(f"_has_{i}") for i, (_, rule_set, include, _, _) in stages])
+    return gates.unionByName(kinds).groupBy("disease_id").agg(
+        *[F.coalesce(F.max(f"_gate_{i}") & F.max(f"_has_{i}"), F.lit(False)).alias(f"_on_{i}") for i, _ in stages])
 
-    The matches are reduced to four flags per pair in one aggregation (partial
-    aggregation runs map-side), the cohorts' rule kinds come from the small
-    rule table, and one join to the candidate pairs gives every outcome:
+
+def _rejected_by_code() -> list[Column]:
+    """For each code stage, whether it rejects a pair with that stage's ``_on_`` and (possibly NULL) ``_hit_``."""
+    hits = [F.coalesce(F.col(f"_hit_{i}"), F.lit(False)) for i in range(len(CODE_STAGES))]
+    return [F.col(f"_on_{i}") & (hit if on_match else ~hit)
+            for i, ((*_, on_match), hit) in enumerate(zip(CODE_STAGES, hits))]
+
+
+def code_rule_outcomes(pairs: DataFrame, hits: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """One row per candidate pair with a boolean column per code-rule stage.
 
     * missing_required_*: gate on, the cohort has include rules of the set,
       and no include rule matched;
     * excluded_*: gate on and some exclude rule matched.
     """
-    found = matches.groupBy(*PAIR).agg(*[F.max(_kind(rs, inc)).alias(f"_hit_{i}")
-                                         for i, (_, rs, inc, _, _) in enumerate(CODE_STAGES)])
-    kinds = code_rules.groupBy("disease_id").agg(*[F.max(_kind(rs, inc)).alias(f"_has_{i}")
-                                                   for i, (_, rs, inc, _, _) in enumerate(CODE_STAGES)])
-    kinds = F.broadcast(kinds) if small_rules else kinds
-    joined = pairs.join(found, PAIR, "left").join(kinds, "disease_id", "left")
-    outcomes = []
-    for i, (name, _, _, gate, rejects_on_match) in enumerate(CODE_STAGES):
-        hit = F.coalesce(F.col(f"_hit_{i}"), F.lit(False))
-        has = F.coalesce(F.col(f"_has_{i}"), F.lit(False))
-        gated = F.coalesce(F.col(gate) == 1, F.lit(False))
-        outcomes.append((gated & (hit if rejects_on_match else (has & ~hit))).alias(name))
-    return joined.select(*PAIR, *outcomes)
+    return (pairs.join(hits, PAIR, "left").join(cohorts, "disease_id")
+            .select(*PAIR, *[c.alias(name) for c, (name, *_) in zip(_rejected_by_code(), CODE_STAGES)]))
+
+
+def code_rule_survivors(visits: DataFrame, rules: DataFrame, hits: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """Candidate keys that no code rule rejects, without listing the candidates that lack a required match.
+
+    Stays of cohorts that require a match come from the matches, and their age
+    is checked afterwards. The other cohorts take every stay of a fitting age
+    but those with an excluded code.
+    """
+    requires = any_of([F.col(f"_on_{i}") for i, (*_, on_match) in enumerate(CODE_STAGES) if not on_match])
+    judged = hits.join(cohorts, "disease_id").select(*PAIR, requires.alias("_requires"), any_of(_rejected_by_code()).alias("_rejected"))
+    bounds = rules.select("disease_id", "age_start", "age_end").distinct()
+    matched = (judged.where("_requires and not _rejected").join(distinct_stays(visits), "visit_number")
+               .join(bounds, "disease_id").where(_in_bounds()).select(*KEY_COLUMNS))
+    free = rules.join(cohorts.where(requires), "disease_id", "left_anti")
+    unmatched = subtract_by_key(age_candidate_keys(visits, free), judged.where("not _requires and _rejected"), PAIR)
+    return matched.unionByName(unmatched)
 
 
 # ------------------------------------------------------------------- the job
@@ -426,60 +409,66 @@ class CohortPlan:
         self.custom_rules = collect_custom_rules(tables.rules, tables.custom_rules)
         if validate:
             validate_custom_rules({k: with_candidate_columns(s, tables) for k, s in tables.sources().items()}, self.custom_rules)
-        # One size check of the configuration tables; every branch reuses it.
-        self.small_rules = all_fit_broadcast(tables.rules, tables.code_rules)
-        keys = age_candidate_keys(tables.visits, tables.rules, self.small_rules)
-        if materialize:
-            # Every rejection step and report reads the candidates; write their
-            # four key columns once to the shared checkpoint folder instead of
-            # recomputing the range join per branch (the branches prune it
-            # differently, so Spark cannot reuse one shuffle). This also cuts
-            # the lineage: a lost executor re-reads the checkpoint.
-            checkpoint_root(keys.sparkSession)
-            keys = keys.checkpoint(eager=True)
-        self.keys = keys
-        self.candidates = with_cohort_columns(keys, tables.rules, self.small_rules)
-        self.pairs = candidate_pairs(keys, tables.rules, self.small_rules)
-        self._matches = None
-        self._rejections = None
-
-    @property
+        self._materialize = materialize
+
+    def _stored(self, keys: DataFrame) -> DataFrame:
+        """``keys`` written once to the shared checkpoint folder, for the steps that each read them."""
+        if not self._materialize:
+            return keys
+        checkpoint_root(keys.sparkSession)
+        return keys.checkpoint(eager=True)
+
+    @functools.cached_property
+    def keys(self) -> DataFrame:
+        """Every stay with every cohort of a fitting age, for reports on what was rejected."""
+        return self._stored(age_candidate_keys(self.tables.visits, self.tables.rules))
+
+    @functools.cached_property
+    def candidates(self) -> DataFrame:
+        return with_cohort_columns(self.keys, self.tables.rules)
+
+    @functools.cached_property
     def matches(self) -> DataFrame:
-        if self._matches is None:
-            t = self.tables
-            self._matches = code_rule_matches(t.diagnoses, t.procedures, t.rules, t.code_rules, self.small_rules)
-        return self._matches
+        t = self.tables
+        return code_rule_matches(t.diagnoses, t.procedures, t.rules, t.code_rules)
+
+    @functools.cached_property
+    def stage_cohorts(self) -> DataFrame:
+        return code_stage_cohorts(self.tables.rules, self.tables.code_rules)
 
     def code_matches(self) -> DataFrame:
-        return candidate_code_matches(self.keys, self.matches)
+        return candidate_code_matches(self.keys, self.matches.distinct())
 
     def rejections(self) -> dict[str, DataFrame]:
-        if self._rejections is None:
-            self._rejections = self._build_rejections()
         return self._rejections
 
-    @functools.cached_property
-    def custom(self) -> DataFrame:
+    def rejected_by_custom_rules(self, keys: DataFrame) -> DataFrame:
+        """The pairs among ``keys`` that a stored predicate rejects."""
         sources = self.tables.sources()
         own = [r for r in self.custom_rules if reads_only(sources[r.rule_type], r)]
         mixed = [r for r in self.custom_rules if r not in own]
-        rejected = custom_rule_rejections(self.keys, sources, own)
-        return rejected.unionByName(candidate_rule_rejections(self.candidates, sources, mixed)).distinct() if mixed else rejected
+        rejected = custom_rule_rejections(keys, sources, own)
+        if not mixed:
+            return rejected
+        candidates = with_cohort_columns(keys, self.tables.rules)
+        return rejected.unionByName(candidate_rule_rejections(candidates, sources, mixed)).distinct()
+
+    @functools.cached_property
+    def custom(self) -> DataFrame:
+        return self.rejected_by_custom_rules(self.keys)
 
     def custom_rejections(self) -> DataFrame:
         return self.custom
 
     @functools.cached_property
     def outcomes(self) -> DataFrame:
-        t = self.tables
-        hits = code_rule_matches(t.diagnoses, t.procedures, t.rules, t.code_rules, self.small_rules,
-                                 distinct=False)
-        return code_rule_outcomes(self.pairs, hits, t.code_rules, self.small_rules)
+        return code_rule_outcomes(self.keys.select(*PAIR).distinct(), code_rule_hits(self.matches), self.stage_cohorts)
 
     def code_outcomes(self) -> DataFrame:
         return self.outcomes
 
-    def _build_rejections(self) -> dict[str, DataFrame]:
+    @functools.cached_property
+    def _rejections(self) -> dict[str, DataFrame]:
         outcomes = self.code_outcomes()
         out = {"custom_rule": self.custom_rejections()}
         for name, *_ in CODE_STAGES:
@@ -494,9 +483,10 @@ class CohortPlan:
         return self.custom_rejections().withColumn("stage_index", F.lit(0)).unionByName(code)
 
     def classification(self) -> DataFrame:
-        """Candidates minus every rejected pair, projected to three columns."""
-        rejected = self.tagged_rejections().select(*PAIR)
-        return (subtract_by_key(self.keys, rejected, PAIR)
+        """Stays that pass every rule of a cohort, projected to three columns."""
+        t = self.tables
+        passed = self._stored(code_rule_survivors(t.visits, t.rules, code_rule_hits(self.matches), self.stage_cohorts))
+        return (subtract_by_key(passed, self.rejected_by_custom_rules(passed), PAIR)
                 .select("visit_number", "disease_id", "discharge_date"))
 
     def audit(self) -> DataFrame:
@@ -529,7 +519,6 @@ class CohortPlan:
     def sizes(self) -> DataFrame:
         """Distinct stays and rows per cohort and discharge month (yyyyMM)."""
         names = self.tables.rules.select("disease_id", "disease_name")
-        names = F.broadcast(names) if self.small_rules else names
         return (self.classification()
                 .withColumn("discharge_month", F.expr("discharge_date div 100").cast("int"))
                 .groupBy("disease_id", "discharge_month")

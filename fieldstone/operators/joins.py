@@ -1,10 +1,4 @@
-"""Join helpers shared by the jobs.
-
-Broadcasting is only safe for a side whose size is known to be bounded. These
-helpers count the side first (the sides offered here are configuration
-tables, so the count is one tiny job) and hand back a broadcast hint only
-under the bound; otherwise the caller's shuffle-based plan is used.
-"""
+"""Conditions and joins shared by the jobs."""
 
 from __future__ import annotations
 
@@ -13,29 +7,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a configuration table may have and still be shipped
-# whole to every task.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counts at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def all_fit_broadcast(*dfs: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when every frame has at most ``max_rows`` rows; one Spark job for all of them."""
-    if not dfs:
-        return True
-    tagged = [df.limit(max_rows + 1).select(F.lit(i).alias("_t")) for i, df in enumerate(dfs)]
-    counts = reduce(DataFrame.unionByName, tagged).groupBy("_t").count().collect()
-    return all(r["count"] <= max_rows for r in counts)
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when its size is under the bound, else ``df`` unchanged."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
 
 def any_of(conditions: list[Column]) -> Column:
     """OR of the conditions (FALSE for none)."""

@@ -1,9 +1,8 @@
 """Cohort classification on small invented stays with the rows each stage must reject."""
 
 import pytest
-from pyspark.sql import functions as F
 
-from fieldstone.operators.cohorts import CohortPlan, CohortTables, CustomRule, InvalidRuleError
+from fieldstone.operators.cohorts import CohortPlan, CohortTables, CustomRule, InvalidRuleError, age_candidate_keys
 from fieldstone.plans import cohort
 from tests.compare import spark_rows
 
@@ -151,17 +150,23 @@ def test_funnel_and_sizes_agree_with_classification(spark, sf001):
     assert sizes.agg({"rows": "sum"}).first()[0] == classified.count()
 
 
-def test_binned_age_join_equals_broadcast_join(spark, sf001):
-    tables = cohort.load_cohort_tables(spark, sf001)
-    from fieldstone.operators.cohorts import age_candidates
-    broadcast = spark_rows(age_candidates(tables.visits, tables.rules, small_rules=True))
-    binned = spark_rows(age_candidates(tables.visits, tables.rules, small_rules=False))
-    assert binned == broadcast
+def test_age_join_keeps_exact_bounds(spark):
+    ages = [-5.0, -1.0, 0.0, 17.0, 17.5, 18.0, 149.5, 400.0, float("nan"), None]
+    bounds = [(0, 17), (17, 18), (18, 18), (-9, -1), (150, 500), (30, 20), (None, 40), (0, None), (-2_000_000_000, 2_000_000_000)]
+    visits = spark.createDataFrame([(f"v{i}", age, 20180101, 1, "a") for i, age in enumerate(ages)], VISITS)
+    rules = spark.createDataFrame([_rule(i, lo, hi, 0, 0, 0, 0, 1) for i, (lo, hi) in enumerate(bounds)], RULES)
+    got = {(r.visit_number, r.disease_id) for r in age_candidate_keys(visits, rules).collect()}
+    assert got == {(f"v{i}", j) for i, age in enumerate(ages) for j, (lo, hi) in enumerate(bounds)
+                   if None not in (age, lo, hi) and lo <= age <= hi}
 
 
-def test_binned_join_without_ages(spark):
-    from fieldstone.operators.cohorts import age_candidate_keys
+def test_classification_equals_candidates_minus_rejections_on_repeated_cohorts(spark):
     tables = worked_example(spark)
-    no_ages = tables.visits.withColumn("patient_age", F.lit(None).cast("float"))
-    assert age_candidate_keys(no_ages, tables.rules, small_rules=False).count() == 0
-    assert age_candidate_keys(tables.visits, tables.rules, small_rules=False).count() == 10
+    # Cohort 1 again, with other ages and its code rules switched off.
+    tables.rules = tables.rules.unionByName(spark.createDataFrame([_rule(1, 0, 30, 1, 0, 0, 0, 1)], RULES))
+    plan = CohortPlan(tables)
+    kept = plan.keys
+    for rejected in plan.rejections().values():
+        kept = kept.join(rejected, ["visit_number", "disease_id"], "left_anti")
+    expected = kept.select("visit_number", "disease_id", "discharge_date")
+    assert expected.count() and spark_rows(plan.classification()) == spark_rows(expected)

@@ -63,6 +63,24 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(kind.startswith("ARRAY<OBJECT") & (F.json_array_length(listed) == 1), F.lit(False))
 
 
+# One JSON number and what comes before it since the last one: strings as a whole, then anything but digits and quotes.
+_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+# Marks a number kept as text: a code point that Unicode never assigns to a character.
+_MARK = "\ufdd0"
+
+
+def json_fields(text: Column) -> Column:
+    """The top-level fields of a JSON object as a string map, with numbers exactly as written.
+
+    Spark's JSON functions print numbers anew (1.50 as 1.5). Here each number
+    is read as a marked string, and the marks are removed from the result.
+    """
+    marked = F.regexp_replace(text, _NUMBER, f'$1"{_MARK}$2"')
+    fields = F.from_json(marked, "map<string,string>")
+    return F.transform_values(fields, lambda _, v: F.regexp_replace(
+        F.regexp_replace(v, f'"{_MARK}([^"]*)"', "$1"), f"^{_MARK}", ""))
+
+
 def with_parsed(df: DataFrame, name: str, expr: Column) -> DataFrame:
     """Add column ``name`` = ``expr``, evaluated once per row.
 

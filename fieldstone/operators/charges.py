@@ -107,7 +107,8 @@ def choose_split_keys(keys: DataFrame, n: int, key: str = "row_key",
     """
     if n <= 1:
         return []
-    widths = keys.agg(F.min(F.octet_length(key)).alias("lo"), F.max(F.octet_length(key)).alias("hi")).first()
+    widths = keys.agg(F.min(F.octet_length(key)).alias("lo"), F.max(F.octet_length(key)).alias("hi"),
+                      F.min(key).alias("first")).first()
     if widths["lo"] is None:
         return []
     if widths["lo"] == widths["hi"] and widths["hi"] <= 7:
@@ -119,8 +120,7 @@ def choose_split_keys(keys: DataFrame, n: int, key: str = "row_key",
         ranged = keys.repartitionByRange(n, key).select(F.spark_partition_id().alias("_p"), key)
         firsts = ranged.groupBy("_p").agg(F.min(key).alias("start")).orderBy("_p").collect()
         splits = sorted({bytes(r["start"]) for r in firsts[1:]})
-    low = keys.agg(F.min(key)).first()[0]
-    return [s for s in splits if low is None or s > bytes(low)]
+    return [s for s in splits if s > bytes(widths["first"])]
 
 
 def range_id_of(key: Column, splits: list[bytes]) -> Column:
@@ -169,7 +169,7 @@ def bulk_load_rows(keyed: DataFrame, value_columns: list[str], ts: int, splits:
     files are written in (the family is one constant, so it does not change
     the order). Each cell carries the ``range_id`` of the given split keys.
     """
-    parts = partitions or max(len(splits) + 1, keyed.sparkSession.sparkContext.defaultParallelism)
+    parts = partitions or max(len(splits) + 1, shuffle_partitions(keyed.sparkSession))
     cells = (_cell_texts(keyed, value_columns)
              .repartitionByRange(parts, "row_key", "qualifier")
              .groupBy("row_key", "qualifier").agg(F.max("value").alias("value"))

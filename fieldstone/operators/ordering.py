@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from fieldstone.session import checkpoint_root
+from fieldstone.session import checkpoint_root, shuffle_partitions
 
 
 def positions_within(df: DataFrame, group: list[str], order: list[str], name: str = "position",
@@ -30,7 +30,7 @@ def positions_within(df: DataFrame, group: list[str], order: list[str], name: st
     spark = df.sparkSession
     checkpoint_root(spark)
     keys = group + order
-    fine = partitions or max(spark.sparkContext.defaultParallelism * 2, 2)
+    fine = partitions or shuffle_partitions(spark)
     tagged = (df.repartitionByRange(fine, *keys).sortWithinPartitions(*keys)
               .withColumn("_id", F.monotonically_increasing_id())
               .withColumn("_part", F.shiftright("_id", 33))

@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 
 from fieldstone.functions.text import is_json_object, with_parsed
 from fieldstone.functions.times import format_in_zone
+from fieldstone.session import checkpoint_root, shuffle_partitions
 
 GPS_TOPIC = "veh.gps"
 ALARM_TOPIC = "veh.alarm"
@@ -219,8 +220,7 @@ def dedup_messages(messages: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ lateness
 
-def arrival_buckets(events: DataFrame, broker_time: str = "timestamp", buckets: int | None = None,
-                    bounds_from: DataFrame | None = None) -> DataFrame:
+def arrival_buckets(events: DataFrame, broker_time: str = "timestamp", buckets: int | None = None) -> DataFrame:
     """Add ``_t`` (arrival time in microseconds) and ``_bucket``: quantile-balanced arrival ranges.
 
     Bucket bounds are distributed approximate quantiles of the arrival time,
@@ -228,13 +228,9 @@ def arrival_buckets(events: DataFrame, broker_time: str = "timestamp", buckets:
     times always share a bucket. Only the bounds reach the driver.
     """
     spark = events.sparkSession
-    n = buckets or max(2 * spark.sparkContext.defaultParallelism, 2)
+    n = buckets or shuffle_partitions(spark)
     tagged = events.withColumn("_t", F.unix_micros(F.col(broker_time)).cast("double"))
-    # Bounds only balance the work, so they may come from a cheaper superset of
-    # the arrivals (for example the raw topic's timestamps, with no decoding).
-    source = tagged if bounds_from is None else bounds_from.select(
-        F.unix_micros(F.col(broker_time)).cast("double").alias("_t"))
-    cuts = source.approxQuantile("_t", [i / n for i in range(1, n)], 1e-3) if n > 1 else []
+    cuts = tagged.approxQuantile("_t", [i / n for i in range(1, n)], 1e-3) if n > 1 else []
     splits = sorted({float("-inf"), float("inf"), *cuts})
     if len(splits) < 3:
         splits = sorted({*splits, 0.0})
@@ -242,7 +238,7 @@ def arrival_buckets(events: DataFrame, broker_time: str = "timestamp", buckets:
 
 
 def with_lateness(events: DataFrame, event_time: str = "event_time", broker_time: str = "timestamp",
-                  buckets: int | None = None, bounds_from: DataFrame | None = None) -> DataFrame:
+                  buckets: int | None = None) -> DataFrame:
     """Add ``behind``: (highest event time of strictly earlier arrivals) - own event time.
 
     The running maximum over arrival order is computed in two levels so no
@@ -252,7 +248,7 @@ def with_lateness(events: DataFrame, event_time: str = "event_time", broker_time
     adds the arrivals earlier in that bucket. NULL when nothing arrived
     earlier.
     """
-    tagged = arrival_buckets(events, broker_time, buckets, bounds_from)
+    tagged = arrival_buckets(events, broker_time, buckets)
     per_bucket = tagged.groupBy("_bucket").agg(F.max(event_time).alias("_bmax"))
     carried = per_bucket.select(
         "_bucket",
@@ -267,28 +263,29 @@ def with_lateness(events: DataFrame, event_time: str = "event_time", broker_time
             .drop("_bucket", "_before", "_t"))
 
 
-def on_time(events: DataFrame, lateness: int = LATENESS_SECONDS, bounds_from: DataFrame | None = None) -> DataFrame:
+def on_time(events: DataFrame, lateness: int = LATENESS_SECONDS) -> DataFrame:
     """Events at most ``lateness`` seconds behind the highest event time of earlier arrivals."""
-    with_b = with_lateness(events, bounds_from=bounds_from)
+    with_b = with_lateness(events)
     return with_b.where(F.col("behind").isNull() | (F.col("behind") <= lateness)).drop("behind")
 
 
-def _alarm_arrivals(messages: DataFrame) -> DataFrame:
-    """Arrival times of all alarm-topic messages (no decoding), for bucket bounds."""
-    return messages.where(F.col("topic") == ALARM_TOPIC).select("timestamp")
-
-
 def alarm_rows_with_time(messages: DataFrame) -> DataFrame:
-    """Parsed alarms plus the broker timestamp."""
+    """The short columns of each alarm that lateness, windows and pairs read, plus the broker timestamp.
+
+    Those jobs read the alarms several times, so the messages are decoded once
+    and these columns are kept in the shared checkpoint folder.
+    """
+    checkpoint_root(messages.sparkSession)
     m = F.col("m")
-    return alarm_events(messages).select(
+    alarms = alarm_events(messages).select(
         *POSITION, "timestamp", _s(m.ProcessKey, "").alias("process_key"),
         _num(m.Alarm.AlertTypeID, "int").alias("alert_type_id"), _num(m.Alarm.TimeStamp, "bigint").alias("event_time"))
+    return alarms.checkpoint(eager=True)
 
 
 def late_alarms(messages: DataFrame, lateness: int = LATENESS_SECONDS) -> DataFrame:
     """Alarms more than ``lateness`` seconds behind earlier arrivals, with how far behind."""
-    return (with_lateness(alarm_rows_with_time(messages), bounds_from=_alarm_arrivals(messages))
+    return (with_lateness(alarm_rows_with_time(messages))
             .where(F.col("behind") > lateness)
             .select(*POSITION, "process_key", "event_time", F.col("timestamp").alias("broker_time"),
                     F.col("behind").cast("bigint").alias("behind")))
@@ -310,7 +307,7 @@ def first_per_window(events: DataFrame, key: str, size: str, slide: str | None =
 def alarm_first_per_sliding_window(messages: DataFrame, size: str = "20 seconds", slide: str = "5 seconds",
                                    lateness: int = LATENESS_SECONDS) -> DataFrame:
     """First on-time alarm and alarm count per vehicle and sliding event-time window."""
-    alarms = on_time(alarm_rows_with_time(messages), lateness, _alarm_arrivals(messages))
+    alarms = on_time(alarm_rows_with_time(messages), lateness)
     firsts = first_per_window(alarms, "process_key", size, slide)
     return firsts.select("process_key", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                          F.col("_first.partition").alias("first_partition"),
@@ -337,7 +334,7 @@ def repeated_alarm_pairs(messages: DataFrame, type_id: int = 2, within: int = 20
     predecessor among the per-(vehicle, hour) last alarms, a table of one row
     per vehicle-hour.
     """
-    alarms = (on_time(alarm_rows_with_time(messages), lateness, _alarm_arrivals(messages))
+    alarms = (on_time(alarm_rows_with_time(messages), lateness)
               .where(F.col("alert_type_id") == type_id))
     alarms = alarms.withColumn("_day", F.floor(F.col("event_time") / bucket_seconds).cast("bigint"))
     order = ["event_time", "partition", "offset"]

@@ -96,3 +96,19 @@ def test_search_of_written_records(spark, sf001, scratch):
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, PL.link_check_search(spark, sf001).collect()))
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(sdate,20260315)" in plan and "props" not in plan
+
+
+def test_json_numbers_stay_as_written(spark):
+    line = (r'{"a":1.50,"b":1e3, "c" : -0.0 ,"s":"7 \"8\" -9","n2":12345678901234567890.10,"t":true,"z":null,'
+            r'"d":{"$date":10.0,"x":"1.0"},"l":[1.0, "2", -3E+2]}')
+    good, bad = L.json_map(_lines(spark, [line]))
+    assert bad.count() == 0
+    assert good.first().props == {
+        "a": "1.50", "b": "1e3", "c": "-0.0", "s": '7 "8" -9', "n2": "12345678901234567890.10", "t": "true", "z": "null",
+        "d": '{"$date":10.0,"x":"1.0"}', "l": '[1.0,"2",-3E+2]'}
+
+
+def test_long_escaped_text_beside_a_number(spark):
+    memo = "\\n" * 100_000
+    good, _ = L.json_map(_lines(spark, ['{"memo":"' + memo + '","free":2.0}']))
+    assert good.first().props == {"memo": "\n" * 100_000, "free": "2.0"}

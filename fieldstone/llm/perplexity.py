@@ -1,6 +1,12 @@
-"""Quality rules for documents: repetition and length counts, and n-gram perplexity bands.
+"""Quality rules for documents: repetition and length counts, and perplexity bands for symbols and words.
 
-The language model is an interpolated modified Kneser-Ney model over n-grams
+Two models see each text, and it must lie in its language's band for both.
+The word model gives a word the Kneser-Ney continuation probability: how many
+different words precede it in its language's texts. Junk made of plausible
+letters has words that nothing else uses. Every word of the corpus has its
+exact count: frequent words are sent to every task, all others are joined.
+
+The symbol model also judges texts that are not written in words. It is an interpolated modified Kneser-Ney model over n-grams
 of ``ORDER`` text symbols. UTF-8 bytes are folded into 64 symbols (letters
 without case for lower case, one symbol for capitals, one for digits, one for
 each common sign), so a corpus of any size has at most 64**ORDER = 2**24
@@ -17,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from fieldstone.llm import words as W
 from fieldstone.llm.scratch import Scratch, unused_name
@@ -29,9 +35,12 @@ SYMBOL_FILTER = np.zeros(256, bool)
 SYMBOL_FILTER[[ord(c) for c in "#*$%&|<>"]] = True
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
 BAND_WIDTH = 6.0
+FREQUENT_SHARE = 1 << 20  # a word is frequent from this part of all words on, so at most this many are
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-MEASURES = StructType([*[StructField(c, LongType()) for c in COUNTS], StructField("log_perplexity", DoubleType())])
+MEASURES = StructType([*[StructField(c, LongType()) for c in COUNTS], StructField("log_perplexity", DoubleType()),
+                       StructField("frequent_log_p", DoubleType()), StructField("rare", ArrayType(LongType()))])
+PERPLEXITIES = ["log_perplexity", "log_word_perplexity"]
 
 
 def _symbols() -> np.ndarray:
@@ -106,7 +115,12 @@ class Model:
 
 def _discounts(n: np.ndarray) -> np.ndarray:
     """Modified Kneser-Ney discounts for counts 0, 1, 2 and 3 or more, kept inside (0, count)."""
-    t = [max(1, int((n == k).sum())) for k in range(1, 5)]
+    return _discounts_from([int((n == k).sum()) for k in range(1, 5)])
+
+
+def _discounts_from(low: list[int]) -> np.ndarray:
+    """The discounts, given how many counts are 1, 2, 3 and 4."""
+    t = [max(1, k) for k in low]
     y = t[0] / (t[0] + 2 * t[1])
     raw = [k - (k + 1) * y * t[k] / t[k - 1] for k in (1, 2, 3)]
     return np.array([0.0, *[min(max(d, 0.1), k - 0.1) for k, d in zip((1, 2, 3), raw)]])
@@ -139,6 +153,59 @@ def train(docs: DataFrame, text: str = "text") -> Model:
     return fit(counts["code"].to_numpy(), counts["n"].to_numpy())
 
 
+def word_keys(texts: W.Texts, found: W.Spans, lang: np.ndarray) -> np.ndarray:
+    """A hash of each word and its text's language, given as a hash for each text."""
+    return W.mix(W.hash_spans(texts.data, found.starts, found.ends) ^ lang.view(np.uint64)[found.row]).view(np.int64)
+
+
+def count_words(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
+    """``word``, ``uses``, ``n``: how often each word of a language occurs, and after how many different words.
+
+    Neighbours are told apart by 32 bits, so that among a million of one word's about a hundred are missed.
+    """
+    def run(batches):
+        for batch in batches:
+            for part in W.slices(batch, 0):
+                texts = W.from_arrow(part.column(0))
+                found = W.spans(texts)
+                word = word_keys(texts, found, part.column(1).to_numpy())
+                before = np.zeros(len(word), np.int32)
+                before[1:] = np.where(found.row[1:] == found.row[:-1], word[:-1].astype(np.int32), 0)
+                _, first, uses = np.unique(W.mix(word.view(np.uint64)) + before.astype(np.uint64), return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(word[first]), pa.array(before[first]), pa.array(uses.astype(np.int32))],
+                                                 names=["word", "before", "uses"])
+
+    pairs = docs.select(text, F.xxhash64(lang).alias("lang")).mapInArrow(run, "word long, before int, uses int")
+    return (pairs.groupBy("word", "before").agg(F.sum("uses").alias("uses"))
+            .groupBy("word").agg(F.sum("uses").alias("uses"), F.count(F.lit(1)).alias("n")))
+
+
+@dataclass
+class WordModel:
+    """Log probabilities of all words: frequent ones as sorted arrays, the others as a table ``word, log_p``."""
+
+    words: np.ndarray
+    log_p: np.ndarray
+    rare: DataFrame
+
+
+def train_words(docs: DataFrame, scratch: Scratch, text: str = "text", lang: str = "lang") -> WordModel:
+    """Count the words of every text and give each its probability among the words of all languages.
+
+    A language's share of the corpus moves the scores of all its texts alike, and its band with them.
+    """
+    words = scratch.store(count_words(docs, text, lang), "words")
+    of = lambda k: F.count(F.when(F.col("n") == k, 1))
+    uses, total, kinds, *low = words.agg(F.sum("uses"), F.sum("n"), F.count(F.lit(1)), *[of(k) for k in range(1, 5)]).first()
+    d = _discounts_from(low)
+    spare = (d[1] * low[0] + d[2] * low[1] + d[3] * (kinds - low[0] - low[1])) / max(kinds, 1)
+    discount = F.when(F.col("n") == 1, float(d[1])).when(F.col("n") == 2, float(d[2])).otherwise(float(d[3]))
+    priced = words.withColumn("log_p", F.log((F.col("n") - discount + float(spare)) / float(total or 1)))
+    frequent = F.col("uses") * FREQUENT_SHARE >= (uses or 0)
+    sent = priced.where(frequent).select("word", "log_p").toArrow().sort_by("word")
+    return WordModel(sent["word"].to_numpy(), sent["log_p"].to_numpy(), priced.where(~frequent).select("word", "log_p"))
+
+
 def rule_counts(texts: W.Texts, spans: W.Spans) -> list[np.ndarray]:
     """For each text the columns ``COUNTS``."""
     rows, data = len(texts), texts.data
@@ -177,45 +244,72 @@ def log_perplexity(texts: W.Texts, table: np.ndarray) -> pa.Array:
     return pa.array(-total / np.maximum(n, 1), mask=n == 0)
 
 
-def measure(docs: DataFrame, model: Model, keep: list[str], text: str = "text") -> DataFrame:
-    """The columns ``keep`` with the rule counts and the log perplexity of each whole text."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def measure(docs: DataFrame, keep: list[str], scratch: Scratch) -> DataFrame:
+    """The columns ``keep`` with the rule counts and both log perplexities of each whole ``text``.
+
+    The models are trained on all of ``docs(text, lang)``.
+    """
+    context = docs.sparkSession.sparkContext
+    words = train_words(docs, scratch)
+    shared, frequent = context.broadcast(train(docs)), context.broadcast((words.words, words.log_p))
     cache: dict[str, np.ndarray] = {}
 
-    def compute(column: pa.Array) -> list[pa.Array]:
+    def run(batches):
         if "table" not in cache:
             cache["table"] = shared.value.table()
-        texts = W.from_arrow(column)
-        counts = rule_counts(texts, W.spans(texts))
-        return [*[pa.array(c) for c in counts], log_perplexity(texts, cache["table"])]
-
-    return W.with_text_columns(docs, text, MEASURES, compute, keep)
+        known, log_p = frequent.value
+        for batch in batches:
+            for part in W.slices(batch, 0):
+                texts = W.from_arrow(part.column(0))
+                found = W.spans(texts)
+                word = word_keys(texts, found, part.column(1).to_numpy())
+                at = np.minimum(np.searchsorted(known, word), max(0, len(known) - 1))
+                hit = known[at] == word if len(known) else np.zeros(len(word), bool)
+                score = np.bincount(found.row[hit], log_p[at[hit]], len(texts)).astype(float)
+                upto = np.concatenate([[0], np.cumsum(W.per_row(found.row[~hit], None, len(texts)))])
+                rare = pa.ListArray.from_arrays(pa.array(upto, pa.int32()), pa.array(word[~hit]))
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[2:], *[pa.array(c) for c in rule_counts(texts, found)], log_perplexity(texts, cache["table"]),
+                     pa.array(score), rare], names=[*part.schema.names[2:], *MEASURES.fieldNames()])
+
+    key = F.xxhash64(F.col("lang").isNull(), "lang", "text").alias("version")
+    source = docs.select(F.col("text").alias("__text"), F.xxhash64("lang").alias("__lang"), key, *keep)
+    seen = scratch.store(source.mapInArrow(run, StructType([*source.schema.fields[2:], *MEASURES.fields])), "seen")
+    # The mean over a text's rare words is the same however often the text occurs.
+    means = (seen.select("version", F.explode("rare").alias("word")).join(words.rare.hint("merge"), "word")
+             .groupBy("version").agg(F.avg("log_p").alias("rare_log_p")))
+    total = F.col("frequent_log_p") + F.coalesce(F.size("rare") * F.col("rare_log_p"), F.lit(0.0))
+    return (seen.join(means.hint("merge"), "version", "left")
+            .withColumn("log_word_perplexity", F.when(F.col("n_words") > 0, -total / F.col("n_words")))
+            .select("version", *keep, *COUNTS, *PERPLEXITIES))
 
 
 def bands(measured: DataFrame, lang: str = "lang", width: float = BAND_WIDTH) -> DataFrame:
-    """``lang``, ``low``, ``high``: the perplexities a document of a language may have.
+    """``lang`` and, for each perplexity, the lowest and highest that a document of a language may have.
 
-    The band reaches ``width`` times the distance from the median to the
+    A band reaches ``width`` times the distance from the median to the
     outer quartiles on either side, so its place follows the bulk of a
     language's documents and not a fixed share of them.
     """
-    q = F.percentile_approx("log_perplexity", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 2000)
-    return (measured.where(F.col("log_perplexity").isNotNull()).groupBy(F.col(lang).alias("band_lang")).agg(q.alias("q"))
-            .select("band_lang", (F.col("q")[1] - width * F.greatest(F.col("q")[1] - F.col("q")[0], F.lit(0.01))).alias("low"),
-                    (F.col("q")[1] + width * F.greatest(F.col("q")[2] - F.col("q")[1], F.lit(0.01))).alias("high")))
+    quartiles = [F.percentile_approx(c, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 2000).alias(c) for c in PERPLEXITIES]
+    ends = [limit for c in PERPLEXITIES for q in [F.col(c)] for limit in (
+        (q[1] - width * F.greatest(q[1] - q[0], F.lit(0.01))).alias(f"low_{c}"),
+        (q[1] + width * F.greatest(q[2] - q[1], F.lit(0.01))).alias(f"high_{c}"))]
+    return measured.groupBy(F.col(lang).alias("band_lang")).agg(*quartiles).select("band_lang", *ends)
 
 
 def judge(measured: DataFrame, limits: DataFrame, lang: str = "lang") -> DataFrame:
-    """Add ``base_failed`` (too short or repetitive) and ``kept`` (neither that nor outside its language's band)."""
+    """Add ``base_failed`` (too short or repetitive) and ``kept`` (neither that nor outside a band of its language)."""
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    outside = (F.col("log_perplexity") < F.col("low")) | (F.col("log_perplexity") > F.col("high"))
-    joined = measured.join(limits, measured[lang].eqNullSafe(limits["band_lang"]), "left")
-    return (joined.withColumn("base_failed", failed)
-            .withColumn("kept", ~failed & ~F.coalesce(outside, F.lit(False))).drop("band_lang", "low", "high"))
+    kept = ~failed
+    for c in PERPLEXITIES:
+        kept = kept & F.coalesce(F.col(c).between(F.col(f"low_{c}"), F.col(f"high_{c}")), F.lit(True))
+    joined = measured.join(F.broadcast(limits), measured[lang].eqNullSafe(limits["band_lang"]), "left")
+    return joined.withColumn("base_failed", failed).withColumn("kept", kept).drop(*limits.columns)
 
 
 def quality_verdicts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
-    """One row per document with its rule counts, log perplexity, ``base_failed`` and ``kept``.
+    """One row per document with its rule counts, log perplexities, ``base_failed`` and ``kept``.
 
     Null texts count as empty and fail by length. Documents without a
     language form a language of their own. Repeated rows are judged alike.
@@ -223,22 +317,19 @@ def quality_verdicts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     """
     scratch = Scratch(docs.sparkSession, "quality-rules")
     narrow = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
-    measured = scratch.store(measure(narrow, train(narrow), ["doc_id", "lang"]), "measured")
+    measured = scratch.store(measure(narrow, ["doc_id", "lang"], scratch).drop("version"), "measured")
     return judge(measured, scratch.store(bands(measured), "bands"))
 
 
 def keep_good(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     """The rows of ``docs`` that pass the quality rules, with all their columns.
 
-    Each row is judged by its own text, so repeated ids or rows need no care,
-    and texts are measured again instead of being shuffled to their verdicts.
+    Each row is judged by its own text and language, so repeated ids or rows need no care.
     """
     scratch = Scratch(docs.sparkSession, "quality-rules")
     narrow = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang"))
-    model = train(narrow)
-    limits = scratch.store(bands(measure(narrow, model, ["lang"])), "bands")
-    columns = [unused_name(docs, f"doc_{i}") for i in range(len(docs.columns))]
-    renamed = docs.toDF(*columns)
-    by = dict(zip(docs.columns, columns))
-    judged = judge(measure(renamed, model, columns, by[text]), limits, by[lang])
-    return judged.where("kept").select(*columns).toDF(*docs.columns)
+    measured = scratch.store(measure(narrow, ["lang"], scratch), "measured")
+    version = unused_name(docs, "version")
+    poor = judge(measured, scratch.store(bands(measured), "bands")).where(~F.col("kept")).select(F.col("version").alias(version)).distinct()
+    marked = docs.withColumn(version, F.xxhash64(F.col(lang).isNull(), lang, text))
+    return marked.join(poor.hint("merge"), version, "left_anti").select(*docs.columns)

@@ -4,8 +4,9 @@ A window is ``WINDOW`` consecutive words. Each window is filed under its seed,
 the ``SEED``-word run in it with the smallest hash, so equal windows have equal
 seeds. Neighbouring windows with one seed form a fragment, and only fragments
 whose seed occurs again can hold repeated text. Equal fragments are counted
-first, with the earliest of them; that settles copies of any number. Fragments
-that share a seed but differ are dealt into shards. A shard builds a compressed
+first, with the earliest of them; that settles copies of any number. Where very
+many different fragments share a seed, their windows are counted in the same
+way. Other fragments that share a seed but differ are dealt into shards. A shard builds a compressed
 FM-index of its fragments and streams them past it: backward search gives each
 window's other occurrences, and the windows with an earlier one are reported.
 """
@@ -60,22 +61,16 @@ def _list_fragments(batches):
 
 
 def _cut_words(batches):
-    """The word hashes of listed fragments; those of crowded seeds are cut into windows dealt by their content."""
+    """The word hashes of listed fragments."""
     for batch in batches:
         for part in W.slices(batch, 2):
             texts = W.from_arrow(part.column(2))
             found = W.spans(texts)
             hashes = W.hash_spans(texts.data, found.starts, found.ends)
-            windows = W.runs(hashes, WINDOW)
             asked = part.column(3)
             row = np.repeat(np.arange(part.num_rows), asked.value_lengths().to_numpy())
-            start, n, shard, crowded = (asked.flatten().field(i).to_numpy(zero_copy_only=False) for i in range(4))
-            times = np.where(crowded, n, 1)
-            step = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-            row, start, n, shard, crowded = (np.repeat(c, times) for c in (row, start + 0, n, shard, crowded))
-            start, n = start + step, np.where(crowded, 1, n)
+            start, n, shard = (asked.flatten().field(i).to_numpy(zero_copy_only=False) for i in range(3))
             begin = np.searchsorted(found.row, row) + start
-            shard = np.where(crowded, windows[begin].view(np.int64), shard)
             size = n + WINDOW - 1
             upto = np.concatenate([[0], np.cumsum(size)])
             words = hashes[np.repeat(begin - upto[:-1], size) + np.arange(upto[-1])]
@@ -85,6 +80,23 @@ def _cut_words(batches):
                  pa.array(shard), lists], names=[*KEY, "start", "n", "shard", "words"])
 
 
+def _list_windows(batches):
+    """Each window of listed fragments, with a hash of its words."""
+    for batch in batches:
+        for part in W.slices(batch, 2):
+            texts = W.from_arrow(part.column(2))
+            found = W.spans(texts)
+            windows = W.runs(W.hash_spans(texts.data, found.starts, found.ends), WINDOW)
+            asked = part.column(3)
+            start, n = (asked.flatten().field(i).to_numpy(zero_copy_only=False) for i in range(2))
+            row = np.repeat(np.repeat(np.arange(part.num_rows), asked.value_lengths().to_numpy()), n)
+            start = np.repeat(start, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            content = windows[np.searchsorted(found.row, row) + start]
+            yield pa.RecordBatch.from_arrays(
+                [*[part.column(i).take(pa.array(row)) for i in (0, 1)], pa.array(start, pa.int32()), pa.array(content.view(np.int64))],
+                names=[*KEY, "start", "content"])
+
+
 def repeated_windows(words: np.ndarray, size: np.ndarray) -> np.ndarray:
     """For fragments in order of place, a bit for each window that also starts earlier.
 
@@ -196,18 +208,27 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     classes = scratch.store(shared.groupBy("seed", "content").agg(
         F.min(F.struct(*KEY, "start", "n")).alias("first"), F.count(F.lit(1)).alias("members")), "classes")
     variants = scratch.store(classes.groupBy("seed").agg(F.count(F.lit(1)).alias("variants")).where("variants > 1"), "variants")
-    shards = max(1, -(-(variants.agg(F.sum("variants")).first()[0] or 0) // SHARD_FRAGMENTS))
-    asked = (classes.join(variants, "seed").select(
-        "first.*", F.pmod(F.xxhash64("seed"), F.lit(shards)).alias("shard"), (F.col("variants") > SHARD_FRAGMENTS // 4).alias("crowded"))
-        .groupBy(*KEY).agg(F.collect_list(F.struct("start", "n", "shard", "crowded")).alias("asked")))
-    asked = scratch.store(asked, "asked")
-    distinct = texts.join(asked, _same(texts, asked, KEY)).select(texts["doc_id"], texts["version"], "text", "asked")
-    cut = distinct.mapInArrow(_cut_words, f"{key}, start int, n int, shard long, words array<long>")
+    crowded = F.col("variants") > SHARD_FRAGMENTS // 4
+    total, n_crowded = variants.agg(F.sum("variants"), F.count_if(crowded)).first()
+    shards = max(1, -(-(total or 0) // SHARD_FRAGMENTS))
+    differing = classes.join(variants, "seed").select("first.*", F.pmod(F.xxhash64("seed"), F.lit(shards)).alias("shard"), "variants")
+
+    def with_texts(wanted: Column, fields: list[str], name: str) -> DataFrame:
+        asked = scratch.store(differing.where(wanted).groupBy(*KEY).agg(F.collect_list(F.struct(*fields)).alias("asked")), name)
+        return texts.join(asked, _same(texts, asked, KEY)).select(texts["doc_id"], texts["version"], "text", "asked")
+
+    place = F.struct(*KEY, "start")
+    later = ~place.eqNullSafe(F.struct("first.doc_id", "first.version", "first.start"))
+    cut = with_texts(~crowded, ["start", "n", "shard"], "asked").mapInArrow(_cut_words, f"{key}, start int, n int, shard long, words array<long>")
     late = scratch.store(cut.repartition("shard").sortWithinPartitions("shard")
                          .mapInArrow(_search_shards, f"{key}, start int, n int, mask long"), "late")
+    if n_crowded:
+        windows = scratch.store(with_texts(crowded, ["start", "n"], "crowded").mapInArrow(_list_windows, f"{key}, start int, content long"), "windows")
+        earliest = windows.groupBy("content").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("uses")).where("uses > 1")
+        late = late.unionByName(windows.join(earliest, "content").where(later).select(*KEY, "start", F.lit(1).alias("n"), F.lit(1).cast("long").alias("mask")))
 
     copied = classes.where("members > 1").select("seed", "content", "first")
-    again = (shared.join(copied, ["seed", "content"]).where(~F.struct(*KEY, "start").eqNullSafe(F.struct("first.doc_id", "first.version", "first.start")))
+    again = (shared.join(copied, ["seed", "content"]).where(later)
              .select(*KEY, "start", "n", (F.expr("shiftleft(1L, n)") - 1).alias("mask")))
     struck = scratch.store(again.unionByName(late).groupBy(*KEY).agg(F.collect_list(F.struct("start", "n", "mask")).alias("struck")), "struck")
     joined = texts.join(struck, _same(texts, struck, KEY), "left").select(texts["doc_id"], "text", "struck")

@@ -28,9 +28,10 @@ KINDS = ("assign", "access", "hex", "guess")
 ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-#: A credential word, at most a few joining words or signs, and the value.
+#: A name with a credential word, at most a few joining words or signs, and the value.
 CONTEXT = re.compile(
-    r"""(?ai)\b(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|api[_ -]?key|(?:access|private|auth)[_ -]?key)\b"""
+    r"""(?ai)(?<![a-z0-9])(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|api[_ -]?key|(?:access|private|auth)[_ -]?key)"""
+    r"""(?:[_-](?!(?:ur[il]|link|path|file|dir|name|endpoint|policy|hint)\b)[a-z0-9]{1,32}){0,4}\b"""
     r"""["']?(?:\x20+(?:is|was)\b|\x20*(?::=|=>|[:=]))\x20*["'`]?([^\s"'`,;<>]{8,})""")
 MIN_LOG10_GUESSES = 12.0
 PRICED_CHARS = 64  # a longer value is priced in stretches of this length

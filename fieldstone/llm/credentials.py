@@ -34,7 +34,6 @@ CONTEXT = re.compile(
     r"""(?:[_-](?!(?:ur[il]|link|path|file|dir|name|endpoint|policy|hint)\b)[a-z0-9]{1,32}){0,4}\b"""
     r"""["']?(?:\x20+(?:is|was)\b|\x20*(?::=|=>|[:=]))\x20*["'`]?([^\s"'`,;<>]{8,})""")
 MIN_LOG10_GUESSES = 12.0
-PRICED_CHARS = 64  # a longer value is priced in stretches of this length
 WALKS = ("`1234567890-=", "qwertyuiop[]\\", "asdfghjkl;'", "zxcvbnm,./", "1qaz", "2wsx", "3edc", "4rfv", "5tgb", "6yhn",
          "7ujm", "0987654321", "abcdefghijklmnopqrstuvwxyz", "zyxwvutsrqponmlkjihgfedcba")
 DAY, MONTH = r"(?:3[01]|[12]\d|0?[1-9])", r"(?:1[0-2]|0?[1-9])"
@@ -58,14 +57,17 @@ def _brute(text: str) -> float:
     return 1.0 if text.isdigit() else 1.42 if text.isascii() and text.isalpha() else 1.52
 
 
-def log10_guesses(value: str, ranks: dict[str, int]) -> float:
-    """log10 of the guesses for the cheapest segmentation of ``value``; each further part costs a factor of 2."""
-    if len(value) > PRICED_CHARS:
-        return sum(log10_guesses(value[i:i + PRICED_CHARS], ranks) for i in range(0, len(value), PRICED_CHARS))
+def log10_guesses(value: str, ranks: dict[str, int], enough: float = MIN_LOG10_GUESSES) -> float:
+    """log10 of the guesses for the cheapest segmentation of ``value``; each further part costs a factor of 2.
+
+    Beginnings that already cost ``enough`` are not continued, so a dearer value may give infinity.
+    """
     low = value.lower()
     plain = low.translate(PLAIN)
     best = [0.0] + [math.inf] * len(value)
     for i in range(len(value)):
+        if best[i] >= enough:
+            continue
         here = best[i] + (math.log10(2) if i else 0.0)
 
         def offer(end: int, cost: float) -> None:

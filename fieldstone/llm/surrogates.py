@@ -79,10 +79,13 @@ def _substituted(value: Column, digest: Column) -> Column:
 
 
 def _named(identity: Column, gender: Column, digest: Column) -> Column:
-    """A surname of three syllables in the name's script, after a given name if the original has one."""
+    """A surname in the name's script, after a given name if the original has one.
+
+    Each attempt adds a syllable to the first four, so there are surnames for any number of people.
+    """
     def whole(script: str) -> Column:
         part = lambda words, at: F.element_at(F.split(F.lit(words), " "), _byte(digest, at) % 16 + 1)
-        surname = F.initcap(F.concat(*[part(SYLLABLES[script], i) for i in range(1, 5)]))
+        surname = F.initcap(F.array_join(F.transform(F.sequence(F.lit(1), F.col("attempt") + 4), lambda i: part(SYLLABLES[script], i)), ""))
         given = F.coalesce(*[F.when(gender == g, part(GIVEN[script, g], 0)) for g in ("male", "female", "neutral")])
         return F.when(identity.contains(" "), F.concat_ws(" ", given, surname)).otherwise(surname)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fieldstone.llm import embeddings, packing, site_quality, surrogates, toxicity
 from fieldstone.llm.jobs import RANK_FILE, tokenizer_file
+from fieldstone.llm.scratch import Scratch
 from tests.llm.rows import documents, prose
 
 
@@ -112,6 +113,21 @@ MADE_UP_PEOPLE = [  # invented personal data
 ]
 
 
+def test_surnames_do_not_run_out(spark, monkeypatch):
+    monkeypatch.setattr(surrogates, "SYLLABLES", {script: " ".join(["ba del"] * 8) for script in surrogates.SYLLABLES})  # 16 names of four
+    people = spark.range(60).selectExpr("'name' kind", "concat('person', id) identity", "'neutral' gender")
+    draws = []
+
+    class Counted(Scratch):
+        def store(self, df, name):
+            draws.append(name)
+            assert len(draws) < 40
+            return super().store(df, name)
+
+    got = surrogates.distinct_surrogates(people, "key", Counted(spark, "names")).collect()
+    assert len({r.surrogate for r in got}) == 60
+
+
 def test_surrogates_keep_form_and_identity(spark):
     docs = documents(spark, MADE_UP_PEOPLE).withColumn("n_replaced", F.lit("kept"))
     out = {r.doc_id: r for r in surrogates.replace_personal_data(docs, "key").collect()}

@@ -24,7 +24,7 @@ from pyspark.sql.window import Window
 
 from fieldstone.llm import words as W
 from fieldstone.llm.scratch import Scratch
-from fieldstone.llm.tokens import Tokenizer
+from fieldstone.llm.tokens import Tokenizer, added_tokens
 
 CAPACITY, END = 2048, 0
 PLACED = "sequence_id long, offset long"
@@ -66,10 +66,10 @@ def best_fit(counts: np.ndarray) -> np.ndarray:
     return np.array(sorted(plan), np.int64).reshape(-1, 4)
 
 
-def _pieces(ranks, capacity: int, end: int, with_ids: bool):
+def _pieces(ranks, added: dict[str, int], capacity: int, end: int, with_ids: bool):
     """Tokenize, cut what is longer than a sequence, and number the pieces of each length within the task."""
     def run(batches):
-        tokenizer, task = Tokenizer(ranks.value), TaskContext.get().partitionId()
+        tokenizer, task = Tokenizer(ranks.value, added), TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:
             for part in W.slices(batch, 1):
@@ -133,7 +133,7 @@ def pack(docs: DataFrame, rank_file: str, capacity: int = CAPACITY, end: int = E
     ranks = spark.sparkContext.broadcast(Path(rank_file).read_bytes())
     schema = docs.select(F.col(doc_id).alias("doc_id")).schema.simpleString()[len("struct<"):-1].replace(":", " ", 1)
     schema += ", piece int, start long, length long, ids_crc32 long, task int, rank long" + ", ids array<int>" * with_ids
-    pieces = scratch.store(docs.select(doc_id, text).mapInArrow(_pieces(ranks, capacity, end, with_ids), schema), "pieces")
+    pieces = scratch.store(docs.select(doc_id, text).mapInArrow(_pieces(ranks, added_tokens(rank_file), capacity, end, with_ids), schema), "pieces")
     by_task = scratch.store(pieces.groupBy("length", "task").agg(F.count(F.lit(1)).alias("n")), "by-task")
     counts = np.zeros(capacity + 1, np.int64)
     for length, n in by_task.groupBy("length").agg(F.sum("n")).collect():  # at most one row for each length

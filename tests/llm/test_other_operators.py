@@ -63,9 +63,9 @@ def test_best_fit_fills_sequences():
 
 def test_packed_ids_round_trip(spark):
     from tokenizers import Tokenizer
-    docs = documents(spark, ["<|endoftext|> is text here", "x y  z"])
+    docs = documents(spark, ["<|endoftext|> is text here", "two  <|endoftext|>\n\nends<|endoftext|><|endoftext|> <|endoftext|>", "<|endof", "text|> cut",
+                             "x y  z"])
     known = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
-    known.encode_special_tokens = True
     pieces = defaultdict(dict)
     places = defaultdict(list)
     for r in packing.pack(docs, tokenizer_file(RANK_FILE), with_ids=True).collect():

@@ -128,6 +128,17 @@ def test_surnames_do_not_run_out(spark, monkeypatch):
     assert len({r.surrogate for r in got}) == 60
 
 
+def test_shortened_names_and_numbers_keep_their_surrogate(spark):
+    texts = ["Mr John Smith of +1 (017) 555-7713", "Mr Smith of (017) 555-7713", "Mr Jack Smith of +49 (017) 555-7713"]  # invented people
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    full, short, other = (r.text for r in sorted(surrogates.replace_personal_data(docs, "key").collect()))
+    name, number = short.removeprefix("Mr ").split(" of ")
+    assert name != "Smith" and number != "(017) 555-7713"
+    assert re.fullmatch(rf"Mr \w+ {name} of \+1 {re.escape(number)}", full)
+    assert re.fullmatch(rf"Mr \w+ {name} of \+49 {re.escape(number)}", other)
+    assert full.split()[1] != other.split()[1]
+
+
 def test_surrogates_keep_form_and_identity(spark):
     docs = documents(spark, MADE_UP_PEOPLE).withColumn("n_replaced", F.lit("kept"))
     out = {r.doc_id: r for r in surrogates.replace_personal_data(docs, "key").collect()}

@@ -17,6 +17,7 @@ from fieldstone.functions.keys import int_to_bytes
 from fieldstone.functions.text import parse_int32
 from fieldstone.functions.times import format_in_zone
 from fieldstone.operators.ordering import positions_within
+from fieldstone.session import shuffle_partitions
 
 SALT_BUCKETS = 10
 CELL_FAMILY = "cf"

@@ -270,22 +270,22 @@ def on_time(events: DataFrame, lateness: int = LATENESS_SECONDS) -> DataFrame:
 
 
 def alarm_rows_with_time(messages: DataFrame) -> DataFrame:
-    """The short columns of each alarm that lateness, windows and pairs read, plus the broker timestamp.
-
-    Those jobs read the alarms several times, so the messages are decoded once
-    and these columns are kept in the shared checkpoint folder.
-    """
-    checkpoint_root(messages.sparkSession)
+    """The short columns of each alarm that lateness, windows and pairs read, plus the broker timestamp."""
     m = F.col("m")
-    alarms = alarm_events(messages).select(
+    return alarm_events(messages).select(
         *POSITION, "timestamp", _s(m.ProcessKey, "").alias("process_key"),
         _num(m.Alarm.AlertTypeID, "int").alias("alert_type_id"), _num(m.Alarm.TimeStamp, "bigint").alias("event_time"))
-    return alarms.checkpoint(eager=True)
+
+
+def stored_alarm_rows(messages: DataFrame) -> DataFrame:
+    """:func:`alarm_rows_with_time`, decoded once and kept in the shared checkpoint folder for jobs that read it several times."""
+    checkpoint_root(messages.sparkSession)
+    return alarm_rows_with_time(messages).checkpoint(eager=True)
 
 
 def late_alarms(messages: DataFrame, lateness: int = LATENESS_SECONDS) -> DataFrame:
     """Alarms more than ``lateness`` seconds behind earlier arrivals, with how far behind."""
-    return (with_lateness(alarm_rows_with_time(messages))
+    return (with_lateness(stored_alarm_rows(messages))
             .where(F.col("behind") > lateness)
             .select(*POSITION, "process_key", "event_time", F.col("timestamp").alias("broker_time"),
                     F.col("behind").cast("bigint").alias("behind")))
@@ -307,7 +307,7 @@ def first_per_window(events: DataFrame, key: str, size: str, slide: str | None =
 def alarm_first_per_sliding_window(messages: DataFrame, size: str = "20 seconds", slide: str = "5 seconds",
                                    lateness: int = LATENESS_SECONDS) -> DataFrame:
     """First on-time alarm and alarm count per vehicle and sliding event-time window."""
-    alarms = on_time(alarm_rows_with_time(messages), lateness)
+    alarms = on_time(stored_alarm_rows(messages), lateness)
     firsts = first_per_window(alarms, "process_key", size, slide)
     return firsts.select("process_key", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                          F.col("_first.partition").alias("first_partition"),
@@ -334,7 +334,7 @@ def repeated_alarm_pairs(messages: DataFrame, type_id: int = 2, within: int = 20
     predecessor among the per-(vehicle, hour) last alarms, a table of one row
     per vehicle-hour.
     """
-    alarms = (on_time(alarm_rows_with_time(messages), lateness)
+    alarms = (on_time(stored_alarm_rows(messages), lateness)
               .where(F.col("alert_type_id") == type_id))
     alarms = alarms.withColumn("_day", F.floor(F.col("event_time") / bucket_seconds).cast("bigint"))
     order = ["event_time", "partition", "offset"]

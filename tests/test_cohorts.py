@@ -60,6 +60,13 @@ def test_worked_example(spark):
     assert audit[("v1", 1)] is None
 
 
+def test_code_matches_name_the_rule_kinds_that_a_stay_meets(spark):
+    matches = CohortPlan(worked_example(spark)).code_matches()
+    assert sorted(tuple(r) for r in matches.collect()) == [
+        ("v1", 1, "icd10", 1), ("v2", 1, "icd10", 0), ("v2", 1, "icd10", 1),
+        ("v5", 2, "cm3", 1), ("v6", 2, "cm3", 0), ("v6", 2, "cm3", 1)]
+
+
 def test_stay_without_child_rows_fails_not_null_rule(spark):
     # v8 has no diagnoses: a comparison passes on the all-NULL row, "is not null" fails.
     passing = CohortPlan(worked_example(spark, [(3, "d3", 1, "dx_code like 'I%'")]))

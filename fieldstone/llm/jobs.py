@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldstone.llm import (credentials, embeddings, mixing, packing, passages, perplexity, simhash, site_quality, surrogates,
+from fieldstone.llm import (credentials, embeddings, importance, mixing, packing, passages, perplexity, simhash, site_quality, surrogates,
                            toxicity)
 from fieldstone.sources.tables import read_table
 
@@ -69,3 +69,8 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """What is left of every document without the 20-word passages that occur earlier in the corpus."""
     return passages.remove_repeats(read_table(spark, base, "documents"), digests=True)
+
+
+def target_resampling(spark: SparkSession, base: str) -> DataFrame:
+    """A tenth of the longer documents, drawn by how much their words resemble the benchmark's."""
+    return importance.resample(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))

@@ -3,8 +3,9 @@
 Two models see each text, and it must lie in its language's band for both.
 The word model gives a word the Kneser-Ney continuation probability: how many
 different words precede it in its language's texts. Junk made of plausible
-letters has words that nothing else uses. Every word of the corpus has its
-exact count: frequent words are sent to every task, all others are joined.
+letters has words that nothing else uses. Each word of the corpus keeps a sketch
+of 64 bytes of the words before it, so the size of what is shuffled follows the
+vocabulary and not the text. Frequent words are sent to every task, all others are joined.
 
 The symbol model also judges texts that are not written in words. It is an interpolated modified Kneser-Ney model over n-grams
 of ``ORDER`` text symbols. UTF-8 bytes are folded into 64 symbols (letters
@@ -17,11 +18,12 @@ text of the corpus is counted.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
@@ -30,11 +32,14 @@ from fieldstone.llm.scratch import Scratch, unused_name
 
 ORDER, BITS = 4, 6
 CODES = 1 << (ORDER * BITS)
+EMITTED = 1 << 18  # counters that a task returns at a time
 SIGNS = ".,;:!?'\"-()#*$%&|<>/@=_+"  # each has a symbol of its own
 SYMBOL_FILTER = np.zeros(256, bool)
 SYMBOL_FILTER[[ord(c) for c in "#*$%&|<>"]] = True
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
 BAND_WIDTH = 6.0
+TEXT_START = np.uint64(1 << 6)  # stands before a text's first word
+LEVELS, FULL = 8, 56  # masks of a word's neighbour sketch, and the bits at which one counts as full
 FREQUENT_SHARE = 1 << 20  # a word is frequent from this part of all words on, so at most this many are
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -83,17 +88,22 @@ def ngram_codes(texts: W.Texts) -> tuple[np.ndarray, np.ndarray]:
 
 def count_ngrams(docs: DataFrame, text: str = "text") -> DataFrame:
     """``code``, ``n``: how often each n-gram occurs in all texts. A task adds up its own before the shuffle."""
+    def counted(totals: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for i in range(0, CODES, EMITTED):
+            used = np.flatnonzero(totals[i:i + EMITTED])
+            yield pa.RecordBatch.from_arrays([pa.array(used + i, pa.int32()), pa.array(totals[used + i], pa.int64())], names=["code", "n"])
+
     def run(batches):
-        totals = np.zeros(CODES, np.int64)
+        totals, symbols = np.zeros(CODES, np.uint32), 0
         for batch in batches:
             for part in W.slices(batch, 0):
                 codes, _ = ngram_codes(W.from_arrow(part.column(0)))
-                found, n = np.unique(codes, return_counts=True)
-                totals[found] += n
-        codes = np.flatnonzero(totals)
-        for i in range(0, len(codes), 1 << 16):
-            some = codes[i:i + (1 << 16)]
-            yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), pa.array(totals[some])], names=["code", "n"])
+                if symbols + len(codes) >= 1 << 32:
+                    yield from counted(totals)
+                    totals[:], symbols = 0, 0
+                np.add.at(totals, codes, 1)
+                symbols += len(codes)
+        yield from counted(totals)
 
     return docs.select(text).mapInArrow(run, "code int, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
@@ -158,26 +168,51 @@ def word_keys(texts: W.Texts, found: W.Spans, lang: np.ndarray) -> np.ndarray:
     return W.mix(W.hash_spans(texts.data, found.starts, found.ends) ^ lang.view(np.uint64)[found.row]).view(np.int64)
 
 
-def count_words(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
-    """``word``, ``uses``, ``n``: how often each word of a language occurs, and after how many different words.
+def neighbour_bits(before: np.ndarray) -> list[np.ndarray]:
+    """One bit for each hash in ``LEVELS`` masks; mask k takes only one in 4**k of all hashes."""
+    bit = np.uint64(1) << (before & np.uint64(63))
+    level = np.zeros(len(before), np.int64)
+    for k in range(1, LEVELS):
+        level += (before >> np.uint64(6)) & np.uint64((1 << 2 * k) - 1) == 0
+    return [np.where(level >= k, bit, np.uint64(0)) for k in range(LEVELS)]
+
 
-    Neighbours are told apart by 32 bits, so that among a million of one word's about a hundred are missed.
+def distinct_neighbours() -> Column:
+    """The number of different hashes behind the masks, from the first level that is not nearly full.
+
+    A mask with b of its 64 bits set has seen about -64 ln(1 - b / 64) hashes.
+    Small numbers are nearly exact; from a hundred on the error is about 15 %.
     """
+    guess = None
+    for k in range(LEVELS):
+        bits = F.bit_count(f"level_{k}")
+        seen = -64.0 * 4 ** k * F.log(1 - F.least(bits, F.lit(63)) / 64)
+        guess = F.when(bits <= FULL, seen) if guess is None else guess.when(bits <= FULL, seen) if k < LEVELS - 1 else guess.otherwise(seen)
+    return F.greatest(F.round(guess), F.lit(1)).cast("long")
+
+
+def count_words(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
+    """``word``, ``uses``, ``n``: how often each word of a language occurs, and after about how many different words."""
+    masks = [f"level_{k}" for k in range(LEVELS)]
+
     def run(batches):
         for batch in batches:
             for part in W.slices(batch, 0):
                 texts = W.from_arrow(part.column(0))
                 found = W.spans(texts)
                 word = word_keys(texts, found, part.column(1).to_numpy())
-                before = np.zeros(len(word), np.int32)
-                before[1:] = np.where(found.row[1:] == found.row[:-1], word[:-1].astype(np.int32), 0)
-                _, first, uses = np.unique(W.mix(word.view(np.uint64)) + before.astype(np.uint64), return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(word[first]), pa.array(before[first]), pa.array(uses.astype(np.int32))],
-                                                 names=["word", "before", "uses"])
-
-    pairs = docs.select(text, F.xxhash64(lang).alias("lang")).mapInArrow(run, "word long, before int, uses int")
-    return (pairs.groupBy("word", "before").agg(F.sum("uses").alias("uses"))
-            .groupBy("word").agg(F.sum("uses").alias("uses"), F.count(F.lit(1)).alias("n")))
+                before = np.full(len(word), TEXT_START)
+                before[1:] = np.where(found.row[1:] == found.row[:-1], W.mix(word[:-1].view(np.uint64)), TEXT_START)
+                order = np.argsort(word)
+                first = np.flatnonzero(np.diff(word[order], prepend=~word[order[:1]]))
+                merged = [np.bitwise_or.reduceat(bits[order], first) if len(first) else bits for bits in neighbour_bits(before)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(word[order[first]]), pa.array(np.diff(first, append=len(word))), *[pa.array(m.view(np.int64)) for m in merged]],
+                    names=["word", "uses", *masks])
+
+    listed = docs.select(text, F.xxhash64(lang).alias("lang")).mapInArrow(run, "word long, uses long, " + ", ".join(f"{m} long" for m in masks))
+    return (listed.groupBy("word").agg(F.sum("uses").alias("uses"), *[F.bit_or(m).alias(m) for m in masks])
+            .select("word", "uses", F.least(distinct_neighbours(), F.col("uses")).alias("n")))
 
 
 @dataclass

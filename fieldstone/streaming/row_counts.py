@@ -1,14 +1,17 @@
 """Per-range row counters maintained from the mutation stream.
 
-Each row key's state lives in Spark's state store (``applyInPandasWithState``
-grouped by row key): per cell the greatest put ``seq``, and the greatest
-delete ``seq`` per row, family and cell. A row is live when some cell's last
-put is newer than every delete covering it, so the state is independent of
-the order mutations arrive in. For every row a micro-batch touches, the
-operator emits the change of liveness and of the fast counter; a
-``foreachBatch`` sink adds those per key range to the counters of the
-previous batch and writes them under the batch id, so a replayed batch
-(state store and counters are both versioned by batch) counts exactly once.
+Two stateful steps follow each other. The first keeps one state entry per cell:
+the greatest ``seq`` of its puts and of its deletes. Cells of a row are dealt
+into ``SPREAD`` groups, so a row with very many cells or mutations is tracked by
+many tasks, and a batch reads and writes the entries that it touches; only a
+delete of a whole row or family, which goes to all groups, reads the rest. The
+second step counts a row's groups with live cells, at most ``SPREAD`` of them,
+and tells when a row appears or disappears. State does not depend on the order
+in which mutations arrive.
+
+A ``foreachBatch`` sink adds these changes per key range to the counters of the
+previous batch and writes them under the batch id, so a replayed batch (state
+store and counters are both versioned by batch) counts exactly once.
 
 ``net_mutations`` is the fast counter (+1 per put, -1 per delete, seeded with
 the snapshot's rows); ``live_rows`` is exact. A snapshot of an existing table
@@ -19,80 +22,98 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.utils import AnalysisException
 
 from fieldstone.operators import cells as C
 
 MUTATION_COLUMNS = ["seq", "op", "row_key", "family", "qualifier"]
 SEED_OP = "seed"
+SPREAD = 16
+NEVER = -(1 << 62)  # before every sequence number
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+GROUP_SCHEMA = "row_key binary, live_groups int, net bigint, seeded boolean"
 DELTA_SCHEMA = "row_key binary, live_delta bigint, net_delta bigint"
-STATE_SCHEMA = (
-    "put_family array<string>, put_qualifier array<string>, put_seq array<bigint>, "
-    "row_delete bigint, family_delete_family array<string>, family_delete_seq array<bigint>, "
-    "cell_delete_family array<string>, cell_delete_qualifier array<string>, cell_delete_seq array<bigint>, "
-    "live boolean, seeded boolean"
-)
-
-
-def _bigger(current, seq):
-    return seq if current is None or seq > current else current
-
-
-def _is_live(puts: dict, row_delete, family_deletes: dict, cell_deletes: dict) -> bool:
-    for (family, qualifier), seq in puts.items():
-        covers = [d for d in (row_delete, family_deletes.get(family), cell_deletes.get((family, qualifier)))
-                  if d is not None]
-        if not covers or seq > max(covers):
-            return True
-    return False
-
-
-def _track_row(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (row_key,) = key
-    if state.exists:
-        (pf, pq, ps, row_delete, ff, fs, cf, cq, cs, was_live, seeded) = state.get
-        puts = {(f, q): s for f, q, s in zip(pf, pq, ps)}
-        family_deletes = dict(zip(ff, fs))
-        cell_deletes = {(f, q): s for f, q, s in zip(cf, cq, cs)}
-    else:
-        puts, row_delete, family_deletes, cell_deletes, was_live, seeded = {}, None, {}, {}, False, False
-    net = 0
-    seen_seed = False
-    for batch in batches:
-        for seq, op, family, qualifier in zip(batch["seq"], batch["op"], batch["family"], batch["qualifier"]):
-            seq = int(seq)
-            if op in ("put", SEED_OP):
-                puts[(family, qualifier)] = _bigger(puts.get((family, qualifier)), seq)
-                net += op == "put"
-                seen_seed |= op == SEED_OP
-            elif op == "delete":
-                net -= 1
-                if family is None:
-                    row_delete = _bigger(row_delete, seq)
-                elif qualifier is None:
-                    family_deletes[family] = _bigger(family_deletes.get(family), seq)
-                else:
-                    cell_deletes[(family, qualifier)] = _bigger(cell_deletes.get((family, qualifier)), seq)
-    if seen_seed and not seeded:
-        net += 1
-        seeded = True
-    live = _is_live(puts, row_delete, family_deletes, cell_deletes)
-    state.update(([f for f, _ in puts], [q for _, q in puts], list(puts.values()), row_delete,
-                  list(family_deletes), list(family_deletes.values()),
-                  [f for f, _ in cell_deletes], [q for _, q in cell_deletes], list(cell_deletes.values()),
-                  live, seeded))
-    yield pd.DataFrame({"row_key": [row_key], "live_delta": [int(live) - int(was_live)], "net_delta": [net]})
+
+
+class CellGroup(StatefulProcessor):
+    """Tracks some of a row's cells; says when the first of them appears or the last one goes."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        # A missing qualifier stands for the deletes of a whole family, a missing family for those of the row.
+        self.cells = handle.getMapState("cells", "family string, qualifier string", "put bigint, deleted bigint")
+        self.live = handle.getValueState("live", "cells bigint")
+
+    def _entry(self, cell: tuple) -> tuple[int, int]:
+        return tuple(self.cells.getValue(cell)) if self.cells.containsKey(cell) else (NEVER, NEVER)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        touched: dict[tuple, tuple[int, int]] = {}
+        net, seeded, sweeping = 0, False, False
+        for r in rows:
+            put, deleted = touched.get((r.family, r.qualifier), (NEVER, NEVER))
+            if r.op == "delete":
+                deleted, sweeping = max(deleted, r.seq), sweeping or r.qualifier is None
+                net -= r.counts
+            else:
+                put, seeded = max(put, r.seq), seeded or r.op == SEED_OP
+                net += r.op == "put"
+            touched[r.family, r.qualifier] = put, deleted
+
+        known = {tuple(cell): tuple(entry) for cell, entry in self.cells.iterator()} if sweeping else {}
+        for cell in {*touched, (None, None), *((family, None) for family, _ in touched)} - known.keys():
+            known[cell] = self._entry(cell)
+        before = self.live.get()[0] if self.live.exists() else 0
+        after = before - self._count_live(known)
+        for cell, (put, deleted) in touched.items():
+            known[cell] = max(put, known[cell][0]), max(deleted, known[cell][1])
+            self.cells.updateValue(cell, known[cell])
+        after += self._count_live(known)
+        if after != before:
+            self.live.update((after,))
+        yield Row(row_key=key[0], live_groups=(after > 0) - (before > 0), net=net, seeded=seeded)
+
+    @staticmethod
+    def _count_live(known: dict[tuple, tuple[int, int]]) -> int:
+        missing = (NEVER, NEVER)
+        return sum(put > max(deleted, known.get((family, None), missing)[1], known[None, None][1])
+                   for (family, qualifier), (put, deleted) in known.items())
+
+    def close(self) -> None:
+        pass
+
+
+class LiveRow(StatefulProcessor):
+    """Adds up a row's groups; a row is live while one of them has a live cell."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.row = handle.getValueState("row", "live_groups int, seeded boolean")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        before, was_seeded = self.row.get() if self.row.exists() else (0, False)
+        groups = list(rows)
+        after, seeded = before + sum(g.live_groups for g in groups), was_seeded or any(g.seeded for g in groups)
+        if (after, seeded) != (before, was_seeded):
+            self.row.update((after, seeded))
+        net = sum(g.net for g in groups) + (seeded and not was_seeded)
+        yield Row(row_key=key[0], live_delta=(after > 0) - (before > 0), net_delta=net)
+
+    def close(self) -> None:
+        pass
 
 
 def row_deltas(mutations: DataFrame) -> DataFrame:
     """Streaming changes of liveness and of the fast counter, per touched row and batch."""
-    return (mutations.select(*MUTATION_COLUMNS)
-            .groupBy("row_key")
-            .applyInPandasWithState(_track_row, DELTA_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout))
+    every = F.sequence(F.lit(0), F.lit(SPREAD - 1))
+    own = F.array(F.pmod(F.xxhash64("family", "qualifier"), F.lit(SPREAD)).cast("int"))
+    spread = (mutations.select(*MUTATION_COLUMNS).where(F.col("op").isin("put", "delete", SEED_OP))
+              .withColumn("group", F.explode(F.when((F.col("op") == "delete") & F.col("qualifier").isNull(), every).otherwise(own)))
+              .withColumn("counts", (F.col("qualifier").isNotNull() | (F.col("group") == 0)).cast("int")))
+    groups = spread.groupBy("row_key", "group").transformWithState(CellGroup(), GROUP_SCHEMA, "append", "None")
+    return groups.groupBy("row_key").transformWithState(LiveRow(), DELTA_SCHEMA, "append", "None")
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
@@ -145,9 +166,15 @@ def maintain_row_counts(mutations: DataFrame, state: str, checkpoint: str, split
     def handle(deltas: DataFrame, batch_id: int) -> None:
         apply_deltas(deltas.sparkSession, state, deltas, batch_id, splits)
 
-    return (row_deltas(source).writeStream.outputMode("update").foreachBatch(handle)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
+    writer = (row_deltas(source).writeStream.outputMode("append").foreachBatch(handle)
+              .option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "10 seconds"})))
+    # State per cell needs this store. A query keeps the settings that it started with.
+    usual = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKS_DB)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, usual) if usual else spark.conf.unset(STATE_STORE)
 
 
 def latest_counts(spark: SparkSession, state: str) -> DataFrame:

@@ -101,6 +101,26 @@ def test_row_counts_seeded_from_snapshot(spark, scratch):
     assert (row["net_mutations"], row["live_rows"]) == (2, 2)
 
 
+def test_row_counts_of_one_hot_row_over_batches_and_a_restart(spark, scratch):
+    schema = "seq bigint, op string, row_key binary, family string, qualifier string, ts bigint, value string"
+    src, state, ckpt = f"{scratch}/src", f"{scratch}/state", f"{scratch}/ckpt"
+
+    def arrive(name, rows):
+        """Store mutations ``(seq, op, family, qualifier)`` of the row, drain them, and return both counters."""
+        data = [(seq, op, bytearray(b"hot"), family, qualifier, seq, None) for seq, op, family, qualifier in rows]
+        spark.createDataFrame(data, schema).coalesce(1).write.parquet(f"{src}/{name}")
+        _drain(R.maintain_row_counts(_stream(spark, src), state, ckpt, splits=[], trigger=DRAIN))
+        (row,) = R.latest_counts(spark, state).collect()
+        return row["net_mutations"], row["live_rows"]
+
+    assert arrive("1", [(i, "put", f"C{i % 2}", f"q{i}") for i in range(300)]) == (300, 1)
+    assert arrive("2", [(400, "delete", "C0", None), (401, "delete", "C1", "q1")]) == (298, 1)
+    assert arrive("3", [(500, "delete", None, None)]) == (297, 0)
+    assert arrive("4", [(450, "put", "C0", "q0")]) == (298, 0)  # late: the row's delete is newer
+    assert arrive("5", [(501, "put", "C0", "q0")]) == (299, 1)
+    assert arrive("6", [(502, "delete", "C0", "q0")]) == (298, 0)
+
+
 def test_streaming_word_counts_emit_complete_windows(spark, scratch):
     rows = [("a b", "2026-03-01 00:00:01"), ("a", "2026-03-01 00:00:04"), ("b", "2026-03-01 00:00:06"),
             ("z", "2026-03-01 00:01:00")]

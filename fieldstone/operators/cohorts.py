@@ -18,6 +18,9 @@ Most cohorts require a matching code. The classification finds their stays
 from the matches and checks ages afterwards; only cohorts without such a rule
 are paired with every stay of a fitting age. Reports on rejected pairs need
 all of those pairs and build them on demand.
+
+Custom predicates that compare one column with a constant stay rows and are
+evaluated by a join (``rule_index``); only the others are compiled.
 """
 
 from __future__ import annotations
@@ -31,6 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
+from fieldstone.operators import rule_index
 from fieldstone.operators.joins import any_of, subtract_by_key
 from fieldstone.session import checkpoint_root
 
@@ -208,30 +212,26 @@ def custom_rule_rejections(candidates: DataFrame, sources: dict[int, DataFrame],
     """Pairs for which some custom predicate of their cohort is FALSE on some source row.
 
     Each source row is tested once against every distinct predicate of its
-    source and keeps the numbers of those that fail. Candidate pairs carry the
-    numbers of their cohort's predicates, meet the rows by stay, and are
-    rejected where the two lists overlap. A stay without source rows counts as
-    one all-NULL row, whose failures are computed once.
+    source. Only the failures go on, once for each stay and predicate, and
+    candidate pairs meet those of their cohort's predicates. A stay without
+    source rows counts as one all-NULL row, whose failures are computed once.
     """
     spark = candidates.sparkSession
     pairs = candidates.select(*PAIR).distinct()
     parts = []
     on_null = _null_row_outcomes(sources, custom)
     for rule_type in sorted({r.rule_type for r in custom}):
-        of_type = [r for r in custom if r.rule_type == rule_type]
+        of_type, source = [r for r in custom if r.rule_type == rule_type], sources[rule_type]
         expressions = sorted({r.expression for r in of_type})
         number = {e: i for i, e in enumerate(expressions)}
-        of_cohort: dict[int, list[int]] = {}
-        for r in of_type:
-            of_cohort.setdefault(r.disease_id, []).append(number[r.expression])
-        cohorts = spark.range(1).select(F.inline(F.array(*[
-            F.struct(F.lit(d).alias("disease_id"), F.lit(numbers).alias("_rules")) for d, numbers in sorted(of_cohort.items())])))
+        listed = pairs.join(spark.createDataFrame([(r.disease_id, number[r.expression]) for r in of_type], "disease_id int, _rule int"), "disease_id")
         failing = F.array_compact(F.array(*[F.when(_fails(e), F.lit(i)) for i, e in enumerate(expressions)]))
-        tested = sources[rule_type].select("visit_number", failing.alias("_failing"))
-        without_rows = F.lit([i for i, e in enumerate(expressions) if on_null[(rule_type, e)]]).cast("array<int>")
-        parts.append(pairs.join(cohorts, "disease_id").join(tested, "visit_number", "left")
-                     .where(F.arrays_overlap(F.coalesce("_failing", without_rows), "_rules")).select(*PAIR))
-    return reduce(DataFrame.unionByName, parts).distinct() if parts else pairs.limit(0)
+        failed = source.select("visit_number", F.explode(failing).alias("_rule")).distinct()
+        parts.append(listed.join(failed, ["visit_number", "_rule"], "left_semi"))
+        missed = [i for i, e in enumerate(expressions) if on_null[(rule_type, e)]]
+        if missed:
+            parts.append(listed.where(F.col("_rule").isin(missed)).join(source.select("visit_number"), "visit_number", "left_anti"))
+    return reduce(DataFrame.unionByName, [p.select(*PAIR) for p in parts]).distinct() if parts else pairs.limit(0)
 
 
 def with_candidate_columns(source: DataFrame, tables: CohortTables) -> DataFrame:
@@ -407,8 +407,11 @@ class CohortPlan:
         # Rules are checked before any data is touched, so a bad stored
         # predicate fails the job at once, naming its cohort.
         self.custom_rules = collect_custom_rules(tables.rules, tables.custom_rules)
+        as_rows = {r: rule_index.rule_row(r.disease_id, r.rule_type, r.expression, tables.sources()[r.rule_type]) for r in self.custom_rules}
+        self._rule_rows = [row for row in as_rows.values() if row]
+        self._compiled = [r for r, row in as_rows.items() if row is None]
         if validate:
-            validate_custom_rules({k: with_candidate_columns(s, tables) for k, s in tables.sources().items()}, self.custom_rules)
+            validate_custom_rules({k: with_candidate_columns(s, tables) for k, s in tables.sources().items()}, self._compiled)
         self._materialize = materialize
 
     def _stored(self, keys: DataFrame) -> DataFrame:
@@ -445,9 +448,11 @@ class CohortPlan:
     def rejected_by_custom_rules(self, keys: DataFrame) -> DataFrame:
         """The pairs among ``keys`` that a stored predicate rejects."""
         sources = self.tables.sources()
-        own = [r for r in self.custom_rules if reads_only(sources[r.rule_type], r)]
-        mixed = [r for r in self.custom_rules if r not in own]
+        own = [r for r in self._compiled if reads_only(sources[r.rule_type], r)]
+        mixed = [r for r in self._compiled if r not in own]
         rejected = custom_rule_rejections(keys, sources, own)
+        if self._rule_rows:
+            rejected = rejected.unionByName(rule_index.rejections(keys.select(*PAIR).distinct(), sources, self._rule_rows)).distinct()
         if not mixed:
             return rejected
         candidates = with_cohort_columns(keys, self.tables.rules)

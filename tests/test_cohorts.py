@@ -2,7 +2,9 @@
 
 import pytest
 
-from fieldstone.operators.cohorts import CohortPlan, CohortTables, CustomRule, InvalidRuleError, age_candidate_keys
+from fieldstone.operators import rule_index
+from fieldstone.operators.cohorts import (CohortPlan, CohortTables, CustomRule, InvalidRuleError, age_candidate_keys,
+                                          custom_rule_rejections)
 from fieldstone.plans import cohort
 from tests.compare import spark_rows
 
@@ -132,6 +134,38 @@ def test_rule_of_the_last_of_many_cohorts_still_rejects(spark):
     assert CohortPlan(tables).custom_rules == [CustomRule(12_000, 0, "patient_age < 30")]
 
 
+PREDICATES = ["patient_age >= 18", "PATIENT_AGE<30", "patient_age <> 80", "los_days = 1", "discharge_date is null", "dept_name is not null",
+              "dx_code like 'I21%'", "dx_code not like 'C__.1'", "dx_code > 'I21.0'", "sequence_no <= '1'", "dx_icd is not null", "dx_icd is null",
+              "sequence_no != '2'", "procedure_icd9 = '47.01'", "procedure_name not  like 'open%'", "procedure_code is null"]
+
+
+def test_rules_kept_as_rows_reject_what_their_expressions_reject(spark):
+    tables = worked_example(spark, [])
+    tables.visits = tables.visits.unionByName(spark.createDataFrame([("v1", float("nan"), None, None, None)], VISITS))
+    sources = tables.sources()
+    types = [next(t for t, source in sources.items() if p.lower().split()[0].split("<")[0] in source.columns) for p in PREDICATES]
+    rules = [CustomRule(i, t, p) for i, (t, p) in enumerate(zip(types, PREDICATES))]
+    pairs = tables.visits.select("visit_number").distinct().join(spark.range(len(rules)).selectExpr("int(id) disease_id"), how="cross")
+    rows = [rule_index.rule_row(r.disease_id, r.rule_type, r.expression, sources[r.rule_type]) for r in rules]
+    assert None not in rows
+    got = spark_rows(rule_index.rejections(pairs, sources, rows))
+    assert got == spark_rows(custom_rule_rejections(pairs, sources, rules)) and len({disease for _, disease in got}) > 12
+
+
+def test_other_predicates_are_compiled(spark):
+    sources = worked_example(spark).sources()
+    for predicate in ["patient_age < 1.5", "dept_name = 5", "dept_name = 'it''s'", "dept_name in ('a')", "los_days like '1'", "no_column = 1",
+                      "los_days = 1 or los_days = 2", "not dept_name is null"]:
+        assert rule_index.rule_row(1, 0, predicate, sources[0]) is None
+
+
+def test_plan_does_not_grow_with_simple_rules(spark):
+    few = CohortPlan(worked_example(spark, [(3, "d3", 0, "patient_age < 70")]))
+    many = CohortPlan(worked_example(spark, [(3, "d3", 0, f"patient_age < {n}") for n in range(70, 370)]))
+    size = [len(plan.custom._jdf.queryExecution().optimizedPlan().toString()) for plan in (few, many)]
+    assert size[1] < size[0] + 100
+
+
 def test_rule_may_name_candidate_columns(spark):
     plan = CohortPlan(worked_example(spark, [(3, "d3", 1, "patient_age < 80 or dx_code not like 'I%'")]))
     assert [tuple(r) for r in plan.rejections()["custom_rule"].collect()] == [("v2", 3)]

@@ -163,20 +163,22 @@ def key_range_splits(keys: DataFrame, n: int, key: str = "row_key") -> DataFrame
 
 def bulk_load_rows(keyed: DataFrame, value_columns: list[str], ts: int, splits: list[bytes],
                    family: str = CELL_FAMILY, partitions: int | None = None) -> DataFrame:
-    """Keyed rows as loadable cells: range-partitioned, de-duplicated and sorted with one shuffle.
+    """Keyed rows as loadable cells: range-partitioned, de-duplicated and sorted with one shuffle of rows.
 
-    The cells are range-partitioned on (row_key, qualifier); grouping on the
-    same keys then needs no second exchange, and its sort is the order the
-    files are written in (the family is one constant, so it does not change
-    the order). Each cell carries the ``range_id`` of the given split keys.
+    Rows are range-partitioned on their key, and rows that share one are merged
+    in place: of each column the greatest text stays. Only then does a row
+    become its cells, in qualifier order, so rows sorted by key give sorted
+    cells. Each cell carries the ``range_id`` of the given split keys.
     """
     parts = partitions or max(len(splits) + 1, shuffle_partitions(keyed.sparkSession))
-    cells = (_cell_texts(keyed, value_columns)
-             .repartitionByRange(parts, "row_key", "qualifier")
-             .groupBy("row_key", "qualifier").agg(F.max("value").alias("value"))
-             .sortWithinPartitions("row_key", "qualifier"))
-    return cells.select(range_id_of(F.col("row_key"), splits).alias("range_id"), "row_key",
-                        F.lit(family).alias("family"), "qualifier", F.lit(ts).cast("bigint").alias("ts"), "value")
+    rows = (keyed.select("row_key", *[_as_text(keyed, c).alias(c) for c in value_columns])
+            .repartitionByRange(parts, "row_key")
+            .groupBy("row_key").agg(*[F.max(c).alias(c) for c in value_columns])
+            .sortWithinPartitions("row_key"))
+    cells = F.array(*[F.struct(F.lit(c).alias("qualifier"), F.col(c).alias("value")) for c in sorted(value_columns)])
+    return rows.select("row_key", F.inline(F.filter(cells, lambda cell: cell.value.isNotNull()))).select(
+        range_id_of(F.col("row_key"), splits).alias("range_id"), "row_key",
+        F.lit(family).alias("family"), "qualifier", F.lit(ts).cast("bigint").alias("ts"), "value")
 
 
 def write_bulk_load(loaded: DataFrame, path: str) -> None:

@@ -183,3 +183,7 @@ def test_bulk_load_equals_cells_with_one_shuffle(spark, sf001):
     assert sorted(map(tuple, loaded.drop("range_id").collect())) == sorted(map(tuple, cells.collect()))
     plan = loaded._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange rangepartitioning") == 1 and "hashpartitioning" not in plan
+    assert plan.index("Generate inline") < plan.index("Exchange rangepartitioning")  # rows are shuffled, not cells
+    placed = loaded.select(F.spark_partition_id().alias("task"), F.monotonically_increasing_id().alias("at"), "row_key", "qualifier")
+    keys = [(bytes(r.row_key), r.qualifier) for r in placed.orderBy("task", "at").collect()]
+    assert keys == sorted(keys)

@@ -146,7 +146,7 @@ def test_repeated_pairs_stream_across_batches(spark, scratch):
     import datetime
     import json
 
-    from fieldstone.streaming.pairs import repeated_alarm_pairs
+    from fieldstone.streaming.patterns import repeated_alarm_pairs
 
     base = 1772323200
     t0 = datetime.datetime(2026, 3, 1)
@@ -225,7 +225,7 @@ def test_repeated_pairs_state_survives_restart(spark, scratch):
     import datetime
     import json
 
-    from fieldstone.streaming.pairs import repeated_alarm_pairs
+    from fieldstone.streaming.patterns import repeated_alarm_pairs
 
     base = 1772323200
     t0 = datetime.datetime(2026, 3, 1)
@@ -282,3 +282,12 @@ def test_alarm_windows_stream_restarts_from_checkpoint(spark, scratch):
     got = sorted((r["window_start"], r["alarms"]) for r in spark.read.parquet(out).collect()
                  if r["process_key"] == "a")
     assert [n for _, n in got] == [1, 2, 2, 2, 2, 1, 1, 1] and len(got) == len(set(got))
+
+
+def test_search_for_a_sequence_ignores_other_alarms_and_shares_later_steps():
+    from fieldstone.streaming.patterns import _packed, _unpacked, advance
+    searches, found = [], []
+    for time, kind in [(0, 2), (10, 2), (20, 11), (25, 2), (27, 7), (30, 12), (40, 12)]:  # invented alarms
+        searches = _unpacked(_packed(searches))
+        found += advance(searches, (time, 0, time, kind), (2, 11, 12), 30)
+    assert [[alarm[0] for alarm in match] for match in found] == [[0, 20, 30], [10, 20, 30]]

@@ -10,12 +10,16 @@ by distributed quantiles; no step collects more than one row per range.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from fieldstone.functions.keys import int_to_bytes
 from fieldstone.functions.text import parse_int32
 from fieldstone.functions.times import format_in_zone
+from fieldstone.operators.bitmaps import value_bitmaps
 from fieldstone.operators.ordering import positions_within
 from fieldstone.session import shuffle_partitions
 
@@ -226,3 +230,33 @@ def charge_cube(charges: DataFrame, zone: str = "Asia/Shanghai") -> DataFrame:
 def seller_totals(charges: DataFrame) -> DataFrame:
     """Number and total amount of charges per region and seller; NULLs form groups."""
     return charges.groupBy("ops_region", "seller_id").agg(F.count(F.lit(1)).alias("charges"), F.sum("amount").alias("total"))
+
+
+def seller_turnover(charges: DataFrame, days: int = 7, zone: str = "Asia/Shanghai") -> DataFrame:
+    """Active sellers per region and calendar day, and how many of them joined or dropped out since the day before.
+
+    A seller is active from a charge on for ``days`` days. Only the days on
+    which a seller's activity begins or ends are counted; active sellers are
+    their running sum over the calendar.
+    """
+    day = F.to_date(format_in_zone(F.unix_seconds("charged_at"), zone, "yyyy-MM-dd"))
+    seen = charges.select("ops_region", "seller_id", day.alias("day")).distinct()
+    by_day = Window.partitionBy("ops_region", "seller_id").orderBy("day")
+    near = lambda other: F.coalesce(F.abs(F.datediff(other, "day")) <= days, F.lit(False))
+    spells = (seen.where(F.col("seller_id").isNotNull())
+              .withColumn("begins", ~near(F.lag("day").over(by_day))).withColumn("ends", ~near(F.lead("day").over(by_day))))
+    first, last = seen.agg(F.min("day"), F.max("day")).first()
+    calendar = seen.select("ops_region").distinct().select("ops_region", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"))
+    changes = [calendar.select("ops_region", "day", F.lit(0).alias("gained"), F.lit(0).alias("lost")),
+               spells.where("begins").select("ops_region", "day", F.lit(1).alias("gained"), F.lit(0).alias("lost")),
+               spells.where("ends").select("ops_region", F.date_add("day", days).alias("day"), F.lit(0).alias("gained"), F.lit(1).alias("lost"))]
+    daily = (reduce(DataFrame.unionByName, changes).where(F.col("day") <= F.lit(last))
+             .groupBy("ops_region", "day").agg(F.sum("gained").alias("gained"), F.sum("lost").alias("lost")))
+    upto = Window.partitionBy("ops_region").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.select("ops_region", "day", F.sum(F.col("gained") - F.col("lost")).over(upto).alias("active"), "gained", "lost")
+
+
+def seller_bitmaps(charges: DataFrame, zone: str = "Asia/Shanghai") -> DataFrame:
+    """Each region's and local day's sellers as bitmaps, from which any subtotal can be counted exactly."""
+    day = format_in_zone(F.unix_seconds("charged_at"), zone, "yyyyMMdd").cast("int")
+    return value_bitmaps(charges, {"ops_region": F.col("ops_region"), "day": day}, "seller_id")

@@ -73,3 +73,32 @@ def vehicle_trips(messages: DataFrame, pause: int = PAUSE_SECONDS) -> DataFrame:
     return (trips.groupBy("process_key", "start_time")
             .agg(F.max("event_time").alias("end_time"), F.count(F.lit(1)).alias("points"), F.max("speed").alias("max_speed"),
                  F.sum("step").alias("distance_km")))
+
+
+def trip_alarms(messages: DataFrame, pause: int = PAUSE_SECONDS) -> DataFrame:
+    """The alarms that each vehicle raised during each of its trips: their number, number by type, and rate per 100 km.
+
+    Trips of a vehicle never overlap, so an alarm can only belong to the latest
+    trip that began by its time. Alarms are counted by type before they meet
+    the trips' distances.
+    """
+    checkpoint_root(messages.sparkSession)
+    trips = vehicle_trips(messages, pause).checkpoint()
+    first = messages.join(T.dedup_messages(messages).select("topic", "partition", "offset"), ["topic", "partition", "offset"], "left_semi")
+    named = F.col("process_key").isNotNull()
+    raised = T.parse_alarms(first).where(named).dropDuplicates(["partition", "offset"]).select("process_key", "event_time", F.lit(1).alias("alarm"), "alert_type_id",
+                                                       F.lit(None).cast("long").alias("ends"))
+    begun = trips.where(named).select("process_key", F.col("start_time").alias("event_time"), F.lit(0).alias("alarm"),
+                                      F.lit(None).cast("int").alias("alert_type_id"), F.col("end_time").alias("ends"))
+    events = raised.unionByName(begun).checkpoint()
+    trip = F.when(F.col("alarm") == 0, F.struct(F.col("event_time").alias("start_time"), "ends"))
+    placed = with_running_max(events, ["process_key"], "event_time", ["event_time"], trip, "trip", peers=True)
+    by_type = (placed.where((F.col("alarm") == 1) & (F.col("event_time") <= F.col("trip.ends")))
+               .groupBy("process_key", F.col("trip.start_time").alias("start_time"), "alert_type_id").agg(F.count(F.lit(1)).alias("n")))
+    counted = by_type.groupBy("process_key", "start_time").agg(
+        F.sum("n").alias("alarms"), F.map_from_entries(F.collect_list(F.struct("alert_type_id", "n"))).alias("alarm_types"))
+    alarms = F.coalesce("alarms", F.lit(0).cast("long"))
+    return trips.join(counted, ["process_key", "start_time"], "left").select(
+        "process_key", "start_time", "end_time", alarms.alias("alarms"),
+        F.coalesce("alarm_types", F.create_map().cast("map<int,bigint>")).alias("alarm_types"),
+        F.when(F.col("distance_km") >= 1, 100 * alarms / F.col("distance_km")).alias("per_100km"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fieldstone.operators import cells as C
 from fieldstone.operators import charges as G
 from fieldstone.operators import counts as K
+from fieldstone.operators.bitmaps import distinct_from_bitmaps
 from fieldstone.sources.jdbc import import_rows, keyed_cells
 from fieldstone.sources.tables import read_table
 
@@ -40,6 +41,21 @@ def run_apply_cell_mutations(spark: SparkSession, base: str, table: str, locatio
     return spark.read.parquet(location)
 
 
+SINCE = 1773619200000  # 2026-03-16T00:00:00Z, epoch ms
+
+
+def cell_changes_since(spark: SparkSession, base: str, since: int = SINCE) -> DataFrame:
+    """What changed in the table since ``since``, cell by cell."""
+    log = _mutations(spark, base)
+    return C.cell_changes(C.apply_mutations(log.where(F.col("ts") < since)), C.apply_mutations(log))
+
+
+def run_cell_changes_since(spark: SparkSession, base: str, copy: str, since: int = SINCE) -> DataFrame:
+    """Apply these changes to the stored copy of the table in the folder ``copy``; returns the copy's cells."""
+    C.update_copy(spark, copy, cell_changes_since(spark, base, since))
+    return C.read_copy(spark, copy)
+
+
 def upsert_cells(spark: SparkSession, base: str) -> DataFrame:
     """All puts merged into an empty table: per cell the newest (ts, seq) wins."""
     puts = _mutations(spark, base).where(F.col("op") == "put")
@@ -139,6 +155,16 @@ def charge_cube(spark: SparkSession, base: str) -> DataFrame:
     return G.charge_cube(_charges(spark, base))
 
 
+def seller_turnover(spark: SparkSession, base: str, days: int = 7) -> DataFrame:
+    """Active, new and lost sellers per region and calendar day."""
+    return G.seller_turnover(_charges(spark, base), days)
+
+
+def sellers_per_region_from_bitmaps(spark: SparkSession, base: str) -> DataFrame:
+    """Exact distinct sellers per region over all days, merged from the bitmaps of each day."""
+    return distinct_from_bitmaps(G.seller_bitmaps(_charges(spark, base)), ["ops_region"], "sellers")
+
+
 SELLER_KEY = ["ops_region", "seller_id"]
 
 

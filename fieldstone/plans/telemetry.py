@@ -93,3 +93,8 @@ def alarm_position_fill(spark: SparkSession, base: str) -> DataFrame:
 def vehicle_trips(spark: SparkSession, base: str, pause: int = trips.PAUSE_SECONDS) -> DataFrame:
     """Duration, distance and top speed of each vehicle's trips, cut at pauses over 30 minutes."""
     return trips.vehicle_trips(_messages(spark, base), pause)
+
+
+def trip_alarms(spark: SparkSession, base: str, pause: int = trips.PAUSE_SECONDS) -> DataFrame:
+    """Alarms during each trip, by type and per 100 km."""
+    return trips.trip_alarms(_messages(spark, base), pause)

@@ -1,13 +1,18 @@
 """Cell table, charge keys and counts on small invented rows."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from fieldstone.functions.keys import int_to_bytes, java_string_hash
+from fieldstone.functions.times import format_in_zone
 from fieldstone.operators import cells as C
 from fieldstone.operators import charges as G
 from fieldstone.operators import counts as K
+from fieldstone.operators.bitmaps import distinct_from_bitmaps
 from fieldstone.plans import keyed
+from tests.compare import spark_rows
 
 MUTATIONS = "seq bigint, op string, row_key binary, family string, qualifier string, ts bigint, value string"
 
@@ -187,3 +192,45 @@ def test_bulk_load_equals_cells_with_one_shuffle(spark, sf001):
     placed = loaded.select(F.spark_partition_id().alias("task"), F.monotonically_increasing_id().alias("at"), "row_key", "qualifier")
     keys = [(bytes(r.row_key), r.qualifier) for r in placed.orderBy("task", "at").collect()]
     assert keys == sorted(keys)
+
+
+@pytest.mark.parametrize("keys", [["ops_region", "day"], ["ops_region"], ["day"], []])
+def test_every_subtotal_of_distinct_sellers_comes_from_stored_bitmaps(spark, sf001, scratch, keys):
+    charges = spark.read.parquet(f"{sf001}/charge_records.parquet")
+    G.seller_bitmaps(charges).write.parquet(f"{scratch}/bitmaps")
+    stored = spark.read.parquet(f"{scratch}/bitmaps")
+    day = format_in_zone(F.unix_seconds("charged_at"), "Asia/Shanghai", "yyyyMMdd").cast("int")
+    expected = charges.withColumn("day", day).groupBy(*keys).agg(F.count_distinct("seller_id").alias("sellers"))
+    assert spark_rows(distinct_from_bitmaps(stored, keys, "sellers")) == spark_rows(expected)
+
+
+def test_a_copy_is_brought_up_to_date_by_rewriting_only_changed_ranges(spark, sf001, scratch):
+    log = spark.read.parquet(f"{sf001}/cell_mutations.parquet")
+    old, new = C.apply_mutations(log.where(F.col("ts") < keyed.SINCE)), C.apply_mutations(log)
+    rows = lambda cells: spark_rows(cells.select(*C.CELL, "value"))
+    files = lambda n: sorted(p.name for p in Path(f"{scratch}/copy/range_id={n}").glob("*.parquet"))
+    C.store_copy(old, f"{scratch}/copy")
+    # First only what changed in range 2, and the removal of range 3 as a whole.
+    changes = C.cell_changes(old, new)
+    emptied = old.where(C.range_of(F.col("row_key"), C.DEFAULT_SPLITS) == 3)
+    some = changes.where(C.range_of(F.col("row_key"), C.DEFAULT_SPLITS) == 2).unionByName(C.cell_changes(emptied, old.limit(0)))
+    before = [files(n) for n in range(4)]
+    C.update_copy(spark, f"{scratch}/copy", some)
+    after = [files(n) for n in range(4)]
+    assert before[:2] == after[:2] and not set(before[2] + before[3]) & set(after[2] + after[3])
+    at = lambda cells, *ranges: cells.where(C.range_of(F.col("row_key"), C.DEFAULT_SPLITS).isin(*ranges))
+    assert rows(C.read_copy(spark, f"{scratch}/copy")) == rows(at(old, 0, 1).unionByName(at(new, 2)))
+    for _ in range(2):  # applied twice, as after a failure
+        C.update_copy(spark, f"{scratch}/copy", changes.unionByName(C.cell_changes(old.limit(0), at(new, 3))).distinct())
+    C.update_copy(spark, f"{scratch}/copy", changes.limit(0))
+    kept = {tuple(r)[:3]: r for r in rows(C.read_copy(spark, f"{scratch}/copy"))}
+    assert sorted(kept.values(), key=repr) == rows(new)
+
+
+def test_changes_name_added_removed_and_changed_cells(spark):
+    columns = "row_key binary, family string, qualifier string, value string"
+    cell = lambda q, value: (bytearray(b"r"), "C1", q, value)
+    old = spark.createDataFrame([cell("same", "1"), cell("null", None), cell("gone", "2"), cell("new value", "3"), cell("to null", "4")], columns)
+    new = spark.createDataFrame([cell("same", "1"), cell("null", None), cell("new value", "5"), cell("to null", None), cell("fresh", None)], columns)
+    assert {r.qualifier: (r.change, r.old_value, r.new_value) for r in C.cell_changes(old, new).collect()} == {
+        "gone": ("removed", "2", None), "new value": ("changed", "3", "5"), "to null": ("changed", "4", None), "fresh": ("added", None, None)}

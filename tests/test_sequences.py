@@ -3,12 +3,13 @@
 import json
 import math
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 
 import pytest
 
 from fieldstone.operators import changes, linkchecks, readmissions, trips
+from fieldstone.operators import telemetry as T
 from fieldstone.plans import cohort, keyed, lines, services, telemetry
 from fieldstone.plans.linkchecks import link_outages, read_lines
 
@@ -176,3 +177,23 @@ def test_keyed_import_reports_rows(spark, sf001, scratch):
     rows = keyed.run_keyed_query_import(spark, sf001, f"{scratch}/cells")
     cells = spark.read.parquet(f"{scratch}/cells")
     assert rows >= cells.select("row_key").distinct().count() > 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_trip_alarms_equal_a_loop_over_trips(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    messages = spark.read.parquet(f"{base}/vehicle_messages.parquet")
+    first = {(r.topic, r.partition, r.offset) for r in T.dedup_messages(messages).collect()}
+    alarms = defaultdict(list)
+    for a in {(a.partition, a.offset): a for a in T.parse_alarms(messages).collect()}.values():
+        if (T.ALARM_TOPIC, a.partition, a.offset) in first and a.process_key is not None:
+            alarms[a.process_key].append((a.event_time, a.alert_type_id))
+    got = {(r.process_key, r.start_time): r for r in telemetry.trip_alarms(spark, base).collect()}
+    seen = 0
+    for trip in telemetry.vehicle_trips(spark, base).collect():
+        types = Counter(kind for time, kind in alarms[trip.process_key] if trip.start_time <= time <= trip.end_time)
+        row, n = got.pop((trip.process_key, trip.start_time)), types.total()
+        assert (row.end_time, row.alarms, row.alarm_types) == (trip.end_time, n, dict(types))
+        assert row.per_100km == (pytest.approx(100 * n / trip.distance_km) if trip.distance_km >= 1 else None)
+        seen += n
+    assert not got and seen

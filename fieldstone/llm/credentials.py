@@ -14,6 +14,7 @@ import base64
 import hashlib
 import math
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -36,6 +37,7 @@ CONTEXT = re.compile(
 MIN_LOG10_GUESSES = 12.0
 WALKS = ("`1234567890-=", "qwertyuiop[]\\", "asdfghjkl;'", "zxcvbnm,./", "1qaz", "2wsx", "3edc", "4rfv", "5tgb", "6yhn",
          "7ujm", "0987654321", "abcdefghijklmnopqrstuvwxyz", "zyxwvutsrqponmlkjihgfedcba")
+WELL_BEGUN = 32  # units after which no new repeat of the same unit is begun
 DAY, MONTH = r"(?:3[01]|[12]\d|0?[1-9])", r"(?:1[0-2]|0?[1-9])"
 DATE = re.compile(rf"(?a)(?:19|20)\d\d[-/._]?{MONTH}[-/._]?{DAY}|{DAY}[-/._]?{MONTH}[-/._]?(?:(?:19|20)?\d\d)|(?:19|20)\d\d")
 PLAIN = str.maketrans("01345$@7", "oleassat")
@@ -57,45 +59,55 @@ def _brute(text: str) -> float:
     return 1.0 if text.isdigit() else 1.42 if text.isascii() and text.isalpha() else 1.52
 
 
+def _parts(value: str, low: str, plain: str, start: int, ranks: dict[str, int]) -> Iterator[tuple[int, float]]:
+    """The end and log10 guesses of everything that can stand at ``start``: a part may end anywhere that leaves it one."""
+    yield start + 1, _brute(value[start])
+    for end in range(start + 3, min(len(value), start + 20) + 1) if plain[start].isalpha() else ():
+        rank = ranks.get(low[start:end])
+        swapped = ranks.get(plain[start:end]) if rank is None else None
+        if rank or swapped:
+            case = 0.0 if value[start:end] == low[start:end] else 0.3 if value[start + 1:end] == low[start + 1:end] else 1.0
+            yield end, math.log10(rank or 4 * swapped) + case
+    if value[start].isdigit():
+        for end in range(start + 4, min(len(value), start + 10) + 1):
+            if DATE.fullmatch(value, start, end):
+                yield end, math.log10(365 * 100 if end - start > 4 else 100)
+    for unit in range(1, 5):
+        repeated, end = value[start:start + unit], start + unit
+        if repeated in (repeated + repeated)[1:-1] or value.endswith(repeated * WELL_BEGUN, 0, start):
+            continue  # a shorter unit, or the repeat that is under way, is cheaper
+        while end < len(value) and value[end] == value[end - unit]:
+            end += 1
+            if end - start >= max(3, 2 * unit):
+                yield end, sum(map(_brute, repeated)) + math.log10(-(-(end - start) // unit))
+    for walk in WALKS:
+        at, end = walk.find(low[start]), start
+        while at >= 0 and end < len(low) and at + end - start < len(walk) and low[end] == walk[at + end - start]:
+            end += 1
+            if end - start >= 3:
+                yield end, math.log10(len(WALKS) * 10 * (end - start))
+
+
 def log10_guesses(value: str, ranks: dict[str, int], enough: float = MIN_LOG10_GUESSES) -> float:
     """log10 of the guesses for the cheapest segmentation of ``value``; each further part costs a factor of 2.
 
+    Neighbouring characters that must be guessed one by one are one part.
     Beginnings that already cost ``enough`` are not continued, so a dearer value may give infinity.
     """
     low = value.lower()
     plain = low.translate(PLAIN)
-    best = [0.0] + [math.inf] * len(value)
-    for i in range(len(value)):
-        if best[i] >= enough:
+    known = [0.0] + [math.inf] * len(value)  # the cheapest way to each place whose last part is of a known kind
+    brute = [math.inf] * (len(value) + 1)  # the same, ending in single characters
+    for start in range(len(value)):
+        best = min(known[start], brute[start])
+        if best >= enough:
             continue
-        here = best[i] + (math.log10(2) if i else 0.0)
-
-        def offer(end: int, cost: float) -> None:
-            best[end] = min(best[end], here + cost)
-
-        best[i + 1] = min(best[i + 1], best[i] + _brute(value[i]))
-        for end in range(i + 3, min(len(value), i + 20) + 1):
-            rank = ranks.get(low[i:end])
-            swapped = ranks.get(plain[i:end]) if rank is None else None
-            if rank or swapped:
-                case = 0.0 if value[i:end] == low[i:end] else 0.3 if value[i + 1:end] == low[i + 1:end] else 1.0
-                offer(end, math.log10(rank or 4 * swapped) + case)
-        if date := DATE.match(value, i):
-            offer(date.end(), math.log10(365 * 100 if date.end() - i > 4 else 100))
-        for unit in range(1, 5):
-            end = i + unit
-            while value.startswith(value[i:i + unit], end) and end + unit <= len(value):
-                end += unit
-            if end - i >= max(3, 2 * unit):
-                offer(end, sum(map(_brute, value[i:i + unit])) + math.log10((end - i) // unit))
-        for walk in WALKS:
-            at = walk.find(low[i])
-            end = i
-            while at >= 0 and end < len(low) and at + end - i < len(walk) and low[end] == walk[at + end - i]:
-                end += 1
-            if end - i >= 3:
-                offer(end, math.log10(len(WALKS) * 10 * (end - i)))
-    return best[-1]
+        fresh = best + (math.log10(2) if start else 0.0)
+        (_, one), *others = _parts(value, low, plain, start, ranks)
+        brute[start + 1] = min(brute[start] + one, fresh + one)
+        for end, cost in others:
+            known[end] = min(known[end], fresh + cost)
+    return min(known[-1], brute[-1])
 
 
 def find_spans(text: str, guesses) -> list[tuple[int, int, int]]:

@@ -40,7 +40,7 @@ MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
 BAND_WIDTH = 6.0
 TEXT_START = np.uint64(1 << 6)  # stands before a text's first word
 LEVELS, FULL = 8, 56  # masks of a word's neighbour sketch, and the bits at which one counts as full
-FREQUENT_SHARE = 1 << 20  # a word is frequent from this part of all words on, so at most this many are
+FREQUENT_SHARE = 1 << 22  # a word is frequent from this part of all words on, so at most this many are
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 MEASURES = StructType([*[StructField(c, LongType()) for c in COUNTS], StructField("log_perplexity", DoubleType()),
@@ -217,11 +217,12 @@ def count_words(docs: DataFrame, text: str = "text", lang: str = "lang") -> Data
 
 @dataclass
 class WordModel:
-    """Log probabilities of all words: frequent ones as sorted arrays, the others as a table ``word, log_p``."""
+    """Log probabilities of all words: frequent ones as sorted arrays, others as a table ``word, log_p``, or ``once`` if not in it."""
 
     words: np.ndarray
     log_p: np.ndarray
     rare: DataFrame
+    once: float
 
 
 def train_words(docs: DataFrame, scratch: Scratch, text: str = "text", lang: str = "lang") -> WordModel:
@@ -234,11 +235,13 @@ def train_words(docs: DataFrame, scratch: Scratch, text: str = "text", lang: str
     uses, total, kinds, *low = words.agg(F.sum("uses"), F.sum("n"), F.count(F.lit(1)), *[of(k) for k in range(1, 5)]).first()
     d = _discounts_from(low)
     spare = (d[1] * low[0] + d[2] * low[1] + d[3] * (kinds - low[0] - low[1])) / max(kinds, 1)
+    once, share = float(1 - d[1] + spare), float(total or 1)
     discount = F.when(F.col("n") == 1, float(d[1])).when(F.col("n") == 2, float(d[2])).otherwise(float(d[3]))
-    priced = words.withColumn("log_p", F.log((F.col("n") - discount + float(spare)) / float(total or 1)))
+    priced = words.withColumn("log_p", F.log((F.col("n") - discount + float(spare)) / share))
     frequent = F.col("uses") * FREQUENT_SHARE >= (uses or 0)
     sent = priced.where(frequent).select("word", "log_p").toArrow().sort_by("word")
-    return WordModel(sent["word"].to_numpy(), sent["log_p"].to_numpy(), priced.where(~frequent).select("word", "log_p"))
+    return WordModel(sent["word"].to_numpy(), sent["log_p"].to_numpy(), priced.where(~frequent & (F.col("n") > 1)).select("word", "log_p"),
+                     float(np.log(once / share)))
 
 
 def rule_counts(texts: W.Texts, spans: W.Spans) -> list[np.ndarray]:
@@ -311,8 +314,8 @@ def measure(docs: DataFrame, keep: list[str], scratch: Scratch) -> DataFrame:
     source = docs.select(F.col("text").alias("__text"), F.xxhash64("lang").alias("__lang"), key, *keep)
     seen = scratch.store(source.mapInArrow(run, StructType([*source.schema.fields[2:], *MEASURES.fields])), "seen")
     # The mean over a text's rare words is the same however often the text occurs.
-    means = (seen.select("version", F.explode("rare").alias("word")).join(words.rare.hint("merge"), "word")
-             .groupBy("version").agg(F.avg("log_p").alias("rare_log_p")))
+    means = (seen.select("version", F.explode("rare").alias("word")).join(words.rare.hint("merge"), "word", "left")
+             .groupBy("version").agg(F.avg(F.coalesce("log_p", F.lit(words.once))).alias("rare_log_p")))
     total = F.col("frequent_log_p") + F.coalesce(F.size("rare") * F.col("rare_log_p"), F.lit(0.0))
     return (seen.join(means.hint("merge"), "version", "left")
             .withColumn("log_word_perplexity", F.when(F.col("n_words") > 0, -total / F.col("n_words")))

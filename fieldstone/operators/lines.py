@@ -41,8 +41,10 @@ def write_split_by_key(good: DataFrame, path: str) -> None:
     """Replace ``path``: each line under ``by_code/code=<n>/`` and once more under ``all/``.
 
     Only codes that occur get a folder, so no empty output files are made.
+    Lines of a code are brought together first, so that tasks do not write a
+    file for every code each; a code with very many lines is spread again.
     """
-    good.select("code", F.col("line").alias("value")).write.mode("overwrite").partitionBy("code").text(
+    good.select("code", F.col("line").alias("value")).hint("rebalance", F.col("code")).write.mode("overwrite").partitionBy("code").text(
         f"{path.rstrip('/')}/by_code")
     good.select(F.col("line").alias("value")).write.mode("overwrite").text(f"{path.rstrip('/')}/all")
 

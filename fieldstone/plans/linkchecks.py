@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fieldstone.operators import linkchecks as L
 from fieldstone.operators.cells import ensure_table
+from fieldstone.session import checkpoint_root
 from fieldstone.sources.tables import table_path
 
 # Load time stamped on stored cells when a run does not give one (epoch ms).
@@ -32,9 +33,15 @@ def _position() -> Column:
     return F.struct(F.col("_file"), F.col("_row"))
 
 
-def stored(spark: SparkSession, base: str) -> DataFrame:
-    """The stored table: one record per composite key, the last line in table order."""
-    return L.ingest(read_lines(spark, base), _position())
+def stored(spark: SparkSession, base: str, conditions: list[tuple[str, str, object]] = ()) -> DataFrame:
+    """The stored table, or its records that meet the conditions: one per composite key, the last line in table order."""
+    return L.scan_where(L.ingest(read_lines(spark, base), _position(), conditions=conditions), conditions)
+
+
+def stored_once(spark: SparkSession, base: str) -> DataFrame:
+    """The stored table written to the shared checkpoint folder, for searches that read it several times."""
+    checkpoint_root(spark)
+    return stored(spark, base).checkpoint()
 
 
 def cells(spark: SparkSession, base: str, ts: int = DEFAULT_LOAD_TS) -> DataFrame:
@@ -100,30 +107,27 @@ def search_records(spark: SparkSession, records_location: str, conditions: list
 
 def link_check_field_match(spark: SparkSession, base: str, **equals) -> DataFrame:
     """Stored records equal on the given key fields (default: the busiest site code)."""
-    table = stored(spark, base)
-    if not equals:
-        equals = {"sitecode": _busiest_site(table)}
-    return L.match_fields(table, **equals).select("row_key", "json")
+    if equals:
+        return stored(spark, base, [(f, "=", v) for f, v in equals.items()]).select("row_key", "json")
+    table = stored_once(spark, base)
+    return L.match_fields(table, sitecode=_busiest_site(table)).select("row_key", "json")
 
 
 def link_check_range_filter(spark: SparkSession, base: str, field: str = "code", op: str = ">=",
                             value: int = 400) -> DataFrame:
     """Stored records whose integer key field compares to a constant (default code >= 400)."""
-    table = stored(spark, base)
-    return L.scan_where(table, [(field, op, value)]).select("row_key", F.col(field).alias("field_value"), "json")
+    return stored(spark, base, [(field, op, value)]).select("row_key", F.col(field).alias("field_value"), "json")
 
 
 def link_check_search(spark: SparkSession, base: str, conditions: list | None = None) -> DataFrame:
     """Stored records meeting every condition (default: from 20260315 on, code below 502, not queued)."""
-    table = stored(spark, base)
-    chosen = DEFAULT_SEARCH if conditions is None else conditions
-    return L.scan_where(table, chosen).select("row_key", "sdate", "code", "json")
+    return stored(spark, base, DEFAULT_SEARCH if conditions is None else conditions).select("row_key", "sdate", "code", "json")
 
 
 def link_check_keys_by_cell(spark: SparkSession, base: str, family: str = L.FAMILY, qualifier: str = "sitecode",
                             value: str | None = None) -> DataFrame:
     """Row keys owning a cell with exactly this family, qualifier and value."""
-    table = stored(spark, base)
+    table = stored_once(spark, base) if value is None else stored(spark, base)
     if value is None:
         value = _busiest_site(table)
     return L.keys_by_cell(L.stored_cells(table, DEFAULT_LOAD_TS), family, qualifier, value)
@@ -132,7 +136,7 @@ def link_check_keys_by_cell(spark: SparkSession, base: str, family: str = L.FAMI
 def link_check_multi_attribute_search(spark: SparkSession, base: str,
                                       pairs: list[tuple[str, str]] | None = None) -> DataFrame:
     """Intersect the key sets of several cell matches, then fetch the documents."""
-    table = stored(spark, base)
+    table = stored_once(spark, base)
     all_cells = L.stored_cells(table, DEFAULT_LOAD_TS)
     if pairs is None:
         first = table.orderBy("row_key").select("sitecode", "sdate", "md5url").first()
@@ -154,7 +158,7 @@ def link_check_lookup_rows(spark: SparkSession, base: str, column: str = "json")
 def link_check_get_row(spark: SparkSession, base: str, row_key: bytes | None = None,
                        qualifier: str | None = None) -> DataFrame:
     """All cells of one stored record (default: the smallest key), or one column of it."""
-    table = stored(spark, base)
+    table = stored_once(spark, base) if row_key is None else stored(spark, base)
     if row_key is None:
         first = table.agg(F.min("row_key")).first()[0]
         row_key = b"" if first is None else bytes(first)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from fieldstone.operators import linkchecks as L
 from fieldstone.plans import linkchecks as PL
+from tests.compare import spark_rows
 
 
 def _line(md5, site, status=0, code=200, sdate=20260301, **extra):
@@ -112,3 +113,12 @@ def test_long_escaped_text_beside_a_number(spark):
     memo = "\\n" * 100_000
     good, _ = L.json_map(_lines(spark, ['{"memo":"' + memo + '","free":2.0}']))
     assert good.first().props == {"memo": "\n" * 100_000, "free": "2.0"}
+
+
+def test_integer_conditions_apply_before_records_are_grouped(spark, sf001):
+    conditions = [("code", "<", 400), ("sitecode", "=", PL._busiest_site(PL.stored(spark, sf001)))]
+    found = PL.link_check_search(spark, sf001, conditions)
+    everything = L.scan_where(PL.stored(spark, sf001), conditions)
+    assert spark_rows(found) == spark_rows(everything.select("row_key", "sdate", "code", "json")) and found.count()
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "< 400" in plan[plan.index("Aggregate"):]

@@ -2,8 +2,8 @@
 
 A batch is JSON ``{id, entries: [{entry_type, header: {...}, body}]}``. Each
 entry becomes one row (``posexplode``); header fields are map lookups, so
-missing ones read NULL. Changes are listed, counted, or replayed into the rows
-that a copy of each table holds.
+missing ones read NULL. Changes are listed, counted, replayed into the rows
+that a copy of each table holds, or kept as every version a row has had.
 """
 
 from __future__ import annotations
@@ -12,9 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldstone.functions.text import INTEGER, is_json_object, with_parsed
+from fieldstone.operators.ordering import positions_within
 
 CHANGE_TOPIC = "svc.binlog"
 BATCH_SCHEMA = "id bigint, entries array<struct<entry_type: string, header: map<string,string>, body: string>>"
+EXECUTED = "executeTime"
+ROW = ["schema_name", "table_name", "row_id"]
 KINDS = {"ROWDATA": "row_change", "TRANSACTIONBEGIN": "transaction_begin", "TRANSACTIONEND": "transaction_end"}
 
 
@@ -33,8 +36,8 @@ def live_batches(batches: DataFrame) -> DataFrame:
     return batches.where(F.coalesce(F.col("b.id") != -1, F.lit(True)) & (F.coalesce(F.size("b.entries"), F.lit(0)) > 0))
 
 
-def flatten_changes(batches: DataFrame) -> DataFrame:
-    """One row per entry with header fields and its kind."""
+def flatten_changes(batches: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
+    """One row per entry with header fields and its kind; ``more`` names further header fields to keep as text."""
     kind = F.coalesce(F.create_map(*[x for k, v in KINDS.items() for x in (F.lit(k), F.lit(v))])[F.col("e.entry_type")],
                       F.lit("other"))
     h = F.col("e.header")
@@ -44,7 +47,7 @@ def flatten_changes(batches: DataFrame) -> DataFrame:
                     F.col("e.entry_type").alias("entry_type"), kind.alias("kind"),
                     h["schemaName"].alias("schema_name"), h["tableName"].alias("table_name"),
                     h["eventType"].alias("event_type"), h["logfileName"].alias("logfile_name"),
-                    h["logfileOffset"].alias("logfile_offset"), F.col("e.body").alias("body")))
+                    h["logfileOffset"].alias("logfile_offset"), F.col("e.body").alias("body"), *[h[m].alias(m) for m in more]))
 
 
 def change_counts(entries: DataFrame) -> DataFrame:
@@ -75,7 +78,7 @@ def row_changes(batches: DataFrame) -> tuple[DataFrame, DataFrame]:
     A change is bad when its body is not a JSON object, its log offset is not
     an integer, or an inserted or updated row has no id.
     """
-    entries = flatten_changes(live_batches(batches).where(~_left_open())).where(F.col("kind") == "row_change")
+    entries = flatten_changes(live_batches(batches).where(~_left_open()), (EXECUTED,)).where(F.col("kind") == "row_change")
     images = F.from_json("body", "before map<string,string>, after map<string,string>")
     stores = F.coalesce(F.col("event_type").isin("INSERT", "UPDATE"), F.lit(False))
     parsed = with_parsed(entries, "c", images).withColumn(
@@ -86,23 +89,68 @@ def row_changes(batches: DataFrame) -> tuple[DataFrame, DataFrame]:
     return parsed.where(F.col("reason").isNull()).drop("reason"), bad
 
 
-def replay(changes: DataFrame) -> DataFrame:
-    """The rows each table holds after all changes, in log order.
+def number_order(text: Column) -> Column:
+    """Sorts integers written as text by their value, however many digits they have."""
+    digits = F.regexp_replace(text, "^[+-]?0*", "")
+    below_zero = text.startswith("-")
+    return F.struct(F.when(below_zero, -F.length(digits)).otherwise(F.length(digits)).alias("size"),
+                    F.when(below_zero, F.translate(digits, "0123456789", "9876543210")).otherwise(digits).alias("digits"))
+
+
+def _steps(changes: DataFrame) -> DataFrame:
+    """What each change does to single ids, with its place in log order; ``fields`` is NULL where the row goes.
 
-    An update removes the row of its old id and stores the new one, so every
-    change is one or two steps on single ids, and the last step on an id
-    decides. That takes one aggregation and no ordered replay.
+    An update removes the row of its old id, then stores the new one.
     """
-    at = ["logfile_name", F.col("logfile_offset").cast("decimal(38,0)").alias("at"), "partition", "offset", "entry_index"]
-    step = lambda image, number, keeps: F.struct(image["id"].alias("row_id"), F.struct(*at, F.lit(number).alias("step")).alias("order"),
+    place = ["logfile_name", number_order(F.col("logfile_offset")).alias("at"), "partition", "offset", "entry_index"]
+    step = lambda image, number, keeps: F.struct(image["id"].alias("row_id"), F.struct(*place, F.lit(number).alias("step")).alias("order"),
                                                  F.when(F.lit(keeps), image).alias("fields"))
     kind, before, after = F.col("event_type"), F.col("c.before"), F.col("c.after")
     steps = F.array(F.when(kind.isin("UPDATE", "DELETE"), step(before, 0, False)),
                     F.when(kind.isin("INSERT", "UPDATE"), step(after, 1, True)))
-    kept = F.struct("s.fields", "logfile_name", "logfile_offset")
-    return (changes.select("schema_name", "table_name", "logfile_name", "logfile_offset", F.explode(steps).alias("s"))
-            .where(F.col("s.row_id").isNotNull())
-            .groupBy("schema_name", "table_name", F.col("s.row_id").alias("row_id"))
-            .agg(F.max_by(kept, F.col("s.order")).alias("last"))
+    return (changes.select("schema_name", "table_name", "logfile_name", "logfile_offset", EXECUTED, F.explode(steps).alias("s"))
+            .select("*", "s.*").drop("s").where(F.col("row_id").isNotNull()))
+
+
+def replay(changes: DataFrame) -> DataFrame:
+    """The rows each table holds after all changes, in log order.
+
+    The last step on an id decides, which takes one aggregation and no
+    ordered replay.
+    """
+    kept = F.struct("fields", "logfile_name", "logfile_offset")
+    return (_steps(changes).groupBy(*ROW).agg(F.max_by(kept, F.col("order")).alias("last"))
             .where(F.col("last.fields").isNotNull())
-            .select("schema_name", "table_name", "row_id", "last.*"))
+            .select(*ROW, "last.*"))
+
+
+def row_history(changes: DataFrame) -> DataFrame:
+    """Every version of every row with the time it was valid, so that tables can be seen as they were at any moment.
+
+    A version lasts from the change that stored it to the next change that
+    removes or replaces the row. Times are those at which changes ran on the
+    source (epoch ms), NULL where the log gives none. Of repeated entries only
+    the last counts. The rows of one id are numbered across tasks, so an id may
+    have any number of changes.
+    """
+    same = ["schema_name", "table_name", "event_type", "logfile_name", "logfile_offset", "body"]
+    rest = F.struct("partition", "offset", "entry_index", "c", EXECUTED)
+    once = (changes.groupBy(*same).agg(F.max_by(rest, F.struct("partition", "offset", "entry_index")).alias("last"))
+            .select(*same, "last.*"))
+    time = F.when(F.col(EXECUTED).rlike(INTEGER), F.col(EXECUTED).try_cast("bigint"))
+    steps = positions_within(_steps(once).select(*ROW, "order", "fields", time.alias("time")), ROW, ["order"], "place")
+    stored = positions_within(steps.where(F.col("fields").isNotNull()), ROW, ["order"], "version", start=1)
+    begun, ended = stored.alias("b"), steps.select(*ROW, (F.col("place") - 1).alias("place"), "time").alias("e")
+    same_row = [F.col(f"b.{c}").eqNullSafe(F.col(f"e.{c}")) for c in ROW]
+    return (begun.join(ended, [*same_row, F.col("b.place") == F.col("e.place")], "left")
+            .select(*[f"b.{c}" for c in ROW], "version", "fields", F.col("b.time").alias("valid_from"),
+                    F.col("e.time").alias("valid_to"), F.col("e.place").isNull().alias("current")))
+
+
+def rows_as_of(history: DataFrame, time: int) -> DataFrame:
+    """The rows that the tables held at a moment (epoch ms), from a stored history.
+
+    Versions without a begin time are left out, as are ended ones without an end time.
+    """
+    there = (F.col("valid_from") <= time) & (F.col("current") | (F.col("valid_to") > time))
+    return history.where(there).select(*ROW, "version", "fields")

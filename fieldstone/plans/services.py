@@ -98,3 +98,19 @@ def run_replicate_changed_tables(spark: SparkSession, base: str, path: str, quar
     CH.replay(changes).write.mode("overwrite").partitionBy("schema_name", "table_name").parquet(path)
     bad.write.mode("overwrite").parquet(quarantine_path)
     return spark.read.parquet(path)
+
+
+def changed_row_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of every row of the source tables, with the time it was valid."""
+    batches, _ = CH.parse_batches(_messages(spark, base))
+    changes, _ = CH.row_changes(batches)
+    return CH.row_history(changes)
+
+
+def run_changed_row_history(spark: SparkSession, base: str, path: str, quarantine_path: str) -> DataFrame:
+    """Write the history under ``path``, a folder for each table, and the bad changes to quarantine."""
+    batches, _ = CH.parse_batches(_messages(spark, base))
+    changes, bad = CH.row_changes(batches)
+    CH.row_history(changes).write.mode("overwrite").partitionBy("schema_name", "table_name").parquet(path)
+    bad.write.mode("overwrite").parquet(quarantine_path)
+    return spark.read.parquet(path)

@@ -12,6 +12,7 @@ from fieldstone.operators import changes, linkchecks, readmissions, trips
 from fieldstone.operators import telemetry as T
 from fieldstone.plans import cohort, keyed, lines, services, telemetry
 from fieldstone.plans.linkchecks import link_outages, read_lines
+from tests.compare import spark_rows
 
 MESSAGE = "topic string, partition int, offset long, timestamp timestamp, value binary"
 
@@ -134,6 +135,40 @@ def test_replicated_tables_are_written(spark, sf001, scratch):
     assert written.count() == services.replicate_changed_tables(spark, sf001).count() > 0
 
 
+def test_log_offsets_sort_as_numbers_of_any_length(spark):
+    numbers = ["-" + "9" * 60, "-" + "9" * 59 + "8", "-10", "-9", "-0", "+0007", "8", "10", "1" + "0" * 45, "2" + "0" * 45]
+    rows = spark.createDataFrame([(n,) for n in reversed(numbers)], "n string")
+    assert [r.n for r in rows.orderBy(changes.number_order(rows.n)).collect()] == numbers
+
+
+def test_versions_of_changed_rows(spark):
+    def timed(time, *change_parts):
+        entry = change(*change_parts)
+        entry["header"]["executeTime"] = time
+        return entry
+
+    # Made-up changes: an update, a deletion, a row stored again, a changed id, and times that are missing or no number.
+    entries = [timed(10, "INSERT", None, {"id": 1, "x": "a"}, "1"), timed("20", "UPDATE", {"id": 1}, {"id": 1, "x": "b"}, "2"),
+               timed(30, "DELETE", {"id": 1}, None, "3"), timed(40, "INSERT", None, {"id": 1, "x": "c"}, "1" + "0" * 40),
+               timed("soon", "INSERT", None, {"id": 2}, "5"), timed(60, "UPDATE", {"id": 2}, {"id": 3}, "6"),
+               change("DELETE", {"id": 3}, None, "7"), timed(80, "INSERT", None, {"id": 4}, "8")]
+    rows = messages(spark, ("svc.binlog", {"id": 1, "entries": entries}), ("svc.binlog", {"id": 1, "entries": entries}))
+    good, _ = changes.row_changes(changes.parse_batches(rows)[0])
+    history = changes.row_history(good)
+    got = sorted((r.row_id, r.version, r.fields.get("x"), r.valid_from, r.valid_to, r.current) for r in history.collect())
+    assert got == [("1", 1, "a", 10, 20, False), ("1", 2, "b", 20, 30, False), ("1", 3, "c", 40, None, True),
+                   ("2", 1, None, None, 60, False), ("3", 1, None, 60, None, False), ("4", 1, None, 80, None, True)]
+    assert [(r.row_id, r.version) for r in changes.rows_as_of(history, 25).collect()] == [("1", 2)]
+
+
+def test_current_versions_are_the_replicated_rows(spark, sf001, odd):
+    for base in (sf001, odd):
+        history = services.changed_row_history(spark, base)
+        current = history.where("current").select("schema_name", "table_name", "row_id", "fields")
+        rows = services.replicate_changed_tables(spark, base).select(*current.columns)
+        assert spark_rows(current) == spark_rows(rows) and rows.count()
+
+
 def test_readmission_within_thirty_days(spark):
     visits = spark.createDataFrame(
         [("a", 1, 20260320, 20260331), ("a", 1, 20260320, 20260331), ("b", 1, 20260430, 20260501), ("c", 2, 20260320, 20260331),

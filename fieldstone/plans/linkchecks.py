@@ -13,12 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldstone.operators import linkchecks as L
+from fieldstone.operators import record_index as RI
 from fieldstone.operators.cells import ensure_table
-from fieldstone.session import checkpoint_root
+from fieldstone.session import checkpoint_root, fresh_location
 from fieldstone.sources.tables import table_path
 
 # Load time stamped on stored cells when a run does not give one (epoch ms).
 DEFAULT_LOAD_TS = 1775001600000
+#: Fields that many records share; searches by them use the bitmap index.
+INDEXED_FIELDS = ["sitecode", *L.INT_KEY_FIELDS]
 DEFAULT_SEARCH = [("sdate", ">=", 20260315), ("code", "<", 502), ("queue", "<", 1)]
 
 
@@ -189,3 +192,26 @@ def _busiest_site(table: DataFrame) -> str:
 def link_outages(spark: SparkSession, base: str) -> DataFrame:
     """When each URL's runs of failing checks began and ended."""
     return L.outages(read_lines(spark, base))
+
+
+def run_link_check_index(spark: SparkSession, base: str, records_location: str, index_location: str) -> tuple[DataFrame, DataFrame]:
+    """Write the stored records for lookups by key and their attribute index; both are replaced."""
+    records = RI.write_records(stored(spark, base), records_location)
+    return records, RI.write_index(RI.attribute_bitmaps(records, INDEXED_FIELDS), index_location)
+
+
+def lookup_records(spark: SparkSession, records_location: str, keys: list[bytes]) -> DataFrame:
+    """The written records with the given keys; absent keys give no row and read no records."""
+    return RI.with_keys(spark.read.parquet(records_location), keys).select("row_key", "json")
+
+
+def search_by_attributes(spark: SparkSession, records_location: str, index_location: str, pairs: list[tuple[str, str]]) -> DataFrame:
+    """The search of ``link_check_multi_attribute_search`` on the written records and their index."""
+    records, index = spark.read.parquet(records_location), spark.read.parquet(index_location)
+    return RI.search(records, index, INDEXED_FIELDS, pairs).select("row_key", "json")
+
+
+def link_check_value_counts(spark: SparkSession, base: str, pairs: list[tuple[str, str]] | None = None) -> DataFrame:
+    """How many stored records with the given attributes have each value of each indexed field (default: of the busiest site)."""
+    records, index = run_link_check_index(spark, base, fresh_location(spark, "link-records"), fresh_location(spark, "link-index"))
+    return RI.value_counts(index, [("sitecode", _busiest_site(records))] if pairs is None else pairs)

@@ -1,6 +1,7 @@
 """Link-check records: maps, composite keys, stored table and searches on invented lines."""
 
 import json
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -122,3 +123,44 @@ def test_integer_conditions_apply_before_records_are_grouped(spark, sf001):
     assert spark_rows(found) == spark_rows(everything.select("row_key", "sdate", "code", "json")) and found.count()
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "< 400" in plan[plan.index("Aggregate"):]
+
+
+def rows_scanned(df):
+    """Rows that the Parquet scans of a query hand on, once it has run."""
+    df._jdf.collectToPython()
+    plan, total = [df._jdf.queryExecution().executedPlan()], 0
+    while plan:
+        node = plan.pop()
+        if node.nodeName().startswith("AdaptiveSparkPlan"):
+            node = node.executedPlan()
+        if node.nodeName().startswith("Scan parquet"):
+            total += node.metrics().get("numOutputRows").get().value()
+        plan += [node.children().apply(i) for i in range(node.children().size())]
+    return total
+
+
+def test_lookups_of_absent_keys_read_no_records(spark, sf001, scratch):
+    records, _ = PL.run_link_check_index(spark, sf001, f"{scratch}/records", f"{scratch}/index")
+    known = [bytes(r.row_key) for r in records.select("row_key").orderBy("row_key").collect()]
+    absent = [k[:-1] + bytes([255 - k[-1]]) for k in known[10:13]]
+    assert rows_scanned(PL.lookup_records(spark, f"{scratch}/records", absent)) == 0
+    found = PL.lookup_records(spark, f"{scratch}/records", [known[5], known[-1], absent[0]])
+    assert sorted(bytes(r.row_key) for r in found.collect()) == [known[5], known[-1]]
+    assert PL.lookup_records(spark, f"{scratch}/records", []).count() == 0
+
+
+def test_attribute_searches_by_bitmaps(spark, sf001, odd, scratch):
+    for name, base in (("plain", sf001), ("odd", odd)):
+        places = f"{scratch}/{name}-records", f"{scratch}/{name}-index"
+        records, index = PL.run_link_check_index(spark, base, *places)
+        rows = records.select("row_key", "props", "json").collect()
+        some = rows[len(rows) // 2].props
+        for fields in (["sitecode"], ["sitecode", "sdate"], ["status", "type", "free"], ["sitecode", "md5url"], ["md5url"]):
+            pairs = [(f, some[f]) for f in fields]
+            kept = [r for r in rows if all(r.props.get(f) == v for f, v in pairs)]
+            found = PL.search_by_attributes(spark, *places, pairs)
+            assert sorted((bytes(r.row_key), r.json) for r in found.collect()) == sorted((bytes(r.row_key), r.json) for r in kept)
+        assert PL.search_by_attributes(spark, *places, [("status", "0"), ("status", "1")]).count() == 0
+        pairs = [("sitecode", some["sitecode"]), ("status", some["status"])]
+        expected = Counter((f, r.props[f]) for r in rows if all(r.props[k] == v for k, v in pairs) for f in PL.INDEXED_FIELDS)
+        assert {(r.field, r.value): r.records for r in PL.link_check_value_counts(spark, base, pairs).collect()} == expected

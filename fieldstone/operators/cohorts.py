@@ -26,6 +26,7 @@ evaluated by a join (``rule_index``); only the others are compiled.
 from __future__ import annotations
 
 import functools
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -287,9 +288,11 @@ def _matched(selected_code: Column, selected_name: Column) -> Column:
 
 
 def code_rule_matches(diagnoses: DataFrame, procedures: DataFrame, rules: DataFrame,
-                      code_rules: DataFrame) -> DataFrame:
+                      code_rules: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """(stay, cohort, rule set, include flag) for every fact row that matches a code rule, repeats included.
 
+    ``keep`` names further columns of the code rules to return.
+
     The qualifier test ``coalesce(rule, '') = trim(coalesce(fact, ''))`` is an
     equality, so facts meet the code rules in an equi-join on the qualifiers;
     only the LIKE test is a filter after it. The result is not yet restricted
@@ -310,7 +313,7 @@ def code_rule_matches(diagnoses: DataFrame, procedures: DataFrame, rules: DataFr
     sp_hits = (sp.join(coded.where("rule_set = 'cm3'"), "_seq").join(settings, "disease_id")
                .where(_matched(_pick(F.col("proc_selector"), PROCEDURE_CODE_COLUMNS, "procedure_code"),
                                F.col("procedure_name"))))
-    found = [*PAIR, "rule_set", "exclude_0_include_1"]
+    found = [*PAIR, "rule_set", "exclude_0_include_1", *keep]
     return dx_hits.select(*found).unionByName(sp_hits.select(*found))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldstone.operators.cohorts import CohortPlan, CohortTables, rule_sets
 from fieldstone.operators.readmissions import readmission_rates
+from fieldstone.operators.rule_impact import rule_impact
 from fieldstone.sinks.files import overwrite_table, write_delimited
 from fieldstone.sources.tables import read_table
 
@@ -113,3 +114,8 @@ def cohort_readmissions(spark: SparkSession, base: str, days: int = 30) -> DataF
     """Share of each cohort's discharged stays whose patient is admitted again within ``days`` days."""
     plan = cohort_plan(spark, base)
     return readmission_rates(plan.tables.visits, plan.classification(), plan.tables.rules, days)
+
+
+def cohort_rule_impact(spark: SparkSession, base: str) -> DataFrame:
+    """For each stored rule, how many stays its cohort would gain and lose without it."""
+    return rule_impact(cohort_plan(spark, base))

@@ -214,24 +214,19 @@ def test_classification_equals_candidates_minus_rejections_on_repeated_cohorts(s
     assert expected.count() and spark_rows(plan.classification()) == spark_rows(expected)
 
 
-def test_rule_impact_equals_classification_without_each_rule(spark):
+def test_rule_impact(spark):
     tables = worked_example(spark, [(3, "d3", 1, "dx_code like 'I%'"), (3, "d3", 0, "patient_age < 70"), (1, "d1", 0, "patient_age + 0 < 80"),
                                     (3, "d3", 0, "patient_age < 70"), (2, "d2", 0, "disease_id = 2 and age_end > 16"), (9, "x", 0, "no rule")])
-    # Made-up code rules: two ways to meet one need, a lone include rule, an exclusion, a repeated rule, and one of no cohort.
+    # Made-up code rules: three ways to meet one need, a lone include rule, exclusions, a repeated rule, a closed gate, an unknown cohort.
     codes = [(1, "icd10", 1, "A", "1", 0, "I20%"), (1, "icd10", 1, "A", "1", 0, "I21%"), (1, "icd10", 1, "A", "1", 0, "%.9"),
              (1, "icd10", 0, "A", "2", 0, "C%"), (1, "icd10", 0, "A", "2", 0, "C%"), (2, "cm3", 1, None, "1", 0, "47.01"),
              (2, "cm3", 0, None, "1", 1, "keyhole%"), (3, "icd10", 1, None, None, 0, "%"), (8, "cm3", 1, None, "1", 0, "%")]
-    members = lambda custom, code: {tuple(r)[:2] for r in CohortPlan(CohortTables(
-        tables.visits, tables.diagnoses, tables.procedures, tables.rules, spark.createDataFrame(custom, CUSTOM),
-        spark.createDataFrame(code, CODES)), materialize=False).classification().collect()}
-    custom = [tuple(r) for r in tables.custom_rules.collect()]
-    now, expected = members(custom, codes), {}
-    for rule in {*custom, *codes}:
-        if rule[0] < 4:
-            then = members([r for r in custom if r != rule], [r for r in codes if r != rule])
-            key = (rule[0], "custom", *rule[2:], *[None] * 6) if len(rule) == 4 else (rule[0], "code", None, None, *rule[1:])
-            expected[key] = len(then - now), len(now - then)
     tables.code_rules = spark.createDataFrame(codes, CODES)
-    got = {tuple(r)[:-2]: tuple(r)[-2:] for r in rule_impact(CohortPlan(tables)).collect()}
-    assert got == expected
-    assert any(gained for gained, _ in got.values()) and any(lost for _, lost in got.values())
+    rows = rule_impact(CohortPlan(tables)).collect()
+    got = {(r.disease_id, r.rule_expression or r.match_value): (r.gained, r.lost) for r in rows}
+    assert len(rows) == len(got) == 11
+    assert {rule: effect for rule, effect in got.items() if any(effect)} == {
+        (1, "I21%"): (0, 1),  # v1 meets the need by this rule alone
+        (2, "47.01"): (2, 0),  # without it nothing is required, so v6 and v9 come in; v5 stays excluded
+        (2, "keyhole%"): (1, 0),  # v5
+        (3, "patient_age < 70"): (1, 0)}  # v4; v2 also breaks the other rule

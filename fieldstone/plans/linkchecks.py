@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldstone.operators import documents as D
 from fieldstone.operators import linkchecks as L
 from fieldstone.operators import record_index as RI
 from fieldstone.operators.cells import ensure_table
@@ -215,3 +216,18 @@ def link_check_value_counts(spark: SparkSession, base: str, pairs: list[tuple[st
     """How many stored records with the given attributes have each value of each indexed field (default: of the busiest site)."""
     records, index = run_link_check_index(spark, base, fresh_location(spark, "link-records"), fresh_location(spark, "link-index"))
     return RI.value_counts(index, [("sitecode", _busiest_site(records))] if pairs is None else pairs)
+
+
+def run_link_check_documents(spark: SparkSession, base: str, location: str, quarantine_location: str) -> DataFrame:
+    """Write every usable line as a document whose nested fields can be searched by path, and the other lines to quarantine."""
+    docs, bad = D.parse_documents(read_lines(spark, base))
+    docs.write.mode("overwrite").parquet(location)
+    bad.write.mode("overwrite").parquet(quarantine_location)
+    return spark.read.parquet(location)
+
+
+def link_check_intake_delays(spark: SparkSession, base: str) -> DataFrame:
+    """Per site, how long checks took from the scan until they were taken in (ms)."""
+    docs, _ = D.parse_documents(read_lines(spark, base))
+    return D.delays(docs, "$.sitecode", "$.stime", D.path_of("intime", "$date")).toDF(
+        "sitecode", "checks", "timed", "mean_ms", "p95_ms", "longest_ms")

@@ -121,6 +121,20 @@ def test_row_counts_of_one_hot_row_over_batches_and_a_restart(spark, scratch):
     assert arrive("6", [(502, "delete", "C0", "q0")]) == (298, 0)
 
 
+def test_row_counts_touch_state_once_for_many_cells_and_deletes(spark, scratch):
+    schema = "seq bigint, op string, row_key binary, family string, qualifier string, ts bigint, value string"
+    src, state, ckpt = f"{scratch}/src", f"{scratch}/state", f"{scratch}/ckpt"
+    puts = [(i, "put", b"%d" % (i % 50), "C1", f"q{i // 50}", i, None) for i in range(400)]
+    deletes = [(400 + i, "delete", b"%d" % i, None, None, 0, None) for i in range(49)]
+    spark.createDataFrame(puts + deletes, schema).coalesce(1).write.parquet(f"{src}/1")
+    query = R.maintain_row_counts(_stream(spark, src), state, ckpt, splits=[], trigger=DRAIN)
+    _drain(query)
+    (row,) = R.latest_counts(spark, state).collect()
+    assert (row["net_mutations"], row["live_rows"]) == (351, 1)
+    entries = max(sum(op["numRowsTotal"] for op in p["stateOperators"]) for p in query.recentProgress)
+    assert entries <= 400 + 50  # one for each cell and each row at most
+
+
 def test_streaming_word_counts_emit_complete_windows(spark, scratch):
     rows = [("a b", "2026-03-01 00:00:01"), ("a", "2026-03-01 00:00:04"), ("b", "2026-03-01 00:00:06"),
             ("z", "2026-03-01 00:01:00")]

@@ -370,6 +370,13 @@ def code_rule_outcomes(pairs: DataFrame, hits: DataFrame, cohorts: DataFrame) ->
             .select(*PAIR, *[c.alias(name) for c, (name, *_) in zip(_rejected_by_code(), CODE_STAGES)]))
 
 
+def keys_of_pairs(pairs: DataFrame, visits: DataFrame, rules: DataFrame) -> DataFrame:
+    """Candidate keys of those pairs of stay and cohort whose age fits."""
+    bounds = rules.select("disease_id", "age_start", "age_end").distinct()
+    return (pairs.select(*PAIR).join(distinct_stays(visits), "visit_number")
+            .join(bounds, "disease_id").where(_in_bounds()).select(*KEY_COLUMNS))
+
+
 def code_rule_survivors(visits: DataFrame, rules: DataFrame, hits: DataFrame, cohorts: DataFrame) -> DataFrame:
     """Candidate keys that no code rule rejects, without listing the candidates that lack a required match.
 
@@ -379,9 +386,7 @@ def code_rule_survivors(visits: DataFrame, rules: DataFrame, hits: DataFrame, co
     """
     requires = any_of([F.col(f"_on_{i}") for i, (*_, on_match) in enumerate(CODE_STAGES) if not on_match])
     judged = hits.join(cohorts, "disease_id").select(*PAIR, requires.alias("_requires"), any_of(_rejected_by_code()).alias("_rejected"))
-    bounds = rules.select("disease_id", "age_start", "age_end").distinct()
-    matched = (judged.where("_requires and not _rejected").join(distinct_stays(visits), "visit_number")
-               .join(bounds, "disease_id").where(_in_bounds()).select(*KEY_COLUMNS))
+    matched = keys_of_pairs(judged.where("_requires and not _rejected"), visits, rules)
     free = rules.join(cohorts.where(requires), "disease_id", "left_anti")
     unmatched = subtract_by_key(age_candidate_keys(visits, free), judged.where("not _requires and _rejected"), PAIR)
     return matched.unionByName(unmatched)
@@ -417,7 +422,7 @@ class CohortPlan:
             validate_custom_rules({k: with_candidate_columns(s, tables) for k, s in tables.sources().items()}, self._compiled)
         self._materialize = materialize
 
-    def _stored(self, keys: DataFrame) -> DataFrame:
+    def stored(self, keys: DataFrame) -> DataFrame:
         """``keys`` written once to the shared checkpoint folder, for the steps that each read them."""
         if not self._materialize:
             return keys
@@ -427,7 +432,7 @@ class CohortPlan:
     @functools.cached_property
     def keys(self) -> DataFrame:
         """Every stay with every cohort of a fitting age, for reports on what was rejected."""
-        return self._stored(age_candidate_keys(self.tables.visits, self.tables.rules))
+        return self.stored(age_candidate_keys(self.tables.visits, self.tables.rules))
 
     @functools.cached_property
     def candidates(self) -> DataFrame:
@@ -438,6 +443,17 @@ class CohortPlan:
         t = self.tables
         return code_rule_matches(t.diagnoses, t.procedures, t.rules, t.code_rules)
 
+    def matched_rules(self, columns: Sequence[str]) -> DataFrame:
+        """Stays with every different code rule that they match, told by ``columns`` of the rule.
+
+        Matching compares all diagnoses and procedures with the rules, so the
+        result is written once and serves this plan's later steps too.
+        """
+        t = self.tables
+        found = self.stored(code_rule_matches(t.diagnoses, t.procedures, t.rules, t.code_rules, columns).distinct())
+        self.matches = found.drop(*columns)
+        return found
+
     @functools.cached_property
     def stage_cohorts(self) -> DataFrame:
         return code_stage_cohorts(self.tables.rules, self.tables.code_rules)
@@ -493,7 +509,7 @@ class CohortPlan:
     def classification(self) -> DataFrame:
         """Stays that pass every rule of a cohort, projected to three columns."""
         t = self.tables
-        passed = self._stored(code_rule_survivors(t.visits, t.rules, code_rule_hits(self.matches), self.stage_cohorts))
+        passed = self.stored(code_rule_survivors(t.visits, t.rules, code_rule_hits(self.matches), self.stage_cohorts))
         return (subtract_by_key(passed, self.rejected_by_custom_rules(passed), PAIR)
                 .select("visit_number", "disease_id", "discharge_date"))
 

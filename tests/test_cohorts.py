@@ -5,7 +5,7 @@ import pytest
 from fieldstone.operators import rule_index
 from fieldstone.operators.cohorts import (CohortPlan, CohortTables, CustomRule, InvalidRuleError, age_candidate_keys,
                                           custom_rule_rejections)
-from fieldstone.operators.rule_impact import rule_impact
+from fieldstone.operators.rule_impact import one_rule_away, rule_impact
 from fieldstone.plans import cohort
 from tests.compare import spark_rows
 
@@ -230,3 +230,14 @@ def test_rule_impact(spark):
         (2, "47.01"): (2, 0),  # without it nothing is required, so v6 and v9 come in; v5 stays excluded
         (2, "keyhole%"): (1, 0),  # v5
         (3, "patient_age < 70"): (1, 0)}  # v4; v2 also breaks the other rule
+
+
+def test_rule_impact_pairs_only_stays_that_one_rule_could_admit(spark):
+    tables = worked_example(spark, [])
+    codes = [(1, "icd10", 1, "A", "1", 0, "I20%"), (1, "icd10", 1, "A", "1", 0, "I21%"), (2, "cm3", 1, None, "1", 0, "47.01")]  # made up
+    tables.code_rules = spark.createDataFrame(codes, CODES)
+    plan = CohortPlan(tables)
+    gates = plan.stage_cohorts.join(spark.createDataFrame([(1, 2, 0), (2, 0, 1)], "disease_id int, n_0 int, n_2 int"), "disease_id")
+    assert {(r.disease_id, r.visit_number) for r in one_rule_away(plan, gates).collect()} == {
+        (1, "v1"), (1, "v2"),  # v4 and v8 lack a code that either rule could supply
+        (2, "v5"), (2, "v6"), (2, "v9"), (3, "v2"), (3, "v4"), (3, "v8")}

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from fieldstone.operators import rule_index
-from fieldstone.operators.joins import any_of, subtract_by_key
+from fieldstone.operators.joins import any_of, listed_rows, subtract_by_key
 from fieldstone.session import checkpoint_root
 
 PAIR = ["visit_number", "disease_id"]
@@ -225,7 +225,7 @@ def custom_rule_rejections(candidates: DataFrame, sources: dict[int, DataFrame],
         of_type, source = [r for r in custom if r.rule_type == rule_type], sources[rule_type]
         expressions = sorted({r.expression for r in of_type})
         number = {e: i for i, e in enumerate(expressions)}
-        listed = pairs.join(spark.createDataFrame([(r.disease_id, number[r.expression]) for r in of_type], "disease_id int, _rule int"), "disease_id")
+        listed = pairs.join(listed_rows(spark, [(r.disease_id, number[r.expression]) for r in of_type], "disease_id int, _rule int"), "disease_id")
         failing = F.array_compact(F.array(*[F.when(_fails(e), F.lit(i)) for i, e in enumerate(expressions)]))
         failed = source.select("visit_number", F.explode(failing).alias("_rule")).distinct()
         parts.append(listed.join(failed, ["visit_number", "_rule"], "left_semi"))
@@ -500,7 +500,7 @@ class CohortPlan:
         return out
 
     def tagged_rejections(self) -> DataFrame:
-        """All rejections as ``(visit_number, disease_id, stage_index)``."""
+        """All rejections as ``(visit_number, disease_id, stage_index)``, each stage at most once for a pair."""
         outcomes = self.code_outcomes()
         stages = F.array(*[F.when(F.col(name), F.lit(REJECTION_STAGES.index(name))) for name, *_ in CODE_STAGES])
         code = outcomes.select(*PAIR, F.explode(F.filter(stages, lambda x: x.isNotNull())).alias("stage_index"))
@@ -517,7 +517,7 @@ class CohortPlan:
         """For every candidate pair, the first rejecting stage and how many stages reject it."""
         per_pair = (self.tagged_rejections()
                     .groupBy(*PAIR)
-                    .agg(F.min("stage_index").alias("first"), F.count_distinct("stage_index").alias("n")))
+                    .agg(F.min("stage_index").alias("first"), F.count("stage_index").alias("n")))
         names = F.array(*[F.lit(s) for s in REJECTION_STAGES])
         return (self.keys.select(*PAIR).distinct()
                 .join(per_pair, PAIR, "left")

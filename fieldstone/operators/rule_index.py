@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
+from fieldstone.operators.joins import listed_rows
+
 #: One column, a comparison with a short integer or a plain text, or a test for NULL.
 SIMPLE = re.compile(r"\s*(\w+)\s*(?:(<=|>=|<>|!=|=|<|>|\s(?:not\s+)?like\s)\s*('[^'\\]*'|-?\d{1,7})|\s(is\s+(?:not\s+)?null))\s*", re.I)
 LESS, EQUAL, GREATER, LIKE, UNLIKE, MISSING, PRESENT = range(7)
@@ -44,30 +46,51 @@ def rule_row(disease_id: int, rule_type: int, expression: str, source: DataFrame
     return disease_id, rule_type, column, kind, text, number, FAILS_ON[test]
 
 
-def _values(source: DataFrame, rule_type: int, columns: Iterable[str]) -> DataFrame:
-    """The different values that each stay has in ``columns``, one a row."""
+def _tested_rows(source: DataFrame, rule_type: int, columns: Iterable[str]) -> DataFrame:
+    """The rows of one source with the tested ``columns``, numbers as doubles and all else as text."""
     types = {f.name.lower(): f.dataType for f in source.schema.fields}
-    cells = [F.struct(F.lit(rule_type).alias("rule_type"), F.lit(c).alias("column"), F.col(c).cast("string").alias("has_text"),
-                      (F.col(c).cast("double") if isinstance(types[c], NumericType) else F.lit(None).cast("double")).alias("has_number"))
-             for c in columns]
-    return source.select("visit_number", F.inline(F.array(*cells))).distinct()
+    return source.select("visit_number", F.lit(rule_type).alias("rule_type"),
+                         *[F.col(c).cast("double" if isinstance(types[c], NumericType) else "string").alias(_name(rule_type, c)) for c in columns])
+
+
+def _name(rule_type: int, column: str) -> str:
+    return f"_{rule_type}_{column}"
 
 
 def _compared(value: str, constant: str) -> Column:
     return F.when(F.col(value) < F.col(constant), LESS).when(F.col(value) == F.col(constant), EQUAL).when(F.col(value) > F.col(constant), GREATER)
 
 
+def _outcome(value: str, is_number: bool) -> Column:
+    """How a rule's test of the column ``value`` ends; NULL if a comparison meets a NULL."""
+    presence = F.when(F.col("kind") == "null", F.when(F.col(value).isNull(), MISSING).otherwise(PRESENT))
+    if is_number:
+        return presence.otherwise(_compared(value, "number"))
+    like = F.when(F.like(value, F.col("text")), LIKE).when(F.col(value).isNotNull(), UNLIKE)
+    return presence.when(F.col("kind") == "like", like).otherwise(_compared(value, "text"))
+
+
 def rejections(pairs: DataFrame, sources: dict[int, DataFrame], rows: list[tuple]) -> DataFrame:
     """Pairs of stay and cohort for which some rule of the cohort is FALSE on some row of the stay.
 
     NULL passes every comparison. A stay without rows in a source counts as one row of NULLs there.
+
+    Source rows are shuffled once and whole, however many of their columns are
+    tested. They stream past the few cohorts of their stay, so a stay with very
+    many rows can be split between tasks.
     """
-    rules = pairs.sparkSession.createDataFrame(rows, RULE_ROW)
+    spark = pairs.sparkSession
+    rules = listed_rows(spark, rows, RULE_ROW)
     used = sorted({(rule_type, column) for _, rule_type, column, *_ in rows})  # at most the sources' columns
-    values = reduce(DataFrame.unionByName, [_values(sources[t], t, [c for u, c in used if u == t]) for t in sorted({t for t, _ in used})])
-    outcome = (F.when(F.col("kind") == "number", _compared("has_number", "number"))
-               .when(F.col("kind") == "text", _compared("has_text", "text"))
-               .when(F.col("kind") == "like", F.when(F.like("has_text", F.col("text")), LIKE).when(F.col("has_text").isNotNull(), UNLIKE))
-               .otherwise(F.when(F.col("has_text").isNull(), MISSING).otherwise(PRESENT)))
-    return (pairs.join(rules, "disease_id").join(values, ["visit_number", "rule_type", "column"], "left")
-            .where(F.array_contains("fails_on", outcome)).select(*pairs.columns).distinct())
+    tested = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
+                    [_tested_rows(sources[t], t, [c for u, c in used if u == t]) for t in sorted({t for t, _ in used})])
+    types = dict(tested.dtypes)
+    outcome = F.coalesce(*[F.when((F.col("rule_type") == t) & (F.col("column") == c), _outcome(_name(t, c), types[_name(t, c)] == "double"))
+                           for t, c in used])
+    readers = listed_rows(spark, sorted({(disease_id, rule_type) for disease_id, rule_type, *_ in rows}), "disease_id int, rule_type int")
+    failed = (tested.join(pairs.join(readers, "disease_id"), ["visit_number", "rule_type"]).join(rules, ["disease_id", "rule_type"])
+              .where(F.array_contains("fails_on", outcome)))
+    needing = sorted({(disease_id, rule_type) for disease_id, rule_type, *_, fails_on in rows if MISSING in fails_on})
+    absent = (pairs.join(listed_rows(spark, needing, "disease_id int, rule_type int"), "disease_id")
+              .join(tested.select("visit_number", "rule_type"), ["visit_number", "rule_type"], "left_anti"))
+    return failed.select(*pairs.columns).unionByName(absent.select(*pairs.columns)).distinct()

@@ -1,5 +1,7 @@
 """Cohort classification on small invented stays with the rows each stage must reject."""
 
+import re
+
 import pytest
 
 from fieldstone.operators import rule_index
@@ -153,6 +155,27 @@ def test_rules_kept_as_rows_reject_what_their_expressions_reject(spark):
     assert got == spark_rows(custom_rule_rejections(pairs, sources, rules)) and len({disease for _, disease in got}) > 12
 
 
+def test_rules_kept_as_rows_shuffle_only_by_stay(spark):
+    tables = worked_example(spark, [])
+    sources = tables.sources()
+    rows = [rule_index.rule_row(i, t, p, sources[t]) for i, (t, p) in enumerate([(0, "los_days > 0"), (1, "dx_code like 'I%'"), (1, "sequence_no = '1'")])]
+    pairs = tables.visits.selectExpr("visit_number", "1 disease_id").distinct()
+    plan = rule_index.rejections(pairs, sources, rows)._jdf.queryExecution().executedPlan().toString()
+    shuffles = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    assert shuffles and all(keys.startswith("visit_number") for keys in shuffles)
+
+
+def test_rules_kept_as_rows_on_missing_and_repeated_stays(spark):
+    tables = worked_example(spark, [])
+    sources = tables.sources()
+    sources[1] = sources[1].unionByName(sources[1]).unionByName(spark.createDataFrame([(None, "A", "9", *[None] * 7)], DIAG))
+    rules = ["dx_category is not null", "sequence_no <> '9'", "sequence_no = '1'", "dx_icd is null"]
+    rows = [rule_index.rule_row(i, 1, p, sources[1]) for i, p in enumerate(rules)]
+    pairs = spark.createDataFrame([(v, i) for v in ("v2", "v9", None) for i in range(4)] + [("v2", None)], "visit_number string, disease_id int")
+    assert spark_rows(rule_index.rejections(pairs, sources, rows)) == spark_rows(
+        spark.createDataFrame([("v9", 0), (None, 0), ("v2", 2)], pairs.schema))
+
+
 def test_other_predicates_are_compiled(spark):
     sources = worked_example(spark).sources()
     for predicate in ["patient_age < 1.5", "dept_name = 5", "dept_name = 'it''s'", "dept_name in ('a')", "los_days like '1'", "no_column = 1",

@@ -22,7 +22,7 @@ from fieldstone.operators import rule_index
 from fieldstone.operators.cohorts import (CODE_STAGES, PAIR, CohortPlan, age_candidate_keys, candidate_rule_rejections,
                                           code_rule_hits, code_rule_outcomes, custom_rule_rejections, keys_of_pairs, reads_only,
                                           with_cohort_columns)
-from fieldstone.operators.joins import any_of
+from fieldstone.operators.joins import any_of, listed_rows
 
 CODE_COLUMNS = ["rule_set", "exclude_0_include_1", "match_dxcategory", "match_sequenceno", "match_code_0_or_name_1", "match_value"]
 RULE = ("struct<kind:string, rule_type:int, rule_expression:string, rule_set:string, exclude_0_include_1:int, match_dxcategory:string, "
@@ -52,14 +52,15 @@ def one_rule_away(plan: CohortPlan, gates: DataFrame) -> DataFrame:
 
 
 def custom_blockers(plan: CohortPlan, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(custom rules as ``disease_id, rule``, pairs among ``keys`` with each custom rule that rejects them).
+    """(custom rules as ``disease_id, rule``, pairs among ``keys`` with the number ``n`` of custom rules that reject them and one of these).
 
     Each rule stands as a cohort of its own while the rules are evaluated, so
     that a rejection tells which rule it comes from.
     """
-    spark, sources = keys.sparkSession, plan.tables.sources()
-    rows = [(r.disease_id, i, ("custom", r.rule_type, r.expression, *[None] * len(CODE_COLUMNS))) for i, r in enumerate(plan.custom_rules)]
-    rules = spark.createDataFrame(rows, f"disease_id int, number int, rule {RULE}")
+    sources = plan.tables.sources()
+    rows = [(r.disease_id, i, r.rule_type, r.expression) for i, r in enumerate(plan.custom_rules)]
+    rule = F.struct(F.lit("custom"), "rule_type", "rule_expression", *[F.lit(None)] * len(CODE_COLUMNS)).cast(RULE).alias("rule")
+    rules = listed_rows(keys.sparkSession, rows, "disease_id int, number int, rule_type int, rule_expression string").select("disease_id", "number", rule)
     pairs = keys.select(*PAIR).distinct().join(rules, "disease_id").select("visit_number", F.col("number").alias("disease_id"))
     own, mixed, simple = [], [], []
     for i, rule in enumerate(plan.custom_rules):
@@ -74,7 +75,9 @@ def custom_blockers(plan: CohortPlan, keys: DataFrame) -> tuple[DataFrame, DataF
     candidates = with_cohort_columns(keys, plan.tables.rules) if mixed else None
     parts += [candidate_rule_rejections(candidates, sources, [r]).select("visit_number", F.lit(i).alias("disease_id")) for i, r in mixed]
     rejected = reduce(DataFrame.unionByName, parts).withColumnRenamed("disease_id", "number")
-    return rules.select("disease_id", "rule"), rejected.join(rules, "number").select(*PAIR, "rule")
+    counted = (rejected.join(rules.select("disease_id", "number"), "number")
+               .groupBy(*PAIR).agg(F.count(F.lit(1)).alias("n"), F.max("number").alias("number")))
+    return rules.select("disease_id", "rule"), counted.join(rules.select("number", "rule"), "number").select(*PAIR, "n", "rule")
 
 
 def rule_impact(plan: CohortPlan) -> DataFrame:
@@ -95,11 +98,12 @@ def rule_impact(plan: CohortPlan) -> DataFrame:
     customs, by_custom = custom_blockers(plan, keys)
     excludes = [i for i, (*_, on_match) in enumerate(CODE_STAGES) if on_match]
     excluded = any_of([F.col(f"_on_{i}") & of_stage(i) for i in excludes])
-    by_exclusion = matches.join(plan.stage_cohorts, "disease_id").where(excluded).select(*PAIR, _code_rule())
-    lacking = F.array(*[F.struct(F.col(name).alias("lacks"), F.when(F.col(f"n_{i}") == 1, F.col(f"rule_{i}")).alias("rule")) for i, name in REQUIRED])
-    by_lack = outcomes.join(includes, "disease_id").select(*PAIR, F.inline(lacking)).where("lacks").drop("lacks")
-    blockers = by_custom.unionByName(by_lack).unionByName(by_exclusion.join(pairs, PAIR, "left_semi"))
-    gained = (blockers.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("n"), F.max("rule").alias("rule"))
+    excluding = (matches.join(plan.stage_cohorts, "disease_id").where(excluded)
+                 .groupBy(*PAIR).agg(F.count(F.lit(1)).alias("n_excluding"), F.max(_code_rule()).alias("excluding")))
+    lacking = [F.struct(F.col(name).cast("bigint").alias("n"), F.when(F.col(f"n_{i}") == 1, F.col(f"rule_{i}")).alias("rule")) for i, name in REQUIRED]
+    found = F.array(*lacking, F.struct(F.col("n_excluding").alias("n"), F.col("excluding").alias("rule")))
+    by_code = outcomes.join(excluding, PAIR, "left").join(includes, "disease_id").select(*PAIR, F.inline(found)).where("n > 0")
+    gained = (by_custom.unionByName(by_code).groupBy(*PAIR).agg(F.sum("n").alias("n"), F.max("rule").alias("rule"))
               .where((F.col("n") == 1) & F.col("rule").isNotNull()).select("disease_id", "rule", F.lit(1).alias("gained"), F.lit(0).alias("lost")))
 
     needed = any_of([F.col(f"_on_{i}") & of_stage(i) & (F.col(f"n_{i}") > 1) for i, _ in REQUIRED])

@@ -7,7 +7,7 @@ import pytest
 from fieldstone.operators import rule_index
 from fieldstone.operators.cohorts import (CohortPlan, CohortTables, CustomRule, InvalidRuleError, age_candidate_keys,
                                           custom_rule_rejections)
-from fieldstone.operators.rule_impact import one_rule_away, rule_impact
+from fieldstone.operators.rule_impact import custom_blockers, one_rule_away, rule_impact
 from fieldstone.plans import cohort
 from tests.compare import spark_rows
 
@@ -264,3 +264,16 @@ def test_rule_impact_pairs_only_stays_that_one_rule_could_admit(spark):
     assert {(r.disease_id, r.visit_number) for r in one_rule_away(plan, gates).collect()} == {
         (1, "v1"), (1, "v2"),  # v4 and v8 lack a code that either rule could supply
         (2, "v5"), (2, "v6"), (2, "v9"), (3, "v2"), (3, "v4"), (3, "v8")}
+
+
+def test_custom_blockers_are_counted_for_each_pair(spark):
+    plan = CohortPlan(worked_example(spark, [(3, "d3", 1, "dx_code like 'C%'"), (3, "d3", 0, "patient_age < 70"), (3, "d3", 0, "patient_age + 0 < 80")]))
+    _, blockers = custom_blockers(plan, plan.keys)
+    assert {(r.visit_number, r.disease_id, r.n) for r in blockers.collect()} == {("v2", 3, 3), ("v4", 3, 2)}
+
+
+def test_rule_impact_counts_a_stay_without_a_number(spark):
+    tables = worked_example(spark, [(3, "d3", 1, "dx_code is not null")])
+    tables.visits = tables.visits.unionByName(spark.createDataFrame([(None, 65.0, 20180108, 1, "a")], VISITS))
+    effects = {(r.disease_id, r.rule_expression): (r.gained, r.lost) for r in rule_impact(CohortPlan(tables)).where("kind = 'custom'").collect()}
+    assert effects == {(3, "dx_code is not null"): (2, 0)}  # v8 and the stay without a number

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldstone.operators import cells as C
 from fieldstone.plans.telemetry import DEFAULT_NOW
 from fieldstone.session import fresh_location
-from fieldstone.sources.tables import table_path
+from fieldstone.sources.tables import read_table, table_path
 from fieldstone.streaming import archives as A
 from fieldstone.streaming import row_counts as R
 from fieldstone.streaming.sources import read_file_stream
@@ -57,6 +57,7 @@ def maintained_row_counts(spark: SparkSession, base: str, snapshot: DataFrame |
     """Stream the mutation log through the per-range counters; return the final counters."""
     root = fresh_location(spark, "row-counts")
     stream = read_file_stream(spark, table_path(base, "cell_mutations"))
+    cells = read_table(spark, base, "cell_mutations").count() + (snapshot.count() if snapshot is not None else 0)
     _drain(R.maintain_row_counts(stream, f"{root}/state", f"{root}/_checkpoint", C.DEFAULT_SPLITS, snapshot,
-                                 trigger=DRAIN))
+                                 trigger=DRAIN, pages=R.pages_for(cells)))
     return R.latest_counts(spark, f"{root}/state").select("range_id", "net_mutations", "live_rows")

@@ -7,6 +7,7 @@ from pyspark.sql.window import Window
 
 from fieldstone.operators import cells as C
 from fieldstone.operators import telemetry as T
+from fieldstone.plans import streams
 from fieldstone.streaming import archives as A
 from fieldstone.streaming import row_counts as R
 from fieldstone.streaming import windows as W
@@ -135,6 +136,14 @@ def test_row_counts_touch_state_once_for_many_cells_and_deletes(spark, scratch):
     assert entries <= 400 + 50  # one for each cell and each row at most
 
 
+def test_row_counts_of_a_table_keep_about_a_hundred_cells_in_a_page(spark, sf001, monkeypatch):
+    started, start = [], R.maintain_row_counts
+    monkeypatch.setattr(R, "maintain_row_counts", lambda *args, **options: started.append(start(*args, **options)) or started[0])
+    assert streams.maintained_row_counts(spark, sf001).count() == 4
+    pages = max(op["numRowsTotal"] for p in started[0].recentProgress for op in p["stateOperators"])
+    assert 0 < pages <= spark.read.parquet(f"{sf001}/cell_mutations.parquet").count() / 100
+
+
 def test_streaming_word_counts_emit_complete_windows(spark, scratch):
     rows = [("a b", "2026-03-01 00:00:01"), ("a", "2026-03-01 00:00:04"), ("b", "2026-03-01 00:00:06"),
             ("z", "2026-03-01 00:01:00")]
